@@ -1,0 +1,70 @@
+"""A rehearsal of recovery: the path from landing files to the star, stopped where it hurts most."""
+
+import logging
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from branchvoice.operators import sentiment
+from branchvoice.plans import enrich, load, star_schema
+from branchvoice.plans.steps import Steps, run_steps
+from branchvoice.schemas import CLEANED_REVIEWS, DIMENSIONS, ENRICHED_REVIEWS, RAW_REVIEWS, Table
+from branchvoice.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+# Once the load's rows are written but not yet recorded, and between dimensions and facts.
+WORST_STOPS = (RAW_REVIEWS, DIMENSIONS[-1].table)
+
+
+class Stopped(BaseException):
+    """Stands for a killed process. It is no `Exception`, so no retry catches it."""
+
+
+class StoppingWarehouse(Warehouse):
+    """A warehouse whose process "dies" right after it has written the files of one table."""
+
+    def __init__(self, warehouse: Warehouse, stop_after: Table):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._stop_after = stop_after
+
+    def write(self, frames: Mapping[Table, DataFrame], *, replace: bool) -> dict[Table, DataFrame]:
+        written = super().write(frames, replace=replace)
+        if self._stop_after in frames:
+            raise Stopped(self._stop_after.name)
+        return written
+
+
+def landing_to_star(
+    warehouse: Warehouse, records: DataFrame, stop_words: DataFrame, lexicon: DataFrame
+) -> Steps:
+    """The steps of the daily job that involve no learned model."""
+
+    def label() -> None:
+        labelled = sentiment.fill_sentiment(warehouse.read(CLEANED_REVIEWS), stop_words, lexicon)
+        warehouse.replace(ENRICHED_REVIEWS, labelled.select(*ENRICHED_REVIEWS.columns))
+
+    return {
+        "load": lambda: load.load_files(warehouse, records),
+        "snapshot": lambda: load.write_snapshot(warehouse),
+        "deduplicate": lambda: enrich.remove_duplicates(warehouse),
+        "clean": lambda: enrich.clean(warehouse, stop_words),
+        "sentiment": label,
+        "star": lambda: star_schema.rebuild(warehouse, warehouse.read(ENRICHED_REVIEWS)),
+    }
+
+
+def run_with_stops(
+    warehouse: Warehouse,
+    records: DataFrame,
+    stop_words: DataFrame,
+    lexicon: DataFrame,
+    stops: Sequence[Table] = WORST_STOPS,
+    run_id: str = "drill",
+) -> None:
+    """Start the run once for each stop and once more to finish. Starts share only the files."""
+    for attempt in [*(StoppingWarehouse(warehouse, table) for table in stops), warehouse]:
+        try:
+            run_steps(attempt, run_id, landing_to_star(attempt, records, stop_words, lexicon))
+        except Stopped as stop:
+            log.info("Stopped after writing %s; starting again.", stop)
