@@ -165,7 +165,15 @@ def filter_totals(reviews: DataFrame) -> DataFrame:
     }
     is_set = [(F.grouping(column) == 0).alias(flag) for flag, column in flags.items()]
     finest = reviews.groupBy("bank_name", "sentiment", "language", _month()).agg(*_partial_sums())
-    return finest.cube(*flags.values()).agg(*is_set, *_merged_sums()).select(*FILTER_TOTALS.columns)
+    # This row gives even an empty table its grand total.
+    nothing = reviews.sparkSession.sql("SELECT 0L AS reviews, 0L AS rated")
+    return (
+        finest.unionByName(nothing, allowMissingColumns=True)
+        .cube(*flags.values())
+        .agg(*is_set, *_merged_sums())
+        .where((F.col("reviews") > 0) | ~F.greatest(*flags))
+        .select(*FILTER_TOTALS.columns)
+    )
 
 
 def overview(reviews: DataFrame, limit: int = 10) -> DataFrame:
