@@ -1,14 +1,12 @@
-"""Review text as words and character trigrams."""
+"""Review text as words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The 32 ASCII punctuation characters; other punctuation is part of a word.
-_PUNCTUATION = r"\p{Punct}+"
+_PUNCTUATION = r"\p{Punct}"
 # Unicode white space, no-break spaces included.
-_WHITE_SPACE = r"\p{IsWhite_Space}+"
-# Looks three code points ahead but consumes one, so matches overlap and the scan stays linear.
-_TRIGRAM = r"(?s)(?=(...))."
+_WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
 def words(text: Column) -> Column:
@@ -17,11 +15,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(bare, _WHITE_SPACE), "")
 
 
-def trigrams(text: Column) -> Column:
-    """Every three consecutive code points of the text's words, joined by single spaces."""
-    return F.regexp_extract_all(F.array_join(words(text), " "), F.lit(_TRIGRAM), 1)
-
-
 def fold_case(text: Column) -> Column:
     """A spelling that is the same for every casing; lower case alone keeps 'ß' and 'SS' apart."""
     # The trim keeps the optimiser from collapsing the two conversions into one.

@@ -27,6 +27,7 @@ def with_tokens(
     Lists of ordinary length become a set lookup inside the scan. Longer ones are joined, for which
     `id` must be unique.
     """
+    reviews = reviews.drop("tokens")
     if language is None:
         stop_words = stop_words.where(F.col("language") == DEFAULT_LANGUAGE)
     split = reviews.withColumns(
@@ -71,9 +72,10 @@ def cleaned_text() -> Column:
 
 
 def clean_texts(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Replace `review_text` by its cleaned form and keep the original as `raw_text`."""
+    """Clean `review_text`; add the original as `raw_text`, and the cleaned text's `tokens`."""
+    present = F.coalesce("review_text", F.lit(MISSING_TEXT))
     texts = {"raw_text": F.col("review_text"), "review_text": cleaned_text()}
-    return with_tokens(reviews, stop_words).withColumns(texts).drop("tokens")
+    return with_tokens(reviews, stop_words, text=present).withColumns(texts)
 
 
 def fill_ratings(reviews: DataFrame, weight: str | None = None) -> DataFrame:
@@ -88,7 +90,7 @@ def fill_ratings(reviews: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def clean(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Reviews with cleaned text, `raw_text` beside it, and no missing text or rating."""
+    """`clean_texts`, with no rating left missing either."""
     return clean_texts(fill_ratings(reviews), stop_words)
 
 

@@ -217,6 +217,7 @@ def monthly_trend(reviews: DataFrame) -> DataFrame:
 def changed_months(trend: DataFrame, new_reviews: DataFrame) -> DataFrame:
     """The rows of a `monthly_trend` that new reviews change or add, with those counted in."""
     added = monthly_trend(new_reviews).withColumn("added", F.col("reviews"))
-    touched = null_safe_join(trend, added.select(*MONTHLY_TREND.key), MONTHLY_TREND.key, "left_semi")
+    key = MONTHLY_TREND.key
+    touched = null_safe_join(trend, added.select(*key), key, "left_semi")
     sums = [F.sum(name).alias(name) for name in ("added", "rating_sum")]
-    return touched.unionByName(added).groupBy(*MONTHLY_TREND.key).agg(*_merged_sums(), *sums)
+    return touched.unionByName(added).groupBy(*key).agg(*_merged_sums(), *sums)

@@ -6,18 +6,23 @@ before it is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from branchvoice.operators.cleaning import with_tokens
 from branchvoice.schemas import LABEL_COLUMNS, REVIEW_COLUMNS
 
 
+def group_by_many(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """`groupBy` for aggregates that Spark sorts for. A leading hash decides most comparisons."""
+    return rows.groupBy(F.xxhash64(*columns).alias("_hash"), *columns)
+
+
 def first_copies(reviews: DataFrame, identity: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """The row with the least id of each review, unchanged, and how many `copies` there were."""
     others = F.struct(*(name for name in reviews.columns if name not in identity))
     return (
-        reviews.groupBy(*identity)
+        group_by_many(reviews, identity)
         .agg(F.min_by(others, "id").alias("first"), F.count("*").alias("copies"))
         .select(*identity, "first.*", "copies")
         .select(*reviews.columns, "copies")
@@ -60,3 +65,28 @@ def equal_once_cleaned(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
         .where(F.col("raw_texts") > 1)
         .select("first_id", "place_id", "cleaned_text", "row_count", "raw_texts")
     )
+
+
+def edited_reviews(reviews: DataFrame) -> DataFrame:
+    """The reviews stored in several versions, which differ in text or rating and all count.
+
+    A review keeps its place and second of posting when it is edited. Versions are ordered by when
+    they were first loaded. The start of 1970 stands for an unknown date and identifies nothing.
+    """
+    posted = ["place_id", "review_date"]
+    versions = (
+        reviews.where("place_id IS NOT NULL AND review_date <> TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+        .groupBy(*posted, "review_text", "rating")
+        .agg(F.min("id").alias("id"))
+    )
+    return (
+        versions.groupBy(*posted)
+        .agg(
+            F.count("*").alias("versions"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("latest_id"),
+            F.min_by("rating", "id").alias("first_rating"),
+            F.max_by("rating", "id").alias("latest_rating"),
+        )
+        .where(F.col("versions") > 1)
+    )

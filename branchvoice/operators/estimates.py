@@ -1,9 +1,13 @@
-"""Approximate answers from sketches, for when the exact ones aren't worth their shuffle."""
+"""Approximate answers from sketches, for when the exact ones aren't worth their shuffle.
+
+A large group has a sketch in every partition of the scan. These are merged in two stages, so that
+no single task has to fetch them all.
+"""
 
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchvoice.functions.literals import constant
@@ -14,6 +18,11 @@ from branchvoice.schemas import REVIEW_COLUMNS
 _LOG_SKETCH_SIZE = 14
 # Bounds both the error of a frequent term's share (0.035%) and of a percentile's rank (0.01%).
 _ACCURACY = 10_000
+_MERGE_SHARDS = 512
+
+
+def _shard() -> Column:
+    return (F.spark_partition_id() % _MERGE_SHARDS).alias("shard")
 
 
 def distinct_counts(reviews: DataFrame) -> DataFrame:
@@ -22,16 +31,18 @@ def distinct_counts(reviews: DataFrame) -> DataFrame:
     review = F.xxhash64(*REVIEW_COLUMNS, *(F.col(name).isNull() for name in REVIEW_COLUMNS))
     # Sketches ignore '', so places go in as hashes too.
     place = F.when(F.col("place_id").isNotNull(), F.xxhash64("place_id"))
-    banks = reviews.groupBy("bank_name").agg(
+    shards = reviews.groupBy("bank_name", _shard()).agg(
         F.count("*").alias("row_count"),
         F.theta_sketch_agg(place, _LOG_SKETCH_SIZE).alias("places"),
         F.theta_sketch_agg(review, _LOG_SKETCH_SIZE).alias("reviews"),
     )
     sketches = ("places", "reviews")
-    total = banks.agg(
+    merged = [
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         *(F.theta_union_agg(name, _LOG_SKETCH_SIZE).alias(name) for name in sketches),
-    )
+    ]
+    banks = shards.groupBy("bank_name").agg(*merged)
+    total = banks.agg(*merged)
     estimates = [F.theta_sketch_estimate(name).alias(name) for name in sketches]
     return (
         banks.withColumn("is_total", F.lit(False))
@@ -46,12 +57,16 @@ def frequent_terms(tokenized: DataFrame, share: float = 0.005) -> DataFrame:
     The cut lies a tenth below `share`, so that no such token is lost to the sketch's error.
     """
     cut = 0.9 * share
-    sketch = F.expr(f"approx_top_k(token, {ceil(2 / cut)}, {max(_ACCURACY, ceil(50 / share))})")
+    tracked = max(_ACCURACY, ceil(50 / share))
+    sketch = F.expr(f"approx_top_k_accumulate(token, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {ceil(2 / cut)})")
     return (
-        tokenized.select("language", F.explode_outer("tokens").alias("token"))
+        tokenized.select("language", _shard(), F.explode_outer("tokens").alias("token"))
         .where(F.col("token").isNotNull())
+        .groupBy("language", "shard")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_tokens"))
         .groupBy("language")
-        .agg(sketch.alias("top"), F.count("*").alias("total_tokens"))
+        .agg(top.alias("top"), F.sum("total_tokens").alias("total_tokens"))
         .select("language", F.inline("top").alias("token", "occurrences"), "total_tokens")
         .where(F.col("occurrences") >= cut * F.col("total_tokens"))
     )

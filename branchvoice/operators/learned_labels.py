@@ -9,32 +9,43 @@ from pyspark.sql import functions as F
 
 from branchvoice.functions.text import fold_case, words
 from branchvoice.operators import bayes
+from branchvoice.operators.bayes import BayesModel
 from branchvoice.operators.sentiment import NEUTRAL, SENTIMENTS
 
 HOLD_OUT_ONE_IN = 5
 
 
-def _learn_and_predict(reviews: DataFrame, column: str, usable: Column) -> DataFrame:
+def _words(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("term", F.explode_outer(words(fold_case(F.col("text"))))).drop("text")
+
+
+def _documents(reviews: DataFrame, column: str, usable: Column) -> DataFrame:
     held_out = F.col("id") % HOLD_OUT_ONE_IN == 0
-    documents = reviews.select(
+    return reviews.select(
         "id",
         F.when(usable & held_out, "test").when(usable, "train").otherwise("pending").alias("usage"),
-        F.col(column).alias(f"stored_{column}"),
-        words(fold_case(F.col("review_text"))).alias("terms"),
+        F.col(column).alias("label"),
+        F.col("review_text").alias("text"),
     )
-    examples = documents.where(F.col("usage") == "train")
-    model = bayes.train(examples.withColumnRenamed(f"stored_{column}", "label"), use_priors=True)
-    return bayes.classify(documents, model)
+
+
+def _train(documents: DataFrame) -> BayesModel:
+    return bayes.train(documents.where(F.col("usage") == "train"), _words, use_priors=True)
 
 
 def predict_topics(reviews: DataFrame) -> DataFrame:
     """A stored topic for each review; the most common one if the text gives no hint."""
-    predictions = _learn_and_predict(reviews, "topic", F.col("topic").isNotNull())
-    return predictions.select("id", "usage", "stored_topic", "predicted")
+    documents = _documents(reviews, "topic", F.col("topic").isNotNull())
+    predictions = bayes.classify(documents, _train(documents))
+    return predictions.select("id", "usage", F.col("label").alias("stored_topic"), "predicted")
 
 
 def predict_sentiment(reviews: DataFrame) -> DataFrame:
     """A sentiment for each review; neutral if the text gives no hint."""
-    predictions = _learn_and_predict(reviews, "sentiment", F.col("sentiment").isin(*SENTIMENTS))
+    documents = _documents(reviews, "sentiment", F.col("sentiment").isin(*SENTIMENTS))
+    # The model is never asked about empty texts, so they must not sway its priors either.
+    model = _train(documents.where(F.col("text") != ""))
     predicted = F.when(F.col("known") > 0, F.col("predicted")).otherwise(NEUTRAL)
-    return predictions.select("id", "usage", "stored_sentiment", predicted.alias("predicted"))
+    return bayes.classify(documents, model).select(
+        "id", "usage", F.col("label").alias("stored_sentiment"), predicted.alias("predicted")
+    )

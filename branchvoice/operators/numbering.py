@@ -20,7 +20,7 @@ Order = Sequence[Column | str]
 def _sorted_blocks(frame: DataFrame, order: Order) -> DataFrame:
     """Adds `_block`, and `_index`, which ascends over all rows and is gapless within a block."""
     marks = {"_block": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
-    return materialize(frame.orderBy(*order).withColumns(marks))
+    return materialize((frame.orderBy(*order) if order else frame).withColumns(marks))
 
 
 def _of_block(values: Mapping[int, int]) -> Column:
@@ -33,7 +33,8 @@ def with_position(
 ) -> DataFrame:
     """Number the rows `after` + 1, `after` + 2, ... in an order that leaves no ties.
 
-    With `by`, a column of a handful of values, numbering starts again for each value.
+    With `by`, a column of a handful of values, numbering starts again for each value. If the order
+    doesn't matter, pass an empty one: the rows are then numbered where they lie, without a shuffle.
     """
     groups = [by] if by else []
     blocks = _sorted_blocks(frame, [*groups, *order])

@@ -129,8 +129,8 @@ def build_facts(reviews: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def further_facts(reviews: DataFrame, members: DataFrame, after: int) -> DataFrame:
-    """One fact per review, numbered on from `after`, with the review's id as `source_id`."""
-    numbered = with_position(_fact_sources(reviews), ["id"], "review_id", after=after)
+    """One fact per review, numbered on from `after` in any order; `source_id` is the review's."""
+    numbered = with_position(_fact_sources(reviews), [], "review_id", after=after)
     facts = with_dimension_ids(numbered, members).withColumnRenamed("id", "source_id")
     return facts.drop(*(dimension.source for dimension in DIMENSIONS))
 

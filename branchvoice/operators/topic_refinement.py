@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchvoice.functions.literals import constant
-from branchvoice.operators.bayes import TIE, count_by_label, label_sizes
-from branchvoice.operators.corpus import Batch, Corpus, Estimate
+from branchvoice.operators.bayes import TIE, count_by_label, label_sizes, with_label_no
+from branchvoice.operators.corpus import Batch, Corpus, Estimate, sum_by_text
 from branchvoice.operators.lda import PASSES
 
 # Tasks receive this module's functions with the job, so executors needn't have it installed.
@@ -20,13 +20,13 @@ def _best_topic(batch: Batch) -> Estimate:
     """Move each review wholly to the topic under which its tokens are most probable."""
     members = batch.totals.by_topic
     log_probability = np.log((batch.counts + 1) / (members + batch.totals.vocabulary)[:, None])
-    scores = np.stack([batch.sum_by_review(topic[batch.terms]) for topic in log_probability])
+    scores = np.stack([sum_by_text(each[batch.terms], batch.lengths) for each in log_probability])
     scores[members == 0] = -np.inf
     chosen = (scores >= scores.max(axis=0) - TIE).argmax(axis=0)
 
     cells = (chosen.repeat(batch.lengths), batch.terms)
     counts = np.zeros_like(batch.counts)
-    np.add.at(counts, cells, 1)
+    np.add.at(counts, cells, batch.copies.repeat(batch.lengths).astype(float))
     shares = np.equal.outer(np.arange(len(members)), chosen).astype(float)
     return Estimate(shares, counts, batch.sum_by_term(log_probability[cells]))
 
@@ -41,10 +41,9 @@ def refine_topics(tokenized: DataFrame, pass_count: int = PASSES) -> DataFrame:
     labels = list(label_sizes(reviews))
     topic = F.lit(None).cast("string")
     if labels:
-        corpus = Corpus(reviews, len(labels))
-        members = corpus.reviews.withColumnRenamed("tokens", "terms")
-        start = count_by_label(members, labels, "section").withColumnRenamed("term", "token")
-        model = corpus.settle(start)
+        corpus = Corpus(with_label_no(reviews, labels), len(labels))
+        uses = corpus.uses("label_no")
+        model = corpus.settle(count_by_label(uses, len(labels), "section", "token"))
         if any(totals.by_topic.any() for totals in model.totals.values()):
             for _ in range(pass_count - 1):
                 model = corpus.recount(model, _best_topic)

@@ -1,4 +1,4 @@
-"""Occasional work on a warehouse: starting afresh, and upgrading old files."""
+"""Occasional work on a warehouse: starting afresh, restoring, compacting, upgrading old files."""
 
 from functools import reduce
 
@@ -13,9 +13,12 @@ from branchvoice.schemas import (
     NEW_REVIEW_TOPICS,
     RAW_REVIEWS,
     REJECTED_RECORDS,
+    SNAPSHOT_CSV,
     STAR_TABLES,
     TOPIC_MODEL,
+    Table,
 )
+from branchvoice.sources.csv_files import read_csv
 from branchvoice.sources.warehouse import Warehouse
 
 _SERIAL_TABLES = (RAW_REVIEWS, *STAR_TABLES)
@@ -57,6 +60,29 @@ def reset_and_reload(
     return before.join(id_ranges(warehouse).withColumnRenamed("rows", "rows_after"), "table_name")
 
 
+def restore(warehouse: Warehouse, snapshot: str) -> DataFrame:
+    """Replace the raw table by the rows of a CSV snapshot, ids included, and return them.
+
+    The history of loads is forgotten, so that files which arrived after the snapshot load again.
+    """
+    with warehouse.transaction():
+        warehouse.truncate(*_LOAD_HISTORY)
+        return warehouse.replace(RAW_REVIEWS, read_csv(warehouse.spark, snapshot, SNAPSHOT_CSV))
+
+
+def compact(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite a table as one folder of evenly sized files, with the same rows and columns."""
+    with warehouse.transaction():
+        rows, folders = warehouse.read(table), warehouse.folders(table)
+        if folders and not table.key:
+            stored = warehouse.spark.read.option("mergeSchema", True).parquet(*folders)
+            rows = stored.unionByName(rows.limit(0), allowMissingColumns=True)
+        was_sealed = warehouse.read_unsealed(table).isEmpty()
+        warehouse.replace(table, rows.hint("rebalance"))
+        if was_sealed:
+            warehouse.seal(table)
+
+
 def add_language_column(warehouse: Warehouse) -> DataFrame:
     """Rewrite a raw table whose older folders lack the language column, and return its rows.
 

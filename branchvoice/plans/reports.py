@@ -1,12 +1,32 @@
-"""Dashboard figures that are kept as tables."""
+"""The dashboards' charts, and those of their figures that are kept as tables."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from branchvoice.operators import dashboards
+from branchvoice.operators import dashboards, ratings
 from branchvoice.plans.load import load_files
 from branchvoice.schemas import FILTER_TOTALS, MONTHLY_TREND, RAW_REVIEWS
 from branchvoice.sources.warehouse import Warehouse
 
+# Each is a function of the reviews to show.
+CHARTS = {
+    "rating-trend": dashboards.rating_trend,
+    "sentiment-trend": dashboards.sentiment_trend,
+    "sentiment-shares": dashboards.sentiment_shares,
+    "topics": dashboards.topic_ranking,
+    "branch-ranking": dashboards.branch_ranking,
+    "top-branches": dashboards.top_branches,
+    "sentiments": partial(dashboards.distribution, column="sentiment"),
+    "languages": partial(dashboards.distribution, column="language"),
+    "ratings": partial(dashboards.distribution, column="rating"),
+    "experience-curve": dashboards.experience_curve,
+    "overview": dashboards.overview,
+    "filter-totals": dashboards.filter_totals,
+    "credible-ranking": ratings.credible_ranking,
+    "rating-drops": ratings.rating_drops,
+}
+
 
 def publish_filter_totals(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """Overwrite and return the totals for every setting of the dashboard's filters."""

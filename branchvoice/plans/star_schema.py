@@ -14,7 +14,9 @@ from branchvoice.schemas import (
     FACT_REVIEWS,
     SCHEMA_TESTS,
     STAR_TABLES,
+    Table,
 )
+from branchvoice.session import materialize
 from branchvoice.sources.csv_files import write_csv
 from branchvoice.sources.tables import empty_table
 from branchvoice.sources.warehouse import Warehouse
@@ -36,7 +38,7 @@ class SchemaTestsFailed(Exception):
 
 def read_members(warehouse: Warehouse) -> DataFrame:
     """The four dimension tables, stacked."""
-    return star.stack({each.table: warehouse.read(each.table) for each in DIMENSIONS})
+    return star.stack(warehouse.read_together(*(dimension.table for dimension in DIMENSIONS)))
 
 
 def replace_members(warehouse: Warehouse, members: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def append_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     with warehouse.transaction():
         stored = star.least_ids(read_members(warehouse))
         added = add_members(warehouse, reviews).withColumn("member_is_new", F.lit(1))
-        members = stored.unionByName(added, allowMissingColumns=True)
+        members = materialize(stored.unionByName(added, allowMissingColumns=True))
         facts = star.further_facts(reviews, members, warehouse.greatest_id(FACT_REVIEWS))
         new_names = sum(F.coalesce(flag, F.lit(0)) for flag in flags)
         return warehouse.append(FACT_REVIEWS, facts.withColumn("new_names", new_names).drop(*flags))
@@ -92,12 +94,21 @@ def load_incrementally(warehouse: Warehouse, reviews: DataFrame, load_id: str) -
     return facts
 
 
+def grow(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
+    """`append_reviews` for the reviews that were loaded after the last one that has a fact."""
+    with warehouse.transaction():
+        # A rebuilt fact has no `source_id`, because it carries its review's id as its own.
+        source_ids = F.coalesce("source_id", "review_id")
+        last = warehouse.read(FACTS_WITH_ORIGIN).agg(F.max(source_ids)).first()[0]
+        return append_reviews(warehouse, reviews if last is None else reviews.where(f"id > {last}"))
+
+
 def append_missing_facts(warehouse: Warehouse, reviews: DataFrame, members: DataFrame) -> DataFrame:
     """Append a fact for each review that has none, leaving the dimensions alone; return those."""
     with warehouse.transaction():
         missing = star.reviews_without_fact(reviews, warehouse.read(FACT_REVIEWS))
         after = warehouse.greatest_id(FACT_REVIEWS)
-        facts = star.further_facts(missing, star.least_ids(members), after)
+        facts = star.further_facts(missing, materialize(star.least_ids(members)), after)
         return warehouse.append(FACT_REVIEWS, facts)
 
 
@@ -115,7 +126,7 @@ def signal_failures(report: DataFrame, strict: bool) -> None:
         log.warning("%s", SchemaTestsFailed(failed))
 
 
-def write_catalog(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+def write_catalog(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Overwrite and return the catalog of the given tables' columns."""
     return warehouse.replace(CATALOG, quality.column_catalog(tables))
 
@@ -124,6 +135,6 @@ def export(warehouse: Warehouse, reviews: DataFrame, members: DataFrame) -> Data
     """Overwrite the CSV that the dashboards read, by place_id descending, and return its rows."""
     rows = star.export_rows(reviews, members)
     # The hash fixes the order within a place, and lets a very large place span several tasks.
-    order = [F.desc_nulls_first("place_id"), F.xxhash64(*rows.columns)]
-    write_csv(rows.orderBy(*order), warehouse.root, EXPORT_CSV)
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    write_csv(hashed.orderBy(F.desc_nulls_first("place_id"), "_hash"), warehouse.root, EXPORT_CSV)
     return rows

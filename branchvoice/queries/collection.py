@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchvoice.operators import fetches, search
+from branchvoice.operators import fetches, monitoring, search
 from branchvoice.plans import collect
 from branchvoice.queries.inputs import Inputs
 from branchvoice.schemas import API_RESPONSES, PLACE_DETAILS, PLACES, SEARCH_GRID
@@ -56,3 +56,21 @@ def daily_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each collection day, how many of the fetched reviews were really new."""
     inputs = Inputs(spark, data_dir)
     return fetches.daily_novelty(inputs.table(PLACE_DETAILS), inputs.reviews())
+
+
+def places_due_for_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banks to fetch next: never fetched, failed last time, or silent for over three days."""
+    inputs = Inputs(spark, data_dir)
+    found = search.found_places(inputs.table(SEARCH_GRID), inputs.table(PLACES))
+    return monitoring.due_places(found, inputs.table(PLACE_DETAILS))
+
+
+def missed_review_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a full list of latest reviews starts after the last known one, so some may be lost."""
+    inputs = Inputs(spark, data_dir)
+    return monitoring.review_gaps(inputs.table(PLACE_DETAILS), inputs.reviews())
+
+
+def place_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and addresses of each place over time, which explain new dimension members."""
+    return monitoring.place_versions(Inputs(spark, data_dir).table(PLACE_DETAILS))

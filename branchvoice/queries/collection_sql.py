@@ -111,3 +111,48 @@ SELECT fetch_day, count(*) AS fetched, count(*) FILTER (is_stored) AS already_st
        count(*) FILTER (NOT is_stored AND NOT is_old) AS first_seen
 FROM judged GROUP BY 1
 """
+
+_ANSWERED = "(name IS NOT NULL OR formatted_address IS NOT NULL OR reviews IS NOT NULL)"
+
+PLACES_DUE_FOR_FETCH = f"""
+SELECT * FROM (
+    SELECT place_id, grid_no,
+           CASE WHEN fetched IS NULL THEN 'never_fetched'
+                WHEN answered IS DISTINCT FROM fetched THEN 'failed'
+                WHEN answered::DATE + 3 < (SELECT max(fetched_at)::DATE FROM place_details)
+                    THEN 'stale' END AS reason,
+           answered AS last_answered_at
+    FROM (SELECT place_id, grid_no FROM ({PLACES_NEAR_GRID}) WHERE first_seen)
+    LEFT JOIN (SELECT place_id, max(fetched_at) AS fetched,
+                      max(fetched_at) FILTER ({_ANSWERED}) AS answered
+               FROM place_details GROUP BY ALL) USING (place_id))
+WHERE reason IS NOT NULL
+"""
+
+MISSED_REVIEW_GAPS = f"""
+WITH entries AS (SELECT *, fetched_at::DATE AS fetch_day FROM {ENTRIES}),
+known AS (
+    SELECT place_id, fetch_day, review_date FROM entries
+    UNION ALL SELECT place_id, DATE '-infinity', review_date FROM raw_reviews),
+full_lists AS (
+    SELECT place_id, fetch_day, min(review_date) AS gap_to
+    FROM entries GROUP BY ALL HAVING max(position) >= 5)
+SELECT f.place_id, f.fetch_day, max(review_date) AS gap_from, gap_to
+FROM full_lists f JOIN known k ON k.place_id = f.place_id AND k.fetch_day < f.fetch_day
+GROUP BY ALL HAVING gap_from < gap_to
+"""
+
+PLACE_LISTING_HISTORY = f"""
+WITH days AS (
+    SELECT place_id, fetched_at::DATE AS fetch_day, name, formatted_address
+    FROM place_details WHERE {_ANSWERED}
+    QUALIFY row_number() OVER (
+        PARTITION BY place_id, fetch_day ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+changes AS (
+    SELECT * FROM days WINDOW w AS (PARTITION BY place_id ORDER BY fetch_day)
+    QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w
+        OR formatted_address IS DISTINCT FROM lag(formatted_address) OVER w)
+SELECT place_id, (row_number() OVER w)::INTEGER AS version, name, formatted_address,
+       fetch_day AS valid_from, lead(fetch_day) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY place_id ORDER BY fetch_day)
+"""

@@ -83,6 +83,14 @@ NAMES = "({})".format(
     )
 )
 
+NAME_COUNTS = "({})".format(
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS dimension, {source} AS member_name, count(*) AS reviews "
+        f"FROM raw_reviews WHERE {source} IS NOT NULL GROUP BY ALL"
+        for name, source in SOURCES.items()
+    )
+)
+
 ENTRIES = f"""(
     SELECT * EXCLUDE (entry), entry.text, entry.rating AS stars,
            {epoch("entry.time")} AS review_date
@@ -98,6 +106,11 @@ ENTRY_AS_REVIEW = """
 IS_LATEST_VERSION = """row_number() OVER (
     PARTITION BY place_id, review_date ORDER BY fetched_at DESC, fetch_id DESC, position) = 1"""
 
+# What spreadsheets and data frame libraries write for a missing value.
+MISSING = """(
+    '', 'NA', 'N/A', 'n/a', '#N/A', '#NA', '#N/A N/A', '<NA>', 'NULL', 'null', 'None',
+    'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
+
 _SEVEN_FIELDS = ",".join([r'("(?:[^"]|"")*"|[^",\r\n]*)'] * 7)
 _GROUPS = ", ".join(f"regexp_extract(line, '^{_SEVEN_FIELDS}$', {n})" for n in range(1, 8))
 
@@ -109,10 +122,7 @@ RECORDS = rf"""(
         FROM landing_lines WHERE record_no <> 0),
     checked AS (
         SELECT file_name, record_no,
-               list_transform(unquoted, lambda u: if(u IN (
-                   '', 'NA', 'N/A', 'n/a', '#N/A', '#NA', '#N/A N/A', '<NA>', 'NULL', 'null',
-                   'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN',
-                   '-1.#QNAN'), NULL, u)) AS f,
+               list_transform(unquoted, lambda u: if(u IN {MISSING}, NULL, u)) AS f,
                CASE WHEN NOT well_formed THEN 'bad_shape'
                     WHEN NOT regexp_full_match(f[6], '-?\d+(\.\d+)?') THEN 'bad_rating'
                     WHEN f[7] IS DISTINCT FROM strftime(
@@ -136,7 +146,7 @@ RAW_AFTER_LOAD = f"""(
 
 NEW_REVIEWS = f"""(
     SELECT {_NEXT_RAW_IDS} AS id, file_name, record_no, {REVIEW}
-    FROM (SELECT * FROM (SELECT * FROM {ACCEPTED} UNION ALL BY NAME SELECT {REVIEW} FROM raw_reviews)
+    FROM (SELECT * FROM (FROM {ACCEPTED} UNION ALL BY NAME SELECT {REVIEW} FROM raw_reviews)
           QUALIFY row_number() OVER (
               PARTITION BY {REVIEW} ORDER BY file_name NULLS FIRST, record_no) = 1)
     WHERE file_name IS NOT NULL)"""

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from branchvoice.operators import duplicates, loading
 from branchvoice.plans import enrich, load
 from branchvoice.queries.inputs import Inputs
-from branchvoice.schemas import LABEL_COLUMNS, PLACE_DETAILS, RAW_REVIEWS, REVIEW_COLUMNS
+from branchvoice.schemas import (
+    LABEL_COLUMNS,
+    LANDING_LINES,
+    PLACE_DETAILS,
+    RAW_REVIEWS,
+    REVIEW_COLUMNS,
+)
 from branchvoice.sources.landing import parse_lines, read_landing_table
 
 
@@ -21,6 +27,11 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.audit_files(Inputs(spark, data_dir).landing_lines())
 
 
+def redelivered_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files that merely repeat another one under a new name."""
+    return loading.redelivered_files(Inputs(spark, data_dir).table(LANDING_LINES))
+
+
 def load_landing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landing records to the raw table, snapshot it, and return all of it."""
     warehouse = Inputs(spark, data_dir).warehouse(reviews=True)
@@ -67,3 +78,8 @@ def duplicates_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that count as different, although their cleaned texts are the same."""
     inputs = Inputs(spark, data_dir)
     return duplicates.equal_once_cleaned(inputs.reviews(), inputs.stop_words())
+
+
+def edited_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that count more than once because they were edited between two loads."""
+    return duplicates.edited_reviews(Inputs(spark, data_dir).reviews())

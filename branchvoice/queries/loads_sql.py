@@ -66,3 +66,19 @@ FROM {tokenized()} WHERE review_text IS NOT NULL
 GROUP BY cleaned_text, place_id, bank_name, branch_name, location, rating, review_date
 HAVING raw_texts > 1
 """
+
+REDELIVERED_LANDING_FILES = """
+SELECT file_name, min(file_name) OVER (PARTITION BY content) AS copy_of, records
+FROM (SELECT file_name, count(*) AS records, list((record_no, line) ORDER BY record_no) AS content
+      FROM landing_lines WHERE record_no <> 0 GROUP BY file_name)
+QUALIFY file_name <> copy_of
+"""
+
+EDITED_REVIEW_VERSIONS = """
+SELECT place_id, review_date, count(*) AS versions, min(id) AS first_id, max(id) AS latest_id,
+       first(rating ORDER BY id) AS first_rating, last(rating ORDER BY id) AS latest_rating
+FROM (SELECT DISTINCT ON (place_id, review_date, review_text, rating) *
+      FROM raw_reviews ORDER BY id)
+WHERE place_id IS NOT NULL AND review_date <> TIMESTAMP '1970-01-01'
+GROUP BY ALL HAVING versions > 1
+"""

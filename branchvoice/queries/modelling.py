@@ -71,6 +71,11 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_conflicts(Inputs(spark, data_dir).members())
 
 
+def dimension_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split one bank, branch, location or sentiment into several members."""
+    return quality.name_variants(Inputs(spark, data_dir).reviews())
+
+
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys of the stored facts that point to no member."""
     inputs = Inputs(spark, data_dir)
@@ -93,7 +98,7 @@ def document_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a catalog of the stored tables: each column's type, nulls and different values."""
     inputs = Inputs(spark, data_dir)
     tables = (RAW_REVIEWS, STORED_DIMENSIONS, STORED_FACTS)
-    described = {table.name: inputs.table(table) for table in tables}
+    described = {table: inputs.table(table) for table in tables}
     return star_schema.write_catalog(inputs.warehouse(), described)
 
 

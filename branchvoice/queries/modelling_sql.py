@@ -1,6 +1,6 @@
 """The results of the star schema queries, stated in DuckDB SQL."""
 
-from branchvoice.queries.common_sql import NAMES, REBUILT_IDS, SOURCES, next_ids
+from branchvoice.queries.common_sql import NAME_COUNTS, NAMES, REBUILT_IDS, SOURCES
 from branchvoice.schemas import RAW_REVIEWS, STORED_DIMENSIONS, STORED_FACTS
 
 _IDENTITY = "place_id, review_text, rating, review_date"
@@ -10,7 +10,6 @@ _JOIN_MEMBERS = "\n".join(
     f"ON dim_{name}.dimension = '{name}' AND dim_{name}.member_name = r.{source}"
     for name, source in SOURCES.items()
 )
-_NEXT_FACT_IDS = next_ids("stored_facts", "review_id", "id")
 
 BUILD_DIMENSIONS = f"""
 SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY member_name NULLS LAST) AS member_id
@@ -32,23 +31,24 @@ FROM (SELECT * FROM {NAMES} WHERE member_name IS NOT NULL
       EXCEPT SELECT dimension, member_name FROM stored_dimensions) n
 """
 
-LOAD_STAR_INCREMENTAL = f"""
+# Which appended fact gets which review_id is open, so these two leave that column out.
+FACTS_OF_ALL_REVIEWS = f"""
 WITH members AS (
     SELECT dimension, member_name, min(member_id) AS member_id, max(is_new::INTEGER) AS is_new
     FROM ({UPSERT_DIMENSIONS}) GROUP BY ALL)
-SELECT id AS source_id, {_NEXT_FACT_IDS} AS review_id, place_id, {_JOINED_IDS},
+SELECT id AS source_id, place_id, {_JOINED_IDS},
        {" + ".join(f"coalesce(dim_{name}.is_new, 0)" for name in SOURCES)} AS new_names,
        review_text, rating, review_date
 FROM raw_reviews r {_JOIN_MEMBERS}
 """
 
-MERGE_NEW_FACTS = f"""
+FACTS_OF_MISSING_REVIEWS = f"""
 WITH members AS (
     SELECT dimension, member_name, min(member_id) AS member_id FROM stored_dimensions GROUP BY ALL),
 firsts AS (
     SELECT * FROM (FROM raw_reviews UNION ALL BY NAME SELECT {_IDENTITY} FROM stored_facts)
     QUALIFY row_number() OVER (PARTITION BY {_IDENTITY} ORDER BY id NULLS FIRST) = 1)
-SELECT id AS source_id, {_NEXT_FACT_IDS} AS review_id, place_id, {_JOINED_IDS},
+SELECT id AS source_id, place_id, {_JOINED_IDS},
        review_text, rating, review_date
 FROM firsts r {_JOIN_MEMBERS} WHERE id IS NOT NULL
 """
@@ -136,3 +136,12 @@ EXPORT_REVIEWS = f"""
 WITH members AS (FROM stored_dimensions)
 SELECT DISTINCT r.* EXCLUDE (id), {_JOINED_IDS} FROM raw_reviews r {_JOIN_MEMBERS}
 """
+
+_FOLDED = r"lower(strip_accents(trim(regexp_replace(member_name, '[\s\p{Z}]+', ' ', 'g'))))"
+
+DIMENSION_NAME_VARIANTS = f"""
+SELECT *, first(member_name) OVER alike AS usual_name, first(reviews) OVER alike AS usual_reviews
+FROM {NAME_COUNTS}
+WINDOW alike AS (PARTITION BY dimension, {_FOLDED} ORDER BY reviews DESC, member_name)
+QUALIFY member_name <> usual_name
+"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchvoice.operators import cleaning, dashboards, duplicates, estimates, sentiment
+from branchvoice.operators import cleaning, dashboards, duplicates, estimates, ratings, sentiment
 from branchvoice.operators.dashboards import ReviewFilter
 from branchvoice.plans import reports
 from branchvoice.queries.inputs import Inputs
@@ -74,6 +74,16 @@ def top_rated_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.top_branches(Inputs(spark, data_dir).reviews())
 
 
+def credible_branch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All branches, ranked by a mean that a handful of ratings can't carry to the top."""
+    return ratings.credible_ranking(Inputs(spark, data_dir).reviews())
+
+
+def branch_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a branch's rating fell clearly below that of the year before."""
+    return ratings.rating_drops(Inputs(spark, data_dir).reviews())
+
+
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and share of reviews by stored sentiment."""
     return dashboards.distribution(Inputs(spark, data_dir).reviews(), "sentiment")

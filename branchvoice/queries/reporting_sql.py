@@ -4,6 +4,7 @@ from branchvoice.queries.common_sql import (
     MONTH,
     NEW_REVIEWS,
     RATINGS,
+    REVIEW,
     cleaned,
     deduplicated,
     with_sentiment,
@@ -108,3 +109,31 @@ UNION ALL
  FROM finished WHERE branch_name IS NOT NULL GROUP BY branch_name
  ORDER BY round(avg(rating), 9) DESC, count(*) DESC, branch_name LIMIT 10)
 """
+
+_STAR_RATINGS = f"""(
+    SELECT DISTINCT {REVIEW} FROM raw_reviews
+    WHERE rating BETWEEN 1 AND 5 AND branch_name IS NOT NULL)"""
+
+CREDIBLE_BRANCH_RANKING = f"""
+SELECT *, rank() OVER (ORDER BY round(credible_rating, 9) DESC) AS branch_rank
+FROM (SELECT branch_name, count(*) AS rated, avg(rating) AS avg_rating,
+             (sum(rating) + 10 * (SELECT avg(rating) FROM {_STAR_RATINGS})) / (rated + 10)
+                 AS credible_rating
+      FROM {_STAR_RATINGS} GROUP BY branch_name)
+"""
+
+BRANCH_RATING_DROPS = f"""
+WITH ratings AS (SELECT branch_name, {MONTH}, rating FROM {_STAR_RATINGS}),
+months AS (
+    SELECT branch_name, review_month, count(*) AS rated, avg(rating) AS avg_rating
+    FROM ratings GROUP BY ALL HAVING rated >= 3),
+compared AS (
+    SELECT m.*, count(*) AS baseline_rated, avg(rating) AS baseline_rating,
+           greatest(var_pop(rating), 0.25) AS spread
+    FROM months m JOIN ratings r ON r.branch_name = m.branch_name
+        AND date_diff('month', r.review_month, m.review_month) BETWEEN 1 AND 12
+    GROUP BY ALL HAVING baseline_rated >= 10)
+SELECT * EXCLUDE (spread),
+       (avg_rating - baseline_rating) / sqrt(spread * (1 / rated + 1 / baseline_rated)) AS z_score
+FROM compared WHERE round(z_score, 9) <= -2
+"""

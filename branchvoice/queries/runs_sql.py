@@ -1,16 +1,34 @@
-"""The results of the runs that learn no model, stated in DuckDB SQL."""
+"""The results of the runs, as far as no learned model decides them, stated in DuckDB SQL."""
 
+from branchvoice.queries.collection_sql import COLLECT_REVIEWS
 from branchvoice.queries.common_sql import (
     ACCEPTED,
+    MISSING,
     RAW_AFTER_LOAD,
     REBUILT_IDS,
     REVIEW,
     SOURCES,
     cleaned,
     deduplicated,
+    next_ids,
     with_sentiment,
 )
 
+_TEXT_FIELDS = ", ".join(
+    f"if({name} IN {MISSING}, NULL, {name}) AS {name}" for name in REVIEW.split(", ")[:5]
+)
+_RAW_AFTER_COLLECTION = f"""(
+    SELECT * FROM raw_reviews
+    UNION ALL BY NAME
+    SELECT {next_ids("raw_reviews", "id", "grid_no, c.place_id, position")} AS id,
+           {_TEXT_FIELDS}, rating, review_date
+    FROM ({COLLECT_REVIEWS}) c)"""
+
+FINISHED_REVIEWS_WITHOUT_LEARNED_LABELS = f"""
+SELECT * EXCLUDE (language, topic, copies), {REBUILT_IDS}
+FROM {with_sentiment(cleaned(deduplicated(_RAW_AFTER_COLLECTION)))}
+"""
+
 DAILY_RUN_RESUME = f"""
 SELECT id, copies, place_id, {REBUILT_IDS}, review_text, rating, review_date
 FROM {with_sentiment(cleaned(deduplicated(RAW_AFTER_LOAD)))}

@@ -4,6 +4,7 @@ from branchvoice.queries.common_sql import (
     ENTRIES,
     ENTRY_AS_REVIEW,
     IS_LATEST_VERSION,
+    NAME_COUNTS,
     RATINGS,
     REVIEW,
     scored,
@@ -28,3 +29,10 @@ SELECT bank_name, review_date::DATE AS review_day, {RATINGS},
        count(*) FILTER (sentiment = 'Negative') AS negative
 FROM raw_reviews WHERE review_date IS NOT NULL GROUP BY ALL
 """
+
+# The star stream's result without the ids of new members, which depend on the batches.
+FACTS_BY_MEMBER = f"""
+SELECT dimension, member_name, count(s.dimension) = 0 AS is_new, min(member_id) AS stored_id,
+       reviews AS facts
+FROM {NAME_COUNTS} LEFT JOIN stored_dimensions s USING (dimension, member_name) GROUP BY ALL
+"""

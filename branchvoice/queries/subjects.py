@@ -40,7 +40,7 @@ def extract_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three topics, and rewrite the raw table with each review's dominant one."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(reviews=True)
-    updated = topic_model.extract_topics(warehouse, inputs.texts(), inputs.stop_words(), RAW_REVIEWS)
+    updated = topic_model.extract_topics(warehouse, inputs.tokenized(), RAW_REVIEWS)
     return updated.select("id", "tokens", "topic_no", "topic")
 
 

@@ -227,3 +227,14 @@ DAILY_TREND = Table(
     ),
     key=("bank_name", "review_day"),
 )
+
+WAREHOUSE_TABLES = {
+    table.name: table
+    for table in (
+        *(RAW_REVIEWS, CLEANED_REVIEWS, ENRICHED_REVIEWS, *STAR_TABLES),
+        *(REJECTED_RECORDS, REJECTED_ENTRIES, MALFORMED_RESPONSES, LOADED_FILES),
+        *(COLLECTION_REPORT, SCHEMA_TESTS, CATALOG, FILTER_TOTALS, MONTHLY_TREND),
+        *(LANGUAGE_PROFILE, TOPIC_MODEL, TOPIC_TERMS, NEW_REVIEW_TOPICS),
+        *(UNIQUE_REVIEWS, LABELLED_TEXTS, CURRENT_REVIEWS, DAILY_TREND),
+    )
+}

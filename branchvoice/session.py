@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchvoice.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Each limit chooses between a cheap plan and one that scales without bound; results are the same.
@@ -13,15 +18,24 @@ INLINE_WORDS = "spark.branchvoice.inlineWords"
 ROWS_PER_TASK = "spark.branchvoice.rowsPerTask"
 DEFAULT_LIMITS = {BROADCAST_BYTES: 64 * 2**20, INLINE_WORDS: 2_000, ROWS_PER_TASK: 2_000_000}
 
+SESSION_DEFAULTS = {
+    "spark.app.name": "branchvoice",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run plans hundreds of similar queries. These let them share generated code, across streams
+    # too, and spare every column expression a trip to the JVM to record its call site.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_scratch_made: ContextVar[list[str]] = ContextVar("scratch_made")
 
-def build_session(app_name: str = "branchvoice") -> SparkSession:
-    """A session for the command line. Master, memory and partitions are left to spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the defaults above. Master, memory and partitions are left to spark-submit."""
+    return SparkSession.builder.config(map=SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -42,7 +56,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _scratch_made.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that it made, and nothing else."""
+    made: list[str] = []
+    token = _scratch_made.set(made)
+    try:
+        yield
+    finally:
+        _scratch_made.reset(token)
+        for folder in made:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -52,3 +82,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return frame.checkpoint()
+
+
+def materialize_columns(frame: DataFrame) -> DataFrame:
+    """`materialize` as Parquet: slower to write, but later scans read only the columns they use."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -5,36 +5,43 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's objects for the path's file system and for the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, independent of the working directory."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).getLen()
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in name order."""
+    system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    """The last of the `matches`, without fetching the others from the JVM."""
+    system, location = locate(spark, pattern)
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -42,14 +49,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. Fails if the name is taken."""
-    system, draft = _locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
-    _, target = _locate(spark, f"{folder}/{name}")
+    system, target = locate(spark, path)
+    _, draft = locate(spark, f"{path}.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"Another writer created {folder}/{name} first.")
+        raise FileExistsError(f"Another writer created {path} first.")

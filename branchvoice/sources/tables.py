@@ -1,4 +1,8 @@
-"""Input tables: a data folder holds each as a Parquet file or folder named `<table>.parquet`."""
+"""Input tables: a data folder holds each as a file or folder named `<table>.<format>`.
+
+Large tables belong in Parquet. JSON lines suit the output of an API client, and CSV the lists that
+people edit by hand.
+"""
 
 from urllib.parse import unquote
 
@@ -8,15 +12,35 @@ from pyspark.sql import functions as F
 from branchvoice.schemas import Table
 from branchvoice.sources import files
 
+_QUOTING = {"escape": '"', "multiLine": True}
+_FORMATS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, **_QUOTING},
+}
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+def table_path(data_dir: str, table: Table, file_format: str = "parquet") -> str:
+    return f"{data_dir}/{table.name}.{file_format}"
+
+
+def _format_of(spark: SparkSession, data_dir: str, table: Table) -> str | None:
+    present = (name for name in _FORMATS if files.exists(spark, table_path(data_dir, table, name)))
+    return next(present, None)
+
+
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return _format_of(spark, data_dir, table) is not None
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    """The table with its declared schema, from the first format that the folder has it in."""
+    file_format = _format_of(spark, data_dir, table)
+    if file_format is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {table.name}.")
+    reader = spark.read.format(file_format).schema(table.ddl).options(**_FORMATS[file_format])
+    return reader.load(table_path(data_dir, table, file_format))
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

@@ -1,8 +1,8 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write goes to a new folder. It takes effect when a small commit file, which lists the current
-folders of all tables, is renamed into place. So a job can rewrite a table while reading it, readers
-never see half a write, and a failed job leaves no trace in any table. Nothing is ever deleted.
+Spark writes every change to a new folder. It takes effect when a small commit file, which lists the
+current folders of all tables, is renamed into place. So a job can rewrite a table while reading it,
+readers never see half a write, and a failed job leaves no trace in any table. Nothing is deleted.
 """
 
 import json
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
@@ -25,11 +26,27 @@ from branchvoice.sources.tables import empty_table
 _MOST_UPSERT_FOLDERS = 32
 
 
+@dataclass
+class _Contents:
+    """A table's folders, oldest first. `greatest_id` is that of the first `scanned` ones."""
+
+    folders: list[str] = field(default_factory=list)
+    sealed: int = 0
+    scanned: int = 0
+    greatest_id: int | None = None
+
+
 @dataclass
 class _Commit:
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    tables: dict[str, _Contents] = field(default_factory=dict)
+    marks: dict[str, int | str] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> "_Commit":
+        saved = json.loads(text)
+        tables = {name: _Contents(**contents) for name, contents in saved["tables"].items()}
+        return cls(saved["number"], tables, saved["marks"])
 
 
 class Warehouse:
@@ -40,14 +57,25 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self._writing = threading.Lock()
         self._thread = threading.local()
-        self._scanned_ids: dict[str, tuple[list[str], int | None]] = {}
+        latest = files.last_match(spark, f"{self.root}/commits/*.json")
+        self._latest = _Commit.parse(files.read_text(spark, latest)) if latest else _Commit()
+
+    # Transactions
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:012}.json"
 
     def _state(self) -> _Commit:
         """This thread's open transaction, or else the latest commit."""
         if pending := getattr(self._thread, "pending", None):
             return pending
-        latest = files.last_match(self.spark, f"{self.root}/commits/*.json")
-        return _Commit(**json.loads(files.read_text(self.spark, latest))) if latest else _Commit()
+        latest = self._latest
+        while files.exists(self.spark, path := self._commit_path(latest.number + 1)):
+            latest = self._latest = _Commit.parse(files.read_text(self.spark, path))
+        return latest
+
+    def _contents(self, table: Table) -> _Contents:
+        return self._state().tables.get(table.name, _Contents())
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -56,35 +84,67 @@ class Warehouse:
             yield
             return
         with self._writing:
-            commit = self._thread.pending = self._state()
-            before = asdict(commit)
+            before = self._state()
+            commit = self._thread.pending = deepcopy(before)
             try:
                 yield
             finally:
                 self._thread.pending = None
-            if asdict(commit) != before:
+            if commit != before:
                 commit.number += 1
-                name, text = f"{commit.number:012}.json", json.dumps(asdict(commit), indent=1)
-                files.create_text(self.spark, f"{self.root}/commits", name, text)
+                text = json.dumps(asdict(commit), indent=1)
+                files.create_text(self.spark, self._commit_path(commit.number), text)
 
-    def mark(self, name: str, value: int = 1) -> None:
+    def mark(self, name: str, value: int | str = 1) -> None:
         """Record progress. In a transaction, the record and the work it stands for are one."""
         with self.transaction():
             self._state().marks[name] = value
 
-    def marked(self, name: str) -> int | None:
+    def marked(self, name: str) -> int | str | None:
         return self._state().marks.get(name)
 
+    # Reading
+
     def exists(self, table: Table) -> bool:
-        return table.name in self._state().folders
+        return table.name in self._state().tables
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table now, oldest first."""
-        return list(self._state().folders.get(table.name, []))
+        return list(self._contents(table).folders)
 
     def read(self, table: Table) -> DataFrame:
         """The table as of now, whatever is written later. A missing table reads as empty."""
-        folders = self.folders(table)
+        return self.read_together(table)[table]
+
+    def read_together(self, *tables: Table) -> dict[Table, DataFrame]:
+        """Several tables as of one commit, so that their ids agree even while a job is writing."""
+        stored = self._state().tables
+        return {
+            table: self._current_rows(table, stored.get(table.name, _Contents()).folders)
+            for table in tables
+        }
+
+    def read_sealed(self, table: Table) -> DataFrame | None:
+        """The rows that the table had when it was last sealed, if there are any such folders."""
+        contents = self._contents(table)
+        return self._scan(table, contents.folders[: contents.sealed]) if contents.sealed else None
+
+    def read_unsealed(self, table: Table) -> DataFrame:
+        contents = self._contents(table)
+        return self._scan(table, contents.folders[contents.sealed :])
+
+    def register_views(self, *tables: Table) -> None:
+        """Make the tables, as of now, available by name to `spark.table` and `spark.sql`."""
+        for table, rows in self.read_together(*tables).items():
+            rows.createOrReplaceTempView(table.name)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and failed writes, for a retention policy to remove."""
+        written = files.matches(self.spark, f"{self.root}/tables/*/*")
+        used = {folder for each in self._state().tables.values() for folder in each.folders}
+        return [folder for folder in written if folder not in used]
+
+    def _current_rows(self, table: Table, folders: list[str]) -> DataFrame:
         if not table.key or len(folders) <= 1:
             return self._scan(table, folders)
         return (
@@ -94,32 +154,39 @@ class Warehouse:
             .select("latest.*")
         )
 
-    def register_views(self, *tables: Table) -> None:
-        """Make the tables, as of now, available by name to `spark.table` and `spark.sql`."""
-        for table in tables:
-            self.read(table).createOrReplaceTempView(table.name)
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, table)
+        return self.spark.read.schema(table.ddl).parquet(*folders)
+
+    # Writing
 
     def greatest_id(self, table: Table) -> int:
-        """The greatest serial id, 0 if there is none. After appends, only those are scanned."""
-        folders = self.folders(table)
-        scanned, greatest = self._scanned_ids.get(table.name, ([], None))
-        if folders[: len(scanned)] != scanned:
-            scanned, greatest = [], None
-        if appended := folders[len(scanned) :]:
-            overall = F.greatest(F.max(table.serial), F.lit(greatest))
-            greatest = self._scan(table, appended).agg(overall).first()[0]
-        self._scanned_ids[table.name] = (folders, greatest)
-        return greatest or 0
+        """The serial id that new rows follow, 0 if there is none. No folder is scanned twice."""
+        with self.transaction():
+            contents = self._contents(table)
+            if appended := contents.folders[contents.scanned :]:
+                overall = F.greatest(F.max(table.serial), F.lit(contents.greatest_id))
+                contents.greatest_id = self._scan(table, appended).agg(overall).first()[0]
+                contents.scanned = len(contents.folders)
+            return contents.greatest_id or 0
 
     def adopt(self, table: Table, *paths: str) -> None:
         """Let existing Parquet data be the table's contents, without copying or changing it."""
         with self.transaction():
-            self._state().folders[table.name] = [files.qualified(self.spark, p) for p in paths]
+            folders = [files.qualified(self.spark, path) for path in paths]
+            self._state().tables[table.name] = _Contents(folders)
 
     def truncate(self, *tables: Table) -> None:
         """Empty the tables, so that their serial ids start again at 1."""
         with self.transaction():
-            self._state().folders.update({table.name: [] for table in tables})
+            self._state().tables.update({table.name: _Contents() for table in tables})
+
+    def seal(self, table: Table) -> None:
+        """Declare the present rows finished, so that daily work can leave them where they are."""
+        with self.transaction():
+            contents = self._contents(table)
+            contents.sealed = len(contents.folders)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         return self.write({table: rows}, replace=False)[table]
@@ -127,6 +194,14 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         return self.write({table: rows}, replace=True)[table]
 
+    def replace_unsealed(self, table: Table, rows: DataFrame) -> DataFrame:
+        with self.transaction():
+            contents = self._contents(table)
+            del contents.folders[contents.sealed :]
+            if contents.scanned > contents.sealed:
+                contents.scanned, contents.greatest_id = 0, None
+            return self.append(table, rows)
+
     def upsert(self, table: Table, changes: DataFrame) -> None:
         """Insert or update rows by the table's key, writing the changed rows only."""
         with self.transaction():
@@ -141,14 +216,15 @@ class Warehouse:
         from, are stored as well and can be read through `Table.widened`.
         """
         with self.transaction(), ThreadPoolExecutor(len(frames)) as pool:
-            kept = {table: [] if replace else self.folders(table) for table in frames}
+            if replace:
+                self.truncate(*frames)
             writes, written = {}, {}
             for table, rows in frames.items():
                 store = inheritable_thread_target(self.spark)(self._store)
-                writes[table] = pool.submit(store, table, rows, len(kept[table]))
+                writes[table] = pool.submit(store, table, rows, len(self.folders(table)))
             for table, write in writes.items():
                 folder, written[table] = write.result()
-                self._state().folders[table.name] = [*kept[table], folder]
+                self._state().tables.setdefault(table.name, _Contents()).folders.append(folder)
             return written
 
     def _store(self, table: Table, rows: DataFrame, version: int) -> tuple[str, DataFrame]:
@@ -159,8 +235,3 @@ class Warehouse:
         folder = f"{self.root}/tables/{table.name}/{uuid.uuid4().hex}"
         stored.write.parquet(folder)
         return folder, self.spark.read.schema(typed.schema).parquet(folder)
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*folders)

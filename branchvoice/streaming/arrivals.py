@@ -8,9 +8,11 @@ from branchvoice.schemas import Table
 from branchvoice.session import scratch_folder
 from branchvoice.sources.tables import read_table, table_path
 
+FILES_PER_BATCH = 1_000
+
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with the table's schema."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)

@@ -18,8 +18,9 @@ from branchvoice.schemas import (
     UNIQUE_REVIEWS,
 )
 from branchvoice.session import materialize
-from branchvoice.sources.landing import parse_lines
+from branchvoice.sources.landing import parse_files, parse_lines, scan_files
 from branchvoice.sources.warehouse import Warehouse
+from branchvoice.streaming.arrivals import FILES_PER_BATCH
 from branchvoice.streaming.sink import start
 
 _SALTS = 256
@@ -46,6 +47,18 @@ def load_landing(
     return start(parse_lines(lines), warehouse, "landing", append, interval=interval)
 
 
+def load_landing_files(
+    warehouse: Warehouse, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Load the CSV files that arrive in a folder, except those that a batch load has taken."""
+
+    def append(scan: DataFrame) -> None:
+        load.load_files(warehouse, parse_files(scan))
+
+    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return start(scan_files(reader, folder), warehouse, "landing_files", append, interval=interval)
+
+
 def track_reviews(
     warehouse: Warehouse, details: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -81,7 +94,7 @@ def track_reviews(
 def pass_on_new_reviews(
     warehouse: Warehouse, reviews: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each review the first time it arrives. State holds its SHA-256 rather than its text."""
+    """Append each review the first time it arrives. State holds its SHA-256, not its text."""
     # Adding zero turns -0.0 into 0.0, which it equals.
     values = [F.col(name) + 0 if name == "rating" else name for name in REVIEW_COLUMNS]
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

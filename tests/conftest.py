@@ -2,25 +2,27 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from branchvoice.session import BROADCAST_BYTES, INLINE_WORDS, ROWS_PER_TASK
+from branchvoice.session import build_session
 from branchvoice.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import AS_IF_HUGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     """The session's time zone is far from UTC, which no result may depend on."""
-    session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .getOrCreate()
+    session = build_session(
+        {
+            # A task may fail once, as it would when its executor is lost.
+            "spark.master": "local[4, 2]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -53,13 +55,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Limits so low that a few rows take the plans meant for tables beyond any broadcast."""
-    limits = {
-        BROADCAST_BYTES: 400,
-        INLINE_WORDS: 2,
-        ROWS_PER_TASK: 5,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with settings(spark, limits):
+    with settings(spark, AS_IF_HUGE):
         yield

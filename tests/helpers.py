@@ -1,9 +1,10 @@
 """Building small tables, and comparing results regardless of row order."""
 
 import csv
+import io
 import math
 import string
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from branchvoice.schemas import RAW_REVIEWS, Table
+from branchvoice.session import BROADCAST_BYTES, INLINE_WORDS, ROWS_PER_TASK
+from branchvoice.sources.landing import HEADER
+
+# Limits so low that a few rows take the plans meant for tables beyond any broadcast.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: 400,
+    INLINE_WORDS: 2,
+    ROWS_PER_TASK: 5,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -51,6 +63,16 @@ def read_rows(data_dir: str, table: Table) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
 
 
+def landing_file(folder: Path, name: str, *records: str, line_end: str = "\n") -> Path:
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_bytes("".join(line + line_end for line in (HEADER, *records)).encode())
+    return folder / name
+
+
+def record(text: str, rating: str = "4", date: str = "2024-01-02 03:04:05") -> str:
+    return f"p,Bank,Bank Branch,Rue,{text},{rating},{date}"
+
+
 def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
@@ -73,6 +95,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row: tuple) -> str:
     return repr([round(value, 6) + 0 if isinstance(value, float) else value for value in row])
 
@@ -81,8 +113,7 @@ def rows_of(result, *columns: str) -> list[tuple]:
     """A DataFrame's or Arrow table's rows as tuples, in a canonical order."""
     if columns:
         result = result.select(list(columns))
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _as_arrow(result).columns)), key=_sort_key)
 
 
 def _same(left, right) -> bool:
@@ -101,8 +132,8 @@ def assert_rows(result, expected) -> None:
     assert len(actual) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)

@@ -71,7 +71,7 @@ def test_frequent_terms(spark, request, folder):
 
 
 def test_frequent_terms_among_more_tokens_than_the_sketch_holds(spark):
-    token = "CASE WHEN id % 200 = 0 THEN 'just in' WHEN id % 260 = 1 THEN 'just out' ELSE hex(id) END"
+    token = "IF(id % 200 = 0, 'just in', IF(id % 260 = 1, 'just out', hex(id)))"
     tokenized = spark.range(200_000).selectExpr("'en' AS language", f"array({token}) AS tokens")
     counts = Counter(tokens[0] for (tokens,) in rows_of(tokenized, "tokens"))
     assert_frequent_terms(estimates.frequent_terms(tokenized), {"en": counts})

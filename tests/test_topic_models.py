@@ -144,7 +144,8 @@ def test_mixtures_sum_to_one_with_one_dominant_topic(spark, small_dir):
 
 def test_each_language_gets_topics_of_its_own(spark, data_dir):
     lists = stop_lists(data_dir)
-    stored = {row["id"]: row for row in read_rows(data_dir, RAW_REVIEWS) if row["language"] in lists}
+    table = read_rows(data_dir, RAW_REVIEWS)
+    stored = {row["id"]: row for row in table if row["language"] in lists}
     rows = rows_of(subjects.topics_per_language(spark, data_dir))
     assert sorted(row[0] for row in rows) == sorted(stored)
 
