@@ -87,7 +87,8 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
 def load_landing(spark: SparkSession, args: Namespace) -> None:
     """Append the landing files that weren't loaded yet to the raw table."""
     records = read_landing_folder(spark, args.landing)
-    appended = load.load_files(Warehouse(spark, args.warehouse), records, args.new_only)
+    job = load.load_and_snapshot if args.snapshot else load.load_files
+    appended = job(Warehouse(spark, args.warehouse), records, args.new_only)
     log.info("Appended %d reviews.", appended.count())
 
 
@@ -205,6 +206,7 @@ def build_parser() -> ArgumentParser:
 
     loading = command("load", load_landing, "landing", "warehouse")
     loading.add_argument("--new-only", action="store_true", help="skip reviews that are stored")
+    loading.add_argument("--snapshot", action="store_true", help="renew the raw table's CSV copy")
 
     command("grow-star", grow_star, "warehouse")
 

@@ -27,19 +27,19 @@ def with_tokens(
     Lists of ordinary length become a set lookup inside the scan. Longer ones are joined, for which
     `id` must be unique.
     """
-    reviews = reviews.drop("tokens")
+    all_words = words(F.col("review_text") if text is None else text)
+    split = reviews.drop("tokens").withColumn("_words", all_words)
+    return _without_stop_words(split, stop_words, language).drop("_words")
+
+
+def _without_stop_words(split: DataFrame, stop_words: DataFrame, language: str | None) -> DataFrame:
     if language is None:
         stop_words = stop_words.where(F.col("language") == DEFAULT_LANGUAGE)
-    split = reviews.withColumns(
-        {
-            "_words": words(F.col("review_text") if text is None else text),
-            "_list": F.col(language) if language else F.lit(DEFAULT_LANGUAGE),
-        }
-    )
-    most = size_limit(reviews.sparkSession, INLINE_WORDS)
+    texts = split.withColumn("_list", F.col(language) if language else F.lit(DEFAULT_LANGUAGE))
+    most = size_limit(split.sparkSession, INLINE_WORDS)
     entries = stop_words.take(most + 1)
-    kept = _filter_inline(split, entries) if len(entries) <= most else _anti_join(split, stop_words)
-    return kept.select(*reviews.columns, "tokens")
+    kept = _filter_inline(texts, entries) if len(entries) <= most else _anti_join(texts, stop_words)
+    return kept.select(*split.columns, "tokens")
 
 
 def _filter_inline(split: DataFrame, entries: list[Row]) -> DataFrame:
@@ -98,11 +98,11 @@ def clean_in_own_language(reviews: DataFrame, stop_words: DataFrame) -> DataFram
     """Clean each text with the stop list of its stored language, or in English if there is none."""
     listed = stop_words.select("language", F.col("language").alias("stop_language")).distinct()
     matched = lookup_join(reviews.select("id", "language", "review_text"), listed, ["language"])
-    tokenized = with_tokens(
-        matched.fillna({"stop_language": DEFAULT_LANGUAGE}), stop_words, language="stop_language"
+    split = matched.fillna({"stop_language": DEFAULT_LANGUAGE}).withColumn(
+        "_words", words(F.col("review_text"))
     )
-    removed = F.size(words(F.col("review_text"))) - F.size("tokens")
-    return tokenized.select(
+    removed = F.size("_words") - F.size("tokens")
+    return _without_stop_words(split, stop_words, "stop_language").select(
         "id",
         "stop_language",
         cleaned_text().alias("cleaned_text"),

@@ -24,10 +24,13 @@ def bag_of_words(tokenized: DataFrame) -> DataFrame:
 
 def dictionary(tokenized: DataFrame) -> DataFrame:
     """Every token with its frequencies. Ids count from 0, the most frequent token first."""
+    starts_run = ~F.col("token").eqNullSafe(F.get("sorted", F.col("index") - 1))
     frequencies = (
-        bag_of_words(tokenized)
+        tokenized.select(F.sort_array("tokens").alias("sorted"))
+        .select("sorted", F.posexplode_outer("sorted").alias("index", "token"))
+        .where(F.col("token").isNotNull())
         .groupBy("token")
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("reviews"))
+        .agg(F.count("*").alias("occurrences"), F.count_if(starts_run).alias("reviews"))
     )
     numbered = with_position(frequencies, [F.desc("occurrences"), "token"], "token_id", after=-1)
     return numbered.select("token", "token_id", "occurrences", "reviews")

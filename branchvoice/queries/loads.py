@@ -35,8 +35,7 @@ def redelivered_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_landing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landing records to the raw table, snapshot it, and return all of it."""
     warehouse = Inputs(spark, data_dir).warehouse(reviews=True)
-    load.load_files(warehouse, read_landing_table(spark, data_dir))
-    load.write_snapshot(warehouse)
+    load.load_and_snapshot(warehouse, read_landing_table(spark, data_dir))
     return warehouse.read(RAW_REVIEWS)
 
 

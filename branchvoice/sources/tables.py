@@ -19,6 +19,8 @@ _FORMATS = {
     "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, **_QUOTING},
 }
 _ROW_GROUP_BYTES = 128 * 2**20
+# Below this size, shuffling a table is cheaper than asking how many tasks would read it.
+_TINY_BYTES = 16 * 2**20
 
 
 def table_path(data_dir: str, table: Table, file_format: str = "parquet") -> str:
@@ -52,13 +54,16 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to all cores by its unique `keys`, ahead of heavy work per row.
 
     A Parquet row group is read by one task, so a table of a few row groups leaves most cores idle.
-    Larger tables are returned as they are.
+    A table that keeps over half of them busy is returned as it is.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = scan.inputFiles()
-    if not 0 < len(paths) < cores:
+    if not 0 < len(paths) <= cores // 2:
         return scan
-    if sum(files.size_in_bytes(spark, unquote(path)) for path in paths) >= cores * _ROW_GROUP_BYTES:
+    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    if size >= cores * _ROW_GROUP_BYTES // 2:
+        return scan
+    if size > _TINY_BYTES and scan.select(F.spark_partition_id()).distinct().count() > cores // 2:
         return scan
     return scan.repartition(cores, *keys)

@@ -9,6 +9,7 @@ from branchvoice.session import scratch_folder
 from branchvoice.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 1_000
+_LEAST_ROWS_PER_TASK = 10_000
 
 
 def read_arrivals(
@@ -27,6 +28,8 @@ def replay(spark: SparkSession, data_dir: str, table: Table, batches: int = 3) -
     folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
     if len(rows.inputFiles()) < batches:
         folder = scratch_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+        per_batch = rows.count() / batches
+        tasks = min(spark.sparkContext.defaultParallelism, 1 + per_batch // _LEAST_ROWS_PER_TASK)
+        rows.write.option("maxRecordsPerFile", ceil(per_batch / tasks)).parquet(folder)
         rows = spark.read.schema(table.ddl).parquet(folder)
     return read_arrivals(spark, folder, table, max(1, ceil(len(rows.inputFiles()) / batches)))

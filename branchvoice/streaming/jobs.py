@@ -4,6 +4,10 @@ None has a watermark: reviews arrive years late and must still count. Their resu
 batch boundaries or arrival order, except for the serial ids they hand out.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,17 +27,19 @@ from branchvoice.sources.warehouse import Warehouse
 from branchvoice.streaming.arrivals import FILES_PER_BATCH
 from branchvoice.streaming.sink import start
 
-_SALTS = 256
-
 
 def _first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Keep one row per key.
 
     A stream's `dropDuplicates` doesn't combine rows before its shuffle, so a flood of copies would
-    meet in one task. A salted stage ahead of it lets at most one copy per salt through.
+    meet in one task. Dropping those within each Arrow batch first thins it by thousands.
     """
-    salted = stream.withColumn("_salt", F.pmod(F.col("_metadata.row_index"), F.lit(_SALTS)))
-    return salted.dropDuplicates([key, "_salt"]).dropDuplicates([key]).drop("_salt")
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def load_landing(
@@ -98,7 +104,7 @@ def pass_on_new_reviews(
     # Adding zero turns -0.0 into 0.0, which it equals.
     values = [F.col(name) + 0 if name == "rating" else name for name in REVIEW_COLUMNS]
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
-    new = _first_arrivals(reviews.withColumn("fingerprint", fingerprint), "fingerprint")
+    new = _first_arrivals(reviews.select(*REVIEW_COLUMNS, fingerprint.alias("key")), "key")
 
     def append(batch: DataFrame) -> None:
         warehouse.append(UNIQUE_REVIEWS, batch)

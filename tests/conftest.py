@@ -17,6 +17,7 @@ def spark():
             # A task may fail once, as it would when its executor is lost.
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

@@ -3,7 +3,7 @@
 import pytest
 
 from branchvoice.operators import quality, star
-from branchvoice.plans import collect, load, reports, restart_drill, star_schema
+from branchvoice.plans import collect, load, maintenance, reports, restart_drill, star_schema
 from branchvoice.queries import collection_sql, loads_sql, runs_sql
 from branchvoice.queries.inputs import Inputs
 from branchvoice.schemas import (
@@ -78,6 +78,17 @@ def test_a_second_merge_of_the_same_fetches_changes_nothing(inputs):
     assert_rows(warehouse.read(RAW_REVIEWS), first.drop("action"))
 
 
+def test_old_files_gain_the_language_column_once(spark, warehouse, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    reviews(spark, {"id": 3}).drop("language").write.parquet(old)
+    reviews(spark, {"language": "fr"}, {"language": ""}).write.parquet(new)
+    warehouse.adopt(RAW_REVIEWS, old, new)
+    for _ in range(2):
+        upgraded = maintenance.add_language_column(warehouse)
+        expected = [(1, "fr", False), (2, None, False), (3, None, True)]
+        assert rows_of(upgraded, "id", "language", "from_old_file") == expected
+
+
 def test_the_same_load_is_merged_into_the_trend_once(spark, inputs, odd_dir):
     warehouse, records = inputs.warehouse(reviews=True), read_landing_table(spark, odd_dir)
     trend = reports.load_and_refresh_trend(warehouse, records)
