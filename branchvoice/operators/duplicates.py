@@ -1,40 +1,54 @@
 """Copies of reviews: every collection fetches the latest reviews again, and loads append them.
 
 Everything here is an aggregation, so even a huge group of copies shrinks to one row per task
-before it is shuffled.
+before it is shuffled. Where the result has no use for the texts, only their fingerprints travel.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchvoice.functions.hashing import FINGERPRINT, fingerprint
 from branchvoice.operators.cleaning import with_tokens
+from branchvoice.operators.joins import possible_matches
 from branchvoice.schemas import LABEL_COLUMNS, REVIEW_COLUMNS
 
 
-def group_by_many(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
-    """`groupBy` for aggregates that Spark sorts for. A leading hash decides most comparisons."""
-    return rows.groupBy(F.xxhash64(*columns).alias("_hash"), *columns)
-
-
 def first_copies(reviews: DataFrame, identity: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """The row with the least id of each review, unchanged, and how many `copies` there were."""
     others = F.struct(*(name for name in reviews.columns if name not in identity))
+    # Spark sorts the rows for this aggregate, and a leading hash decides most comparisons.
     return (
-        group_by_many(reviews, identity)
+        reviews.groupBy(F.xxhash64(*identity), *identity)
         .agg(F.min_by(others, "id").alias("first"), F.count("*").alias("copies"))
         .select(*identity, "first.*", "copies")
         .select(*reviews.columns, "copies")
     )
 
 
+def first_unseen(
+    candidates: DataFrame, stored: DataFrame, identity: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The first candidate, by `order`, of each review that isn't stored yet, in one shuffle."""
+    known = possible_matches(stored, candidates, identity).select(*fingerprint(identity))
+    first = F.min_by("row", F.struct(*order))
+    return (
+        candidates.select(*fingerprint(identity), *order, F.struct("*").alias("row"))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*FINGERPRINT)
+        .agg(first.alias("first"), F.bool_and(F.col("row").isNotNull()).alias("unseen"))
+        .where("unseen")
+        .select("first.*")
+    )
+
+
 def duplicate_groups(reviews: DataFrame) -> DataFrame:
     """The reviews stored more than once. `loses_label`: only a later copy has one of the labels."""
     first_labelled = [F.min(F.when(F.col(name).isNotNull(), F.col("id"))) for name in LABEL_COLUMNS]
     loses_label = F.greatest(F.min("id"), *first_labelled) > F.min("id")
     return (
-        reviews.groupBy(*REVIEW_COLUMNS)
+        reviews.groupBy(*fingerprint(REVIEW_COLUMNS), "place_id", "review_date")
         .agg(
             F.min("id").alias("kept_id"),
             F.max("id").alias("last_id"),
@@ -48,15 +62,15 @@ def duplicate_groups(reviews: DataFrame) -> DataFrame:
 
 def equal_once_cleaned(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Groups of reviews whose texts differ only in case, punctuation, spacing or stop words."""
+    context = [name for name in REVIEW_COLUMNS if name != "review_text"]
     spellings = (
         reviews.where(F.col("review_text").isNotNull())
-        .groupBy(*REVIEW_COLUMNS)
+        .groupBy(*fingerprint(context), "place_id", "review_text")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    context = [name for name in REVIEW_COLUMNS if name != "review_text"]
     return (
         with_tokens(spellings, stop_words)
-        .groupBy(*context, F.array_join("tokens", " ").alias("cleaned_text"))
+        .groupBy(*FINGERPRINT, "place_id", F.array_join("tokens", " ").alias("cleaned_text"))
         .agg(
             F.min("id").alias("first_id"),
             F.sum("copies").alias("row_count"),
@@ -76,7 +90,7 @@ def edited_reviews(reviews: DataFrame) -> DataFrame:
     posted = ["place_id", "review_date"]
     versions = (
         reviews.where("place_id IS NOT NULL AND review_date <> TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        .groupBy(*posted, "review_text", "rating")
+        .groupBy(*posted, *fingerprint(["review_text"]), "rating")
         .agg(F.min("id").alias("id"))
     )
     return (

@@ -10,6 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchvoice.functions.hashing import fingerprint
 from branchvoice.functions.literals import constant
 from branchvoice.schemas import REVIEW_COLUMNS
 
@@ -27,8 +28,7 @@ def _shard() -> Column:
 
 def distinct_counts(reviews: DataFrame) -> DataFrame:
     """Rows, different places and different reviews, for each bank and in total."""
-    # The hash skips nulls, so it is told where they are.
-    review = F.xxhash64(*REVIEW_COLUMNS, *(F.col(name).isNull() for name in REVIEW_COLUMNS))
+    review, _ = fingerprint(REVIEW_COLUMNS)
     # Sketches ignore '', so places go in as hashes too.
     place = F.when(F.col("place_id").isNotNull(), F.xxhash64("place_id"))
     shards = reviews.groupBy("bank_name", _shard()).agg(

@@ -65,16 +65,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, origin: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that splits each hot key of `rows` over as many tasks as its size needs.
 
     Only the table's rows for those keys are replicated. Rows are dealt out by a hash of their
-    values, so a retried task deals them out the same way; they must differ in some column.
+    values, so a retried task deals them out the same way; they must differ in some column. If
+    they are expensive to compute, keys are counted in the `origin` that they were drawn from.
     """
     per_task = size_limit(rows.sparkSession, ROWS_PER_TASK)
     key_hash = F.xxhash64(*on)
     hot_keys = materialize(
-        rows.groupBy(key_hash.alias("_key"))
+        (origin or rows)
+        .groupBy(key_hash.alias("_key"))
         .agg(F.ceil(F.count("*") / per_task).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key")
@@ -103,14 +107,13 @@ def lookup_join(
     return salted_join(rows, table, on, how)
 
 
-def not_in(candidates: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The candidates, one per key, whose key no stored row has.
+def possible_matches(stored: DataFrame, candidates: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Some of the stored rows, among them all that share their key with a candidate.
 
     A load is usually far smaller than the table it is checked against. If the candidates' hashes
     fit a broadcast, stored rows that match none are dropped in the scan and never shuffled.
     """
-    keys = stored.select(*on)
     hashes = candidates.select(F.xxhash64(*on).alias("_key"))
-    if fits_broadcast(hashes):
-        keys = keys.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key"), "left_semi")
-    return null_safe_join(candidates, keys.distinct(), on, "left_anti")
+    if not fits_broadcast(hashes):
+        return stored
+    return stored.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key"), "left_semi")

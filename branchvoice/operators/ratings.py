@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchvoice.functions.dates import period_start
+from branchvoice.functions.hashing import fingerprint
 from branchvoice.operators.numbering import with_rank
 from branchvoice.schemas import REVIEW_COLUMNS
 from branchvoice.session import materialize
@@ -24,7 +25,8 @@ _LEAST_VARIANCE = 0.25
 
 def _ratings(reviews: DataFrame) -> DataFrame:
     rated = reviews.where(F.col("rating").between(*STARS) & F.col("branch_name").isNotNull())
-    return rated.select(*REVIEW_COLUMNS).distinct()
+    identity = fingerprint(REVIEW_COLUMNS)
+    return rated.select(*identity, "branch_name", "rating", "review_date").distinct()
 
 
 def credible_ranking(reviews: DataFrame, prior_ratings: int = PRIOR_RATINGS) -> DataFrame:
@@ -38,13 +40,10 @@ def credible_ranking(reviews: DataFrame, prior_ratings: int = PRIOR_RATINGS) ->
         .agg(F.count("*").alias("rated"), F.sum("rating").alias("total"))
     )
     overall = branches.agg(F.sum("total") / F.sum("rated")).scalar()
+    total, rated = F.col("total"), F.col("rated")
+    credible = (total + prior_ratings * overall) / (rated + prior_ratings)
     scored = branches.select(
-        "branch_name",
-        "rated",
-        (F.col("total") / F.col("rated")).alias("avg_rating"),
-        ((F.col("total") + prior_ratings * overall) / (F.col("rated") + prior_ratings)).alias(
-            "credible_rating"
-        ),
+        "branch_name", rated, (total / rated).alias("avg_rating"), credible.alias("credible_rating")
     )
     return with_rank(scored, F.round("credible_rating", 9), "branch_rank", unique="branch_name")
 

@@ -4,20 +4,15 @@ The dimensions are handled together, stacked as `members`: (dimension, member_id
 That way one scan of the reviews serves all four.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchvoice.functions.literals import constant
-from branchvoice.operators.duplicates import first_copies
-from branchvoice.operators.joins import (
-    fits_broadcast,
-    lookup_join,
-    not_in,
-    salted_join,
-)
+from branchvoice.operators.duplicates import first_unseen
+from branchvoice.operators.joins import lookup_join, row_bytes, salted_join
 from branchvoice.operators.numbering import with_position
 from branchvoice.schemas import (
     DIMENSIONS,
@@ -25,9 +20,10 @@ from branchvoice.schemas import (
     FACT_IDENTITY,
     FACT_REVIEWS,
     STORED_DIMENSIONS,
+    Dimension,
     Table,
 )
-from branchvoice.session import materialize
+from branchvoice.session import BROADCAST_BYTES, materialize, size_limit
 
 MEMBER = ["dimension", "member_name"]
 DIMENSION_NAMES = [dimension.name for dimension in DIMENSIONS]
@@ -88,34 +84,37 @@ def least_ids(members: DataFrame) -> DataFrame:
     return named.groupBy(*MEMBER).agg(F.min("member_id").alias("member_id"))
 
 
-def with_dimension_ids(reviews: DataFrame, members: DataFrame) -> DataFrame:
+def with_dimension_ids(
+    reviews: DataFrame, members: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """Add bank_id, branch_id, location_id and sentiment_id; null for a null or unknown name.
 
-    Any further column `member_x` of the members is added as bank_x, branch_x and so on. If the
-    members are too many to broadcast, ids are looked up for each combination of names first, so the
-    reviews are shuffled once instead of once per dimension.
+    Any further column `member_x` of the members is added as bank_x, branch_x and so on. Dimensions
+    that measure under the limit are broadcast. The others are first joined to each combination of
+    names, so the reviews are shuffled once for all of them. For `origin`, see `salted_join`.
     """
-    named = members.where(F.col("member_name").isNotNull())
-    if fits_broadcast(named):
-        return _join_each(
-            reviews, named, lambda rows, ids, on: rows.join(F.broadcast(ids), on, "left")
-        )
-    sources = [dimension.source for dimension in DIMENSIONS]
-    combinations = _join_each(
-        reviews.select(*sources).distinct(),
-        named,
-        lambda rows, ids, on: lookup_join(materialize(rows), ids, on),
-    )
-    return salted_join(reviews, combinations, sources, "inner")
+    named = members.where(F.col("dimension").isin(DIMENSION_NAMES)).dropna(subset="member_name")
+    sizes = dict(named.groupBy("dimension").agg(F.sum(row_bytes(named))).collect())
+    limit = size_limit(reviews.sparkSession, BROADCAST_BYTES)
+    large = [dimension for dimension in DIMENSIONS if sizes.get(dimension.name, 0) > limit]
+    if large:
+        sources = [dimension.source for dimension in large]
+        ids = (origin or reviews).select(*sources).distinct()
+        for dimension in large:
+            ids = salted_join(materialize(ids), _ids(named, dimension), [dimension.source], "left")
+        reviews = salted_join(reviews, ids, sources, "inner", origin)
+    for dimension in DIMENSIONS:
+        if dimension not in large:
+            reviews = reviews.join(F.broadcast(_ids(named, dimension)), dimension.source, "left")
+    return reviews
 
 
-def _join_each(rows: DataFrame, members: DataFrame, join: Callable) -> DataFrame:
-    for dimension in DIMENSIONS:
-        names = {name: name.replace("member", dimension.name) for name in members.columns}
-        ids = members.where(F.col("dimension") == dimension.name).drop("dimension")
-        ids = ids.withColumnsRenamed(names | {"member_name": dimension.source})
-        rows = join(rows, ids, [dimension.source])
-    return rows
+def _ids(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """One dimension's members under the column names that they have in a review."""
+    further = [name for name in members.columns if name not in MEMBER]
+    renamed = [f"{name} AS {name.replace('member', dimension.name)}" for name in further]
+    own = members.where(F.col("dimension") == dimension.name)
+    return own.selectExpr(f"member_name AS {dimension.source}", *renamed)
 
 
 def _fact_sources(reviews: DataFrame) -> DataFrame:
@@ -137,8 +136,7 @@ def further_facts(reviews: DataFrame, members: DataFrame, after: int) -> DataFra
 
 def reviews_without_fact(reviews: DataFrame, facts: DataFrame) -> DataFrame:
     """The first copy of each review that the fact table lacks."""
-    firsts = first_copies(_fact_sources(reviews), FACT_IDENTITY).drop("copies")
-    return not_in(materialize(firsts), facts, FACT_IDENTITY)
+    return first_unseen(_fact_sources(reviews), facts, FACT_IDENTITY, ["id"])
 
 
 def export_rows(reviews: DataFrame, members: DataFrame) -> DataFrame:
@@ -147,7 +145,8 @@ def export_rows(reviews: DataFrame, members: DataFrame) -> DataFrame:
     Both sides are made distinct before the joins, which then can't produce repeats.
     """
     shown = [name for name in EXPORT_CSV.columns if name in reviews.columns]
-    rows = with_dimension_ids(reviews.select(*shown).distinct(), materialize(members.distinct()))
+    different = reviews.select(*shown).distinct()
+    rows = with_dimension_ids(different, materialize(members.distinct()), origin=reviews)
     return rows.select(*EXPORT_CSV.columns)
 
 

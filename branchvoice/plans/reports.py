@@ -4,9 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from branchvoice.operators import dashboards, ratings
+from branchvoice.functions.hashing import FINGERPRINT, fingerprint
+from branchvoice.operators import cleaning, dashboards, duplicates, ratings, sentiment
 from branchvoice.plans.load import load_files
-from branchvoice.schemas import FILTER_TOTALS, MONTHLY_TREND, RAW_REVIEWS
+from branchvoice.schemas import FILTER_TOTALS, MONTHLY_TREND, RAW_REVIEWS, REVIEW_COLUMNS
 from branchvoice.sources.warehouse import Warehouse
 
 # Each is a function of the reviews to show.
@@ -28,6 +29,20 @@ CHARTS = {
 }
 
 
+def overview_of_raw(reviews: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The overview as it will look once the reviews are deduplicated, cleaned and labelled.
+
+    A review's sentiment depends on nothing but its own row. So labelling can come first, inside the
+    scan, and no text has to pass through the shuffle of deduplication.
+    """
+    identified = reviews.select("*", *fingerprint(REVIEW_COLUMNS))
+    complete = identified.fillna({"review_text": cleaning.MISSING_TEXT})
+    labelled = sentiment.fill_sentiment(complete, stop_words, lexicon).select(
+        *FINGERPRINT, "id", "sentiment", "language", "branch_name", "rating", "review_date"
+    )
+    return dashboards.overview(duplicates.first_copies(labelled, FINGERPRINT))
+
+
 def publish_filter_totals(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """Overwrite and return the totals for every setting of the dashboard's filters."""
     return warehouse.replace(FILTER_TOTALS, dashboards.filter_totals(reviews))

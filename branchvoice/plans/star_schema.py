@@ -133,7 +133,8 @@ def write_catalog(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> Da
 
 def export(warehouse: Warehouse, reviews: DataFrame, members: DataFrame) -> DataFrame:
     """Overwrite the CSV that the dashboards read, by place_id descending, and return its rows."""
-    rows = star.export_rows(reviews, members)
+    # A sort reads its input twice: first for a sample, to choose the ranges.
+    rows = materialize(star.export_rows(reviews, members))
     # The hash fixes the order within a place, and lets a very large place span several tasks.
     hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
     write_csv(hashed.orderBy(F.desc_nulls_first("place_id"), "_hash"), warehouse.root, EXPORT_CSV)

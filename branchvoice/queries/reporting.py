@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchvoice.operators import cleaning, dashboards, duplicates, estimates, ratings, sentiment
+from branchvoice.operators import dashboards, estimates, ratings, sentiment
 from branchvoice.operators.dashboards import ReviewFilter
 from branchvoice.plans import reports
 from branchvoice.queries.inputs import Inputs
@@ -108,9 +108,7 @@ def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_experience_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tiles of the customer experience page, from deduplicated, cleaned, labelled reviews."""
     inputs = Inputs(spark, data_dir)
-    cleaned = cleaning.clean_texts(duplicates.first_copies(inputs.reviews()), inputs.stop_words())
-    labelled = sentiment.fill_sentiment(cleaned, inputs.stop_words(), inputs.lexicon())
-    return dashboards.overview(labelled)
+    return reports.overview_of_raw(inputs.texts(), inputs.stop_words(), inputs.lexicon())
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ batch boundaries or arrival order, except for the serial ids they hand out.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from branchvoice.functions.hashing import FINGERPRINT, fingerprint
 from branchvoice.operators import cleaning, dashboards, fetches, sentiment
 from branchvoice.plans import load, star_schema
 from branchvoice.schemas import (
@@ -28,7 +29,7 @@ from branchvoice.streaming.arrivals import FILES_PER_BATCH
 from branchvoice.streaming.sink import start
 
 
-def _first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+def _first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
     """Keep one row per key.
 
     A stream's `dropDuplicates` doesn't combine rows before its shuffle, so a flood of copies would
@@ -37,9 +38,11 @@ def _first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
 
 
 def load_landing(
@@ -75,7 +78,7 @@ def track_reviews(
         lambda entry, i: F.when(F.array_position("times", entry["time"]) == i + 1, entry),
     )
     distinct_fetches = (
-        _first_arrivals(details, "fetch_id")
+        _first_arrivals(details, ["fetch_id"])
         .withColumn("times", F.col("reviews.time"))
         .withColumn("reviews", first_of_each_time)
     )
@@ -100,11 +103,9 @@ def track_reviews(
 def pass_on_new_reviews(
     warehouse: Warehouse, reviews: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each review the first time it arrives. State holds its SHA-256, not its text."""
-    # Adding zero turns -0.0 into 0.0, which it equals.
-    values = [F.col(name) + 0 if name == "rating" else name for name in REVIEW_COLUMNS]
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
-    new = _first_arrivals(reviews.select(*REVIEW_COLUMNS, fingerprint.alias("key")), "key")
+    """Append each review the first time it arrives. State holds its fingerprint, not its text."""
+    identified = reviews.select(*REVIEW_COLUMNS, *fingerprint(REVIEW_COLUMNS))
+    new = _first_arrivals(identified, FINGERPRINT)
 
     def append(batch: DataFrame) -> None:
         warehouse.append(UNIQUE_REVIEWS, batch)

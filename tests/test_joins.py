@@ -60,12 +60,3 @@ def test_frequent_rows_fit_the_limit_and_leave_out_long_keys(spark):
         assert joins.fits_broadcast(frequent)
     kept = sorted(int(term) for (term,) in rows_of(frequent, "term"))
     assert len(kept) > 80 and kept == list(range(2, len(kept) + 2))
-
-
-@pytest.mark.parametrize("limit", [2**20, 0])
-def test_not_in_tells_nulls_in_different_columns_apart(spark, limit):
-    schema = "a string, b string"
-    candidates = spark.createDataFrame([("x", None), (None, "x"), (None, None), ("", "")], schema)
-    stored = spark.createDataFrame([("x", None)] * 5 + [(None, None), ("y", "y")], schema)
-    with settings(spark, {BROADCAST_BYTES: limit}):
-        assert_rows(joins.not_in(candidates, stored, ["a", "b"]), [(None, "x"), ("", "")])
