@@ -128,6 +128,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _emit(spark.sql(args.statement), args)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Make the tables, as they are now, views of a database in the metastore."""
+    warehouse = _warehouse_with(spark, args, schemas.RAW_REVIEWS)
+    log.info("Published %s.", ", ".join(maintenance.publish(warehouse, args.database)))
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables. Only its result is kept."""
     _emit(all_queries()[args.name](spark, args.input), args)
@@ -229,6 +235,7 @@ def build_parser() -> ArgumentParser:
     querying.add_argument("name", choices=all_queries(), metavar="NAME")
     _add_result_options(querying)
 
+    command("publish", publish, "warehouse").add_argument("database")
     command("restore", restore, "snapshot", "warehouse")
     command("reset", reset, "input", "landing", "warehouse")
     command("add-language-column", add_language_column, "warehouse")

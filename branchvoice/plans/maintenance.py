@@ -1,4 +1,4 @@
-"""Occasional work on a warehouse: starting afresh, restoring, compacting, upgrading old files."""
+"""Occasional work on a warehouse: resetting, restoring, compacting, publishing and upgrading it."""
 
 from functools import reduce
 
@@ -16,6 +16,7 @@ from branchvoice.schemas import (
     SNAPSHOT_CSV,
     STAR_TABLES,
     TOPIC_MODEL,
+    WAREHOUSE_TABLES,
     Table,
 )
 from branchvoice.sources.csv_files import read_csv
@@ -83,6 +84,32 @@ def compact(warehouse: Warehouse, table: Table) -> None:
             warehouse.seal(table)
 
 
+def publish(warehouse: Warehouse, database: str) -> list[str]:
+    """Point views in the session's catalog at the tables as they are now, and return their names.
+
+    With a shared metastore, other applications can then query the warehouse by name. Tables of
+    upserts are left out, because their folders also hold outdated rows.
+    """
+    spark, names = warehouse.spark, []
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for table in WAREHOUSE_TABLES.values():
+        if table.key or not warehouse.exists(table):
+            continue
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
+        parts = [f"SELECT {nulls} WHERE false"] + [
+            f"SELECT {', '.join(table.columns)} FROM parquet.{_quoted(folder)}"
+            for folder in warehouse.folders(table)
+        ]
+        view = f"{_quoted(database)}.{table.name}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+        names.append(table.name)
+    return names
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def add_language_column(warehouse: Warehouse) -> DataFrame:
     """Rewrite a raw table whose older folders lack the language column, and return its rows.
 

@@ -3,10 +3,10 @@ from pathlib import Path
 import pytest
 
 from branchvoice.plans import maintenance
-from branchvoice.schemas import Table
+from branchvoice.schemas import FACT_REVIEWS, RAW_REVIEWS, Table
 from branchvoice.sources import warehouse as warehouse_module
 from branchvoice.sources.warehouse import Warehouse
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, reviews
 
 NOTES = Table("notes", ("id bigint", "text string"), serial="id")
 TAGS = Table("tags", NOTES.fields)
@@ -102,3 +102,13 @@ def test_compaction_keeps_rows_further_columns_and_the_seal(warehouse, notes):
     assert len(warehouse.folders(NOTES)) == 1
     sealed = warehouse.read_sealed(NOTES.widened("origin string"))
     assert_rows(sealed, [(1, "a", None), (2, "b", "mail")])
+
+
+def test_other_sessions_read_published_tables_by_name(spark, warehouse):
+    for review_id in (1, 2):
+        warehouse.append(RAW_REVIEWS, reviews(spark, {"id": review_id}))
+    warehouse.truncate(FACT_REVIEWS)
+    assert maintenance.publish(warehouse, "review") == ["raw_reviews", "fact_reviews"]
+    other = spark.newSession()
+    assert_rows(other.table("review.raw_reviews"), warehouse.read(RAW_REVIEWS))
+    assert other.sql("SELECT review_id FROM review.fact_reviews").count() == 0
