@@ -79,6 +79,7 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
         run_id=args.run_id,
         steps=args.steps,
         strict=args.strict,
+        retry_delay_s=args.retry_delay_s,
         radius_m=args.radius_m,
         topic_settings=_from_options(TopicSettings, args),
     )
@@ -182,6 +183,7 @@ def _add_daily_options(parser: ArgumentParser) -> None:
     parser.add_argument("--run-id", help="a run does each step once; today's date by default")
     parser.add_argument("--steps", nargs="+", choices=daily.ALL_STEPS, default=daily.USUAL_STEPS)
     parser.add_argument("--strict", action="store_true", help="fail if a schema test fails")
+    parser.add_argument("--retry-delay-s", type=float, default=0, help="before a step's one retry")
     parser.add_argument("--radius-m", type=float, default=SEARCH_RADIUS_M)
     for setting in fields(TopicSettings):
         parser.add_argument(f"--{setting.name}", type=int, default=setting.default)

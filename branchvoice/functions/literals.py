@@ -13,5 +13,8 @@ def constant(value: list | dict, data_type: str) -> Column:
 
 
 def sql_strings(values: Iterable[str]) -> str:
-    """SQL for a list of strings, written as hex so that no value can break out of its quotes."""
-    return ", ".join(f"string(X'{value.encode().hex()}')" for value in sorted(values))
+    """SQL for a list of strings. Any but a plain word is given in bytes, to stay in its quotes."""
+    return ", ".join(
+        f"'{value}'" if value.isalnum() else f"string(X'{value.encode().hex()}')"
+        for value in sorted(values)
+    )

@@ -78,15 +78,15 @@ def clean_texts(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     return with_tokens(reviews, stop_words, text=present).withColumns(texts)
 
 
-def fill_ratings(reviews: DataFrame, weight: str | None = None) -> DataFrame:
-    """Replace null and NaN ratings by the mean of the others.
+def known_rating() -> Column:
+    """The rating, with NaN as missing as null is."""
+    return F.when(~F.isnan("rating"), F.col("rating"))
 
-    `weight` names a column that says how many reviews each row stands for.
-    """
-    known = F.when(~F.isnan("rating"), F.col("rating"))
-    count = F.when(known.isNotNull(), F.col(weight) if weight else F.lit(1))
-    mean = reviews.agg(F.try_divide(F.sum(known * count), F.sum(count))).first()[0]
-    return reviews.withColumn("rating", F.coalesce(known, F.lit(mean)))
+
+def fill_ratings(reviews: DataFrame) -> DataFrame:
+    """Replace missing ratings by the mean of the others."""
+    mean = reviews.agg(F.avg(known_rating())).first()[0]
+    return reviews.withColumn("rating", F.coalesce(known_rating(), F.lit(mean)))
 
 
 def clean(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:

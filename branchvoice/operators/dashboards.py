@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from branchvoice.functions.aggregates import rating_summary, sentiment_counts
 from branchvoice.functions.dates import period_start
 from branchvoice.functions.literals import constant
-from branchvoice.operators.cleaning import fill_ratings
+from branchvoice.operators.cleaning import known_rating
 from branchvoice.operators.joins import null_safe_join
 from branchvoice.operators.numbering import with_rank
 from branchvoice.operators.sentiment import NEGATIVE, POSITIVE
@@ -176,31 +176,37 @@ def filter_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _stars(rating: Column) -> Column:
+    return F.round(rating).try_cast("bigint").cast("string")
+
+
 def overview(reviews: DataFrame, limit: int = 10) -> DataFrame:
     """The five tiles of the customer experience page, as rows of (tile, label).
 
-    One pass condenses the reviews; missing ratings are filled and all tiles are drawn from that.
+    One pass sums up all tiles. Reviews without a rating are counted apart in it, and then enter
+    with the mean of the others.
     """
-    condensed = materialize(
-        reviews.groupBy("sentiment", "language", "branch_name", "rating", _month()).count()
-    )
     labels = {
         "sentiment": F.col("sentiment"),
         "language": F.col("language"),
-        "stars": F.round("rating").try_cast("bigint").cast("string"),
-        "month": F.date_format("review_month", "yyyy-MM"),
+        "stars": _stars(known_rating()),
+        "month": F.date_format(period_start("review_date", "month"), "yyyy-MM"),
         "top_branch": F.col("branch_name"),
     }
-    tiles = (
-        fill_ratings(condensed, weight="count")
-        .withColumns(labels)
-        .unpivot(["count", "rating"], list(labels), "tile", "label")
+    sums = materialize(
+        reviews.withColumns(labels | {"rating": known_rating()})
+        .unpivot("rating", list(labels), "tile", "label")
         .where(F.col("label").isNotNull() | ~F.col("tile").isin("month", "top_branch"))
-        .groupBy("tile", "label")
-        .agg(
-            F.sum("count").alias("reviews"),
-            (F.sum(F.col("rating") * F.col("count")) / F.sum("count")).alias("avg_rating"),
-        )
+        .groupBy("tile", "label", F.col("rating").isNull().alias("unrated"))
+        .agg(F.count("*").alias("reviews"), F.sum("rating").alias("total"))
+    )
+    is_stars, unrated = F.col("tile") == "stars", F.col("unrated")
+    overall = sums.where(is_stars & ~unrated).agg(F.sum("total") / F.sum("reviews")).first()[0]
+    mean = F.lit(overall).cast("double")
+    label = F.when(is_stars & unrated, _stars(mean)).otherwise(F.col("label")).alias("label")
+    total = F.sum(F.coalesce("total", F.col("reviews") * mean))
+    tiles = sums.groupBy("tile", label).agg(
+        F.sum("reviews").alias("reviews"), (total / F.sum("reviews")).alias("avg_rating")
     )
     is_branch = F.col("tile") == "top_branch"
     best = tiles.where(is_branch).orderBy(_comparable_rating().desc(), F.desc("reviews"), "label")

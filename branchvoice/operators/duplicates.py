@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchvoice.functions.hashing import FINGERPRINT, fingerprint
-from branchvoice.operators.cleaning import with_tokens
-from branchvoice.operators.joins import possible_matches
+from branchvoice.operators.cleaning import cleaned_text, with_tokens
+from branchvoice.operators.joins import lookup_join, possible_matches
 from branchvoice.schemas import LABEL_COLUMNS, REVIEW_COLUMNS
+from branchvoice.session import materialize
 
 
 def first_copies(reviews: DataFrame, identity: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
@@ -61,23 +62,31 @@ def duplicate_groups(reviews: DataFrame) -> DataFrame:
 
 
 def equal_once_cleaned(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Groups of reviews whose texts differ only in case, punctuation, spacing or stop words."""
-    context = [name for name in REVIEW_COLUMNS if name != "review_text"]
-    spellings = (
-        reviews.where(F.col("review_text").isNotNull())
-        .groupBy(*fingerprint(context), "place_id", "review_text")
+    """Groups of reviews whose texts differ only in case, punctuation, spacing or stop words.
+
+    Few reviews are in such a group, so the text is fetched afterwards, for each group's first row.
+    """
+
+    def with_cleaned_text(rows: DataFrame) -> DataFrame:
+        return with_tokens(rows, stop_words).withColumn("cleaned_text", cleaned_text())
+
+    once_cleaned = [name.replace("review_text", "cleaned_text") for name in REVIEW_COLUMNS]
+    groups = materialize(
+        with_cleaned_text(reviews.where(F.col("review_text").isNotNull()))
+        .groupBy(*fingerprint(once_cleaned), F.struct(*fingerprint(["review_text"])))
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
-    return (
-        with_tokens(spellings, stop_words)
-        .groupBy(*FINGERPRINT, "place_id", F.array_join("tokens", " ").alias("cleaned_text"))
+        .groupBy(*FINGERPRINT)
         .agg(
-            F.min("id").alias("first_id"),
+            F.min("id").alias("id"),
             F.sum("copies").alias("row_count"),
             F.count("*").alias("raw_texts"),
         )
         .where(F.col("raw_texts") > 1)
-        .select("first_id", "place_id", "cleaned_text", "row_count", "raw_texts")
+        .drop(*FINGERPRINT)
+    )
+    firsts = lookup_join(reviews.select("id", "place_id", "review_text"), groups, ["id"], "inner")
+    return with_cleaned_text(firsts).selectExpr(
+        "id AS first_id", "place_id", "cleaned_text", "row_count", "raw_texts"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from branchvoice.functions.literals import constant
 from branchvoice.operators.bayes import TIE, count_by_label, label_sizes, with_label_no
-from branchvoice.operators.corpus import Batch, Corpus, Estimate, sum_by_text
+from branchvoice.operators.corpus import Batch, Corpus, Estimate, sum_by_text, token_uses
 from branchvoice.operators.lda import PASSES
 
 # Tasks receive this module's functions with the job, so executors needn't have it installed.
@@ -42,7 +42,7 @@ def refine_topics(tokenized: DataFrame, pass_count: int = PASSES) -> DataFrame:
     topic = F.lit(None).cast("string")
     if labels:
         corpus = Corpus(with_label_no(reviews, labels), len(labels))
-        uses = corpus.uses("label_no")
+        uses = token_uses(corpus.reviews, "label_no")
         model = corpus.settle(count_by_label(uses, len(labels), "section", "token"))
         if any(totals.by_topic.any() for totals in model.totals.values()):
             for _ in range(pass_count - 1):

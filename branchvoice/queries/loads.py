@@ -76,7 +76,7 @@ def duplicate_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicates_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that count as different, although their cleaned texts are the same."""
     inputs = Inputs(spark, data_dir)
-    return duplicates.equal_once_cleaned(inputs.reviews(), inputs.stop_words())
+    return duplicates.equal_once_cleaned(inputs.texts(), inputs.stop_words())
 
 
 def edited_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from branchvoice.operators import cleaning, language, sentiment
+from branchvoice.operators import cleaning, dashboards, language, sentiment
 from branchvoice.schemas import LANGUAGE_SAMPLES, SENTIMENT_LEXICON, STOP_WORDS
 from tests.helpers import assert_rows, frame, plain_tokens, reviews, rows_of
 
@@ -63,3 +63,10 @@ def test_trigrams_are_whole_code_points_of_any_kind(spark):
     samples = frame(spark, LANGUAGE_SAMPLES, [(1, "xx", "\ufeff👍É,\n 𐐀"), (2, "xx", "ab")])
     profile = language.profile_table(language.train_profiles(samples))
     assert_rows(profile.select("gram"), [("\ufeff👍é",), ("👍é ",), ("é 𐐨",)])
+
+
+def test_the_overview_fills_ratings_as_cleaning_does(spark):
+    table = reviews(spark, *({"rating": rating} for rating in (2.0, 3.0, None, float("nan"))))
+    stars = dashboards.overview(table).where("tile = 'stars'").drop("tile")
+    assert_rows(stars, [("2", 1, 2.0), ("3", 3, 8 / 3)])
+    assert_rows(dashboards.overview(table), dashboards.overview(cleaning.fill_ratings(table)))

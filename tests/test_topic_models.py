@@ -200,6 +200,19 @@ def test_an_update_counts_each_new_review_into_the_model_once(spark, small_dir):
     assert warehouse.read(NEW_REVIEW_TOPICS).count() == added
 
 
+def test_an_update_with_unknown_rare_tokens_is_the_same_beyond_the_broadcast_limit(spark):
+    reviews = themed_reviews(spark)
+    stored = lda.fit(Corpus(reviews.where("id < 40"), 3), pass_count=2).table
+
+    def updated():
+        new_reviews = Corpus(reviews.where("id >= 30"), 3)
+        return rows_of(lda.update(new_reviews.load(stored), new_reviews))
+
+    expected = updated()
+    with settings(spark, {BROADCAST_BYTES: 2_000}):
+        assert updated() == expected
+
+
 def refined_by_brute_force(data_dir: str) -> list[tuple]:
     texts = {review_id: text for review_id, text in tokens_by_id(data_dir).items() if text}
     stored = {row["id"]: row["topic"] for row in read_rows(data_dir, RAW_REVIEWS)}
