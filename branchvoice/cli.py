@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from branchvoice import schemas
+from branchvoice.operators import loading
 from branchvoice.operators.dashboards import ReviewFilter
 from branchvoice.operators.search import SEARCH_RADIUS_M
 from branchvoice.plans import daily, load, maintenance, reports, star_schema
 from branchvoice.plans.topic_model import TopicSettings
 from branchvoice.queries import all_queries
 from branchvoice.session import build_session, scratch_space
-from branchvoice.sources.landing import read_landing_folder
+from branchvoice.sources.landing import read_landing_lines, read_large_files
 from branchvoice.sources.tables import read_table
 from branchvoice.sources.warehouse import Warehouse
 from branchvoice.streaming import jobs
@@ -85,9 +86,16 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Check landing files before a load: header, faults, dates, and whether one repeats another."""
+    lines = read_landing_lines(spark, args.landing)
+    copies = loading.redelivered_files(lines).drop("records")
+    _emit(loading.audit_files(lines).join(copies, "file_name", "left"), args)
+
+
 def load_landing(spark: SparkSession, args: Namespace) -> None:
     """Append the landing files that weren't loaded yet to the raw table."""
-    records = read_landing_folder(spark, args.landing)
+    records = read_large_files(spark, args.landing)
     job = load.load_and_snapshot if args.snapshot else load.load_files
     appended = job(Warehouse(spark, args.warehouse), records, args.new_only)
     log.info("Appended %d reviews.", appended.count())
@@ -148,7 +156,7 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Empty the warehouse and reload it from the landing files, with ids from 1."""
-    warehouse, records = Warehouse(spark, args.warehouse), read_landing_folder(spark, args.landing)
+    warehouse, records = Warehouse(spark, args.warehouse), read_large_files(spark, args.landing)
     maintenance.reset_and_reload(warehouse, records, *_word_lists(spark, args.input)).show()
 
 
@@ -212,9 +220,11 @@ def build_parser() -> ArgumentParser:
 
     _add_daily_options(command("daily", run_daily, "input", "warehouse"))
 
-    loading = command("load", load_landing, "landing", "warehouse")
-    loading.add_argument("--new-only", action="store_true", help="skip reviews that are stored")
-    loading.add_argument("--snapshot", action="store_true", help="renew the raw table's CSV copy")
+    _add_result_options(command("audit", audit, "landing"))
+
+    appending = command("load", load_landing, "landing", "warehouse")
+    appending.add_argument("--new-only", action="store_true", help="skip reviews that are stored")
+    appending.add_argument("--snapshot", action="store_true", help="renew the raw table's CSV copy")
 
     command("grow-star", grow_star, "warehouse")
 

@@ -59,6 +59,16 @@ def test_batch_and_stream_loads_share_a_landing_folder(run, warehouse, odd_dir,
     assert rows_of(pq.read_table(tmp_path / "answer")) == [("Negative",), ("Positive",)]
 
 
+def test_an_audit_shows_faults_and_repeated_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    for name in ("a.csv", "b.csv"):
+        landing_file(tmp_path, name, record("fine"), record("fine", rating="five"))
+    assert cli.main(["audit", "--landing", str(tmp_path), "--output", str(tmp_path / "audit")]) == 0
+    shown = ("file_name", "header_ok", "accepted", "bad_rating", "copy_of")
+    audited = rows_of(pq.read_table(tmp_path / "audit"), *shown)
+    assert audited == [("a.csv", True, 1, 1, None), ("b.csv", True, 1, 1, "a.csv")]
+
+
 def test_strict_mode_holds_back_the_export(run, warehouse, finished, tmp_path):
     daily = ["daily", "--input", tmp_path, "--run-id", "monday", "--steps", "star", "test"]
     assert run(*daily, "export", "--strict") == cli.FAILED_TESTS

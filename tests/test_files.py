@@ -19,7 +19,7 @@ from branchvoice.schemas import (
     STOP_WORDS,
 )
 from branchvoice.sources.csv_files import csv_path, read_csv, write_csv
-from branchvoice.sources.landing import read_landing_folder
+from branchvoice.sources.landing import read_landing_folder, read_large_files
 from branchvoice.sources.tables import read_table
 from tests.helpers import assert_rows, csv_records, frame, landing_file, record, reviews, rows_of
 
@@ -35,6 +35,7 @@ awkward_rows = st.lists(
     min_size=30,
     max_size=30,
 )
+with_each_reader = pytest.mark.parametrize("read", [read_landing_folder, read_large_files])
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -47,17 +48,19 @@ def test_a_snapshot_gives_back_every_value_exactly(spark, tmp_path_factory, rows
     assert sorted(as_python_reads_them) == sorted(row["review_text"] for row in rows)
 
 
-def test_what_collection_writes_the_load_accepts(spark, tmp_path):
+@with_each_reader
+def test_what_collection_writes_the_load_accepts(spark, tmp_path, read):
     rows = [
         ("#p", " B ", "B\\", '"', 'a,\r\n"b"\r', 1e-5, datetime(1, 1, 1)),
         ("q", None, None, None, "\n", 12_345_678.0, datetime(9999, 12, 31, 23, 59, 59)),
     ]
     write_csv(frame(spark, LANDING_CSV, rows), str(tmp_path), LANDING_CSV)
-    records = read_landing_folder(spark, csv_path(str(tmp_path), LANDING_CSV))
+    records = read(spark, csv_path(str(tmp_path), LANDING_CSV))
     assert rows_of(records, *REVIEW_COLUMNS) == rows
 
 
-def test_landing_files_load_in_order_and_once(spark, warehouse, tmp_path):
+@with_each_reader
+def test_landing_files_load_in_order_and_once(spark, warehouse, tmp_path, read):
     landing = tmp_path / "landing"
     # The damaged records are made up.
     damaged = [record("x", rating="five"), record("x", date="2023-02-29 00:00:00"), "p,cut sho"]
@@ -68,7 +71,7 @@ def test_landing_files_load_in_order_and_once(spark, warehouse, tmp_path):
     warehouse.append(RAW_REVIEWS, reviews(spark, {"id": 7}))
 
     def load_folder():
-        return load.load_files(warehouse, read_landing_folder(spark, str(landing)))
+        return load.load_files(warehouse, read(spark, str(landing)))
 
     assert_rows(
         load_folder().select("id", "file_name", "record_no", "review_text"),
@@ -89,11 +92,12 @@ def test_landing_files_load_in_order_and_once(spark, warehouse, tmp_path):
     )
 
 
-def test_no_file_is_an_error_but_an_empty_one_is_not(spark, warehouse, tmp_path):
+@with_each_reader
+def test_no_file_is_an_error_but_an_empty_one_is_not(spark, warehouse, tmp_path, read):
     with pytest.raises(FileNotFoundError):
-        read_landing_folder(spark, str(tmp_path))
+        read(spark, str(tmp_path))
     landing_file(tmp_path, "empty.csv")
-    load.load_files(warehouse, read_landing_folder(spark, str(tmp_path)))
+    load.load_files(warehouse, read(spark, str(tmp_path)))
     assert not warehouse.exists(RAW_REVIEWS)
 
 
