@@ -13,7 +13,7 @@ from branchvoice import schemas
 from branchvoice.operators import loading
 from branchvoice.operators.dashboards import ReviewFilter
 from branchvoice.operators.search import SEARCH_RADIUS_M
-from branchvoice.plans import daily, load, maintenance, reports, star_schema
+from branchvoice.plans import daily, load, maintenance, reports, star_schema, topic_model
 from branchvoice.plans.topic_model import TopicSettings
 from branchvoice.queries import all_queries
 from branchvoice.session import build_session, scratch_space
@@ -101,6 +101,25 @@ def load_landing(spark: SparkSession, args: Namespace) -> None:
     log.info("Appended %d reviews.", appended.count())
 
 
+def refresh_trend(spark: SparkSession, args: Namespace) -> None:
+    """Load the new landing reviews and, in the same commit, add them to the monthly trend."""
+    records = read_large_files(spark, args.landing)
+    reports.load_and_refresh_trend(Warehouse(spark, args.warehouse), records)
+
+
+def update_topics(spark: SparkSession, args: Namespace) -> None:
+    """Load the new landing reviews and, in the same commit, count them into the topic model."""
+    warehouse = _warehouse_with(spark, args, schemas.RAW_REVIEWS)
+    stop_words = read_table(spark, args.input, schemas.STOP_WORDS)
+    topic_model.load_and_update(warehouse, read_large_files(spark, args.landing), stop_words).show()
+
+
+def merge_fetches(spark: SparkSession, args: Namespace) -> None:
+    """Insert the new reviews of the place details into the raw table, and update edited ones."""
+    details = read_table(spark, args.input, schemas.PLACE_DETAILS)
+    load.merge_fetches(Warehouse(spark, args.warehouse), details).groupBy("action").count().show()
+
+
 def grow_star(spark: SparkSession, args: Namespace) -> None:
     """Add the newly finished reviews to the star schema, keeping all its ids as they are."""
     warehouse = _warehouse_with(spark, args, schemas.ENRICHED_REVIEWS)
@@ -226,6 +245,9 @@ def build_parser() -> ArgumentParser:
     appending.add_argument("--new-only", action="store_true", help="skip reviews that are stored")
     appending.add_argument("--snapshot", action="store_true", help="renew the raw table's CSV copy")
 
+    command("refresh-trend", refresh_trend, "landing", "warehouse")
+    command("update-topics", update_topics, "input", "landing", "warehouse")
+    command("merge-fetches", merge_fetches, "input", "warehouse")
     command("grow-star", grow_star, "warehouse")
 
     streaming = command("stream", stream, "source", "warehouse")

@@ -9,18 +9,27 @@ from branchvoice import cli
 from branchvoice.plans.reports import CHARTS
 from branchvoice.schemas import (
     CATALOG,
+    DAILY_TREND,
     ENRICHED_REVIEWS,
     EXPORT_CSV,
     FACT_REVIEWS,
+    LABELLED_TEXTS,
+    MONTHLY_TREND,
+    NEW_REVIEW_TOPICS,
     RAW_REVIEWS,
     SCHEMA_TESTS,
 )
-from tests.helpers import csv_records, landing_file, record, reviews, rows_of
+from branchvoice.session import shared_folder
+from tests.helpers import csv_records, landing_file, local_path, record, reviews, rows_of
 
 
-@pytest.fixture
-def run(spark, warehouse, monkeypatch):
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+
+
+@pytest.fixture
+def run(warehouse):
     return lambda *words: cli.main([*map(str, words), "--warehouse", warehouse.root])
 
 
@@ -59,8 +68,49 @@ def test_batch_and_stream_loads_share_a_landing_folder(run, warehouse, odd_dir,
     assert rows_of(pq.read_table(tmp_path / "answer")) == [("Negative",), ("Positive",)]
 
 
-def test_an_audit_shows_faults_and_repeated_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+def test_incremental_commands_start_from_an_empty_table(run, warehouse, odd_dir, tmp_path):
+    landing, themes = tmp_path / "landing", ("queue wait", "fee card", "staff smile")
+    warehouse.truncate(RAW_REVIEWS)
+    landing_file(landing, "1.csv", *(record(f"{theme} " * 9) for theme in themes))
+    assert run("update-topics", "--landing", landing, "--input", odd_dir) == 0
+    assert len(set(rows_of(warehouse.read(NEW_REVIEW_TOPICS), "topic_no"))) > 1
+
+    landing_file(landing, "2.csv", record("fine", rating="2"))
+    assert run("refresh-trend", "--landing", landing) == 0
+    trend = rows_of(warehouse.read(MONTHLY_TREND), "reviews", "added", "avg_rating")
+    assert trend == [(4, 1, 3.5)]
+
+    assert run("merge-fetches", "--input", odd_dir) == 0
+    assert warehouse.greatest_id(RAW_REVIEWS) == warehouse.read(RAW_REVIEWS).count() > 4
+
+
+def test_a_snapshot_from_elsewhere_is_restored_upgraded_and_published(spark, run, tmp_path):
+    snapshot, row = tmp_path / "snapshot.csv", "7,p,B,B Branch,Rue,,,,NA,4.0,2024-01-02 03:04:05"
+    snapshot.write_text(f"{','.join(RAW_REVIEWS.columns)}\n{row}\n")
+    assert run("restore", "--snapshot", snapshot) == 0
+    assert run("add-language-column") == run("publish", "restored") == 0
+    published = spark.table("restored.raw_reviews")
+    assert rows_of(published, "id", "language", "review_text") == [(7, None, "NA")]
+
+
+def test_finished_reviews_feed_the_star_and_the_streams(run, warehouse, finished, odd_dir):
+    (source,) = warehouse.folders(ENRICHED_REVIEWS)
+    assert run("stream", "sentiment", "--source", source) == cli.MISSING_INPUT
+    assert run("stream", "sentiment", "--source", source, "--input", odd_dir) == 0
+    assert run("stream", "trend", "--source", source) == run("grow-star") == 0
+    for table in (LABELLED_TEXTS, DAILY_TREND, FACT_REVIEWS):
+        assert warehouse.read(table).count() == 4
+
+
+def test_a_query_keeps_its_result_and_no_scratch_warehouse(spark, odd_dir, tmp_path):
+    shared = local_path(shared_folder(spark))
+    before, output = set(shared.glob("warehouse-*")), str(tmp_path / "report")
+    assert cli.main(["query", "test_star_schema", "--input", odd_dir, "--output", output]) == 0
+    assert pq.read_table(output).num_rows == 12
+    assert set(shared.glob("warehouse-*")) == before
+
+
+def test_an_audit_shows_faults_and_repeated_files(tmp_path):
     for name in ("a.csv", "b.csv"):
         landing_file(tmp_path, name, record("fine"), record("fine", rating="five"))
     assert cli.main(["audit", "--landing", str(tmp_path), "--output", str(tmp_path / "audit")]) == 0
