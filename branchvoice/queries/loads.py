@@ -28,7 +28,7 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing files that merely repeat another one under a new name."""
+    """The landing files that deliver another one again, whole or in part, under a new name."""
     return loading.redelivered_files(Inputs(spark, data_dir).table(LANDING_LINES))
 
 

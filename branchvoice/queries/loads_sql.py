@@ -68,10 +68,11 @@ HAVING raw_texts > 1
 """
 
 REDELIVERED_LANDING_FILES = """
-SELECT file_name, min(file_name) OVER (PARTITION BY content) AS copy_of, records
-FROM (SELECT file_name, count(*) AS records, list((record_no, line) ORDER BY record_no) AS content
-      FROM landing_lines WHERE record_no <> 0 GROUP BY file_name)
-QUALIFY file_name <> copy_of
+SELECT file_name, copy_of, count(*) AS repeated, records
+FROM (SELECT file_name, min(file_name) OVER (PARTITION BY record_no, line) AS copy_of,
+             count(*) OVER (PARTITION BY file_name) AS records
+      FROM landing_lines WHERE record_no <> 0)
+WHERE file_name <> copy_of GROUP BY ALL HAVING repeated > records / 2
 """
 
 EDITED_REVIEW_VERSIONS = """

@@ -4,9 +4,9 @@ import pytest
 
 from branchvoice.functions.hashing import fingerprint
 from branchvoice.operators import duplicates, loading
-from branchvoice.schemas import REVIEW_COLUMNS
+from branchvoice.schemas import LANDING_LINES, REVIEW_COLUMNS
 from branchvoice.session import BROADCAST_BYTES
-from tests.helpers import assert_rows, reviews, rows_of, settings
+from tests.helpers import assert_rows, frame, reviews, rows_of, settings
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -47,3 +47,10 @@ def test_a_fetched_version_updates_just_the_copies_that_differ_from_it(spark):
         loading.merge_versions(stored, versions, after=4).select("id", "review_text", "language"),
         [(1, "b", None), (2, "b", "en"), (3, "b", None), (4, "b", None)],
     )
+
+
+def test_a_retry_that_broke_off_is_a_redelivery_but_one_shared_record_is_not(spark):
+    files = {"a.csv": "Hwxyz", "a_retry.csv": "Hwx?", "b.csv": "Hw?", "c.csv": "Hxyz", "d.csv": "H"}
+    lines = [(name, *line) for name, records in files.items() for line in enumerate(records)]
+    redelivered = loading.redelivered_files(frame(spark, LANDING_LINES, lines))
+    assert_rows(redelivered, [("a_retry.csv", "a.csv", 2, 3)])
