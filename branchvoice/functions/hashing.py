@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FINGERPRINT = ["_print_0", "_print_1"]
+FINGERPRINT = "_print"
 
 
-def fingerprint(columns: Sequence[str]) -> list[Column]:
-    """Two numbers, 128 bits in all, that stand in for the columns' values. Null equals null.
+def _spelled(name: str) -> str:
+    """SQL for a value as text that shows where it ends. Null is a dash, and -0.0 is 0.0."""
+    text = f"CAST(`{name}` AS string)"
+    with_length = f"octet_length({text}) || ':' || {text}"
+    with_end = f"replace({text} || ';', '-0.0;', '0.0;')"
+    return f"coalesce(IF(typeof(`{name}`) = 'string', {with_length}, {with_end}), '-;')"
 
-    They are a twentieth the size of a usual review. Among a trillion different rows, the chance
-    that any two share a fingerprint is about 1e-15.
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """The SHA-256 of the values of texts, numbers and times. Null equals null.
+
+    Reviews are written by outsiders, who could make a faster hash collide on purpose.
     """
-    # The hash skips nulls, so it is told where they are.
-    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
-    return [F.expr(f"xxhash64('{half}', {values})").alias(half) for half in FINGERPRINT]
+    values = ", ".join(map(_spelled, columns))
+    return F.expr(f"unhex(sha2(concat({values}), 256))").alias(FINGERPRINT)

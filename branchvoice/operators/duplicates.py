@@ -31,16 +31,24 @@ def first_copies(reviews: DataFrame, identity: Sequence[str] = REVIEW_COLUMNS) -
 def first_unseen(
     candidates: DataFrame, stored: DataFrame, identity: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The first candidate, by `order`, of each review that isn't stored yet, in one shuffle."""
-    known = possible_matches(stored, candidates, identity).select(*fingerprint(identity))
-    first = F.min_by("row", F.struct(*order))
+    """The first candidate, by `order`, of each review that isn't stored yet, in one shuffle.
+
+    The values themselves are compared. Only where the candidates are too many to narrow down the
+    stored rows do those travel as their SHA-256 alone.
+    """
+    known = possible_matches(stored, candidates, identity)
+    compared = [] if known is stored else list(identity)
+    key = [fingerprint(identity), *compared]
+    rest = F.struct(*(name for name in candidates.columns if name not in compared))
+    first = F.min_by("rest", F.struct(*(F.col("rest")[name] for name in order)))
     return (
-        candidates.select(*fingerprint(identity), *order, F.struct("*").alias("row"))
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy(*FINGERPRINT)
-        .agg(first.alias("first"), F.bool_and(F.col("row").isNotNull()).alias("unseen"))
+        candidates.select(*key, rest.alias("rest"))
+        .unionByName(known.select(*key), allowMissingColumns=True)
+        .groupBy(FINGERPRINT, *compared)
+        .agg(first.alias("first"), F.bool_and(F.col("rest").isNotNull()).alias("unseen"))
         .where("unseen")
-        .select("first.*")
+        .select(*compared, "first.*")
+        .select(*candidates.columns)
     )
 
 
@@ -49,7 +57,7 @@ def duplicate_groups(reviews: DataFrame) -> DataFrame:
     first_labelled = [F.min(F.when(F.col(name).isNotNull(), F.col("id"))) for name in LABEL_COLUMNS]
     loses_label = F.greatest(F.min("id"), *first_labelled) > F.min("id")
     return (
-        reviews.groupBy(*fingerprint(REVIEW_COLUMNS), "place_id", "review_date")
+        reviews.groupBy(fingerprint(REVIEW_COLUMNS), "place_id", "review_date")
         .agg(
             F.min("id").alias("kept_id"),
             F.max("id").alias("last_id"),
@@ -73,16 +81,16 @@ def equal_once_cleaned(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     once_cleaned = [name.replace("review_text", "cleaned_text") for name in REVIEW_COLUMNS]
     groups = materialize(
         with_cleaned_text(reviews.where(F.col("review_text").isNotNull()))
-        .groupBy(*fingerprint(once_cleaned), F.struct(*fingerprint(["review_text"])))
+        .groupBy(fingerprint(once_cleaned), fingerprint(["review_text"]).alias("as_written"))
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .groupBy(*FINGERPRINT)
+        .groupBy(FINGERPRINT)
         .agg(
             F.min("id").alias("id"),
             F.sum("copies").alias("row_count"),
             F.count("*").alias("raw_texts"),
         )
         .where(F.col("raw_texts") > 1)
-        .drop(*FINGERPRINT)
+        .drop(FINGERPRINT)
     )
     firsts = lookup_join(reviews.select("id", "place_id", "review_text"), groups, ["id"], "inner")
     return with_cleaned_text(firsts).selectExpr(
@@ -99,7 +107,7 @@ def edited_reviews(reviews: DataFrame) -> DataFrame:
     posted = ["place_id", "review_date"]
     versions = (
         reviews.where("place_id IS NOT NULL AND review_date <> TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        .groupBy(*posted, *fingerprint(["review_text"]), "rating")
+        .groupBy(*posted, fingerprint(["review_text"]), "rating")
         .agg(F.min("id").alias("id"))
     )
     return (

@@ -26,7 +26,7 @@ _LEAST_VARIANCE = 0.25
 def _ratings(reviews: DataFrame) -> DataFrame:
     rated = reviews.where(F.col("rating").between(*STARS) & F.col("branch_name").isNotNull())
     identity = fingerprint(REVIEW_COLUMNS)
-    return rated.select(*identity, "branch_name", "rating", "review_date").distinct()
+    return rated.select(identity, "branch_name", "rating", "review_date").distinct()
 
 
 def credible_ranking(reviews: DataFrame, prior_ratings: int = PRIOR_RATINGS) -> DataFrame:

@@ -35,12 +35,12 @@ def overview_of_raw(reviews: DataFrame, stop_words: DataFrame, lexicon: DataFram
     A review's sentiment depends on nothing but its own row. So labelling can come first, inside the
     scan, and no text has to pass through the shuffle of deduplication.
     """
-    identified = reviews.select("*", *fingerprint(REVIEW_COLUMNS))
+    identified = reviews.select("*", fingerprint(REVIEW_COLUMNS))
     complete = identified.fillna({"review_text": cleaning.MISSING_TEXT})
     labelled = sentiment.fill_sentiment(complete, stop_words, lexicon).select(
-        *FINGERPRINT, "id", "sentiment", "language", "branch_name", "rating", "review_date"
+        FINGERPRINT, "id", "sentiment", "language", "branch_name", "rating", "review_date"
     )
-    return dashboards.overview(duplicates.first_copies(labelled, FINGERPRINT))
+    return dashboards.overview(duplicates.first_copies(labelled, [FINGERPRINT]))
 
 
 def publish_filter_totals(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:

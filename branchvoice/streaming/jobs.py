@@ -104,8 +104,8 @@ def pass_on_new_reviews(
     warehouse: Warehouse, reviews: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append each review the first time it arrives. State holds its fingerprint, not its text."""
-    identified = reviews.select(*REVIEW_COLUMNS, *fingerprint(REVIEW_COLUMNS))
-    new = _first_arrivals(identified, FINGERPRINT)
+    identified = reviews.select(*REVIEW_COLUMNS, fingerprint(REVIEW_COLUMNS))
+    new = _first_arrivals(identified, [FINGERPRINT])
 
     def append(batch: DataFrame) -> None:
         warehouse.append(UNIQUE_REVIEWS, batch)

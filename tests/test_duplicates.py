@@ -20,7 +20,7 @@ def test_fingerprints_are_equal_exactly_where_the_values_are(spark):
         *({"rating": rating} for rating in (0.0, -0.0, 1e-300, float("nan"), float("nan"))),
         *({"review_date": NOON.replace(microsecond=micros)} for micros in (0, 0, 1)),
     )
-    printed = table.select("id", *fingerprint(REVIEW_COLUMNS))
+    printed = table.select("id", fingerprint(REVIEW_COLUMNS))
     by_fingerprint = duplicates.first_copies(printed, printed.columns[1:])
     by_value = duplicates.first_copies(table)
     assert rows_of(by_fingerprint, "id", "copies") == rows_of(by_value, "id", "copies")
