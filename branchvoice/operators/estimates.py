@@ -28,7 +28,7 @@ def _shard() -> Column:
 
 def distinct_counts(reviews: DataFrame) -> DataFrame:
     """Rows, different places and different reviews, for each bank and in total."""
-    review, _ = fingerprint(REVIEW_COLUMNS)
+    review = fingerprint(REVIEW_COLUMNS)
     # Sketches ignore '', so places go in as hashes too.
     place = F.when(F.col("place_id").isNotNull(), F.xxhash64("place_id"))
     shards = reviews.groupBy("bank_name", _shard()).agg(
