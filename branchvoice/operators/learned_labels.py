@@ -36,7 +36,7 @@ def _train(documents: DataFrame) -> BayesModel:
 def predict_topics(reviews: DataFrame) -> DataFrame:
     """A stored topic for each review; the most common one if the text gives no hint."""
     documents = _documents(reviews, "topic", F.col("topic").isNotNull())
-    predictions = bayes.classify(documents, _train(documents))
+    predictions = _train(documents).classify(documents)
     return predictions.select("id", "usage", F.col("label").alias("stored_topic"), "predicted")
 
 
@@ -46,6 +46,6 @@ def predict_sentiment(reviews: DataFrame) -> DataFrame:
     # The model is never asked about empty texts, so they must not sway its priors either.
     model = _train(documents.where(F.col("text") != ""))
     predicted = F.when(F.col("known") > 0, F.col("predicted")).otherwise(NEUTRAL)
-    return bayes.classify(documents, model).select(
+    return model.classify(documents).select(
         "id", "usage", F.col("label").alias("stored_sentiment"), predicted.alias("predicted")
     )

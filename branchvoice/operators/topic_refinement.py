@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchvoice.functions.literals import constant
-from branchvoice.operators.bayes import TIE, count_by_label, label_sizes, with_label_no
+from branchvoice.operators.bayes import count_by_label, label_sizes, with_label_no
 from branchvoice.operators.corpus import Batch, Corpus, Estimate, sum_by_text, token_uses
 from branchvoice.operators.lda import PASSES
+from branchvoice.operators.sparse_bayes import TIE, best_labels
+from branchvoice.session import materialize
 
 # Tasks receive this module's functions with the job, so executors needn't have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +40,15 @@ def refine_topics(tokenized: DataFrame, pass_count: int = PASSES) -> DataFrame:
     without tokens get no topic.
     """
     reviews = tokenized.select("id", "tokens", F.col("topic").alias("label"))
-    labels = list(label_sizes(reviews))
+    sizes = label_sizes(reviews)
+    if sizes is None:
+        refined = _among_many(reviews, pass_count)
+    else:
+        refined = _among_few(reviews, list(sizes), pass_count)
+    return refined.selectExpr("id", "topic", "NOT topic <=> label AS changed")
+
+
+def _among_few(reviews: DataFrame, labels: list[str], pass_count: int) -> DataFrame:
     topic = F.lit(None).cast("string")
     if labels:
         corpus = Corpus(with_label_no(reviews, labels), len(labels))
@@ -49,6 +59,20 @@ def refine_topics(tokenized: DataFrame, pass_count: int = PASSES) -> DataFrame:
                 model = corpus.recount(model, _best_topic)
             reviews = corpus.infer(model, _best_topic)
             topic = constant(labels, "array<string>")[F.array_position("shares", 1.0) - 1]
-    return reviews.select(
-        "id", topic.alias("topic"), (~topic.eqNullSafe(F.col("label"))).alias("changed")
-    )
+    return reviews.withColumn("topic", topic)
+
+
+def _among_many(reviews: DataFrame, pass_count: int) -> DataFrame:
+    """The same passes as joins, over the pairs of token and topic that occur."""
+    uses = reviews.select("id", F.lit(0).alias("fold"), F.explode("tokens").alias("term"))
+    bags = materialize(uses.groupBy("id", "fold", "term").agg(F.count("*").alias("uses")))
+    lengths = materialize(bags.groupBy("id", "fold").agg(F.sum("uses").alias("known")))
+    denominator = (F.sum("count") + bags.select("term").distinct().count()).alias("denominator")
+    members = reviews.select("id", "label").dropna()
+    for _ in range(pass_count):
+        pairs = bags.join(members, "id").groupBy("fold", "term", "label")
+        counts = materialize(pairs.agg(F.sum("uses").alias("count")))
+        labels = counts.groupBy("fold", "label").agg(denominator, F.lit(0.0).alias("prior"))
+        best = best_labels(bags, lengths, counts, materialize(labels))
+        members = materialize(best.selectExpr("id", "predicted AS label"))
+    return reviews.join(members.withColumnRenamed("label", "topic"), "id", "left")

@@ -18,7 +18,13 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.branchvoice.broadcastBytes"
 INLINE_WORDS = "spark.branchvoice.inlineWords"
 ROWS_PER_TASK = "spark.branchvoice.rowsPerTask"
-DEFAULT_LIMITS = {BROADCAST_BYTES: 64 * 2**20, INLINE_WORDS: 2_000, ROWS_PER_TASK: 250_000}
+DENSE_LABELS = "spark.branchvoice.denseLabels"
+DEFAULT_LIMITS = {
+    BROADCAST_BYTES: 64 * 2**20,
+    INLINE_WORDS: 2_000,
+    ROWS_PER_TASK: 250_000,
+    DENSE_LABELS: 64,
+}
 
 SESSION_DEFAULTS = {
     "spark.app.name": "branchvoice",

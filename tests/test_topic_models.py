@@ -14,9 +14,10 @@ from branchvoice.plans import topic_model
 from branchvoice.queries import enrichment, subjects
 from branchvoice.queries.inputs import Inputs
 from branchvoice.schemas import NEW_REVIEW_TOPICS, RAW_REVIEWS, STOP_WORDS, TOPIC_MODEL
-from branchvoice.session import BROADCAST_BYTES, ROWS_PER_TASK
+from branchvoice.session import BROADCAST_BYTES, DENSE_LABELS, ROWS_PER_TASK
 from branchvoice.sources.landing import read_landing_table
-from tests.helpers import assert_rows, plain_tokens, read_rows, rows_of, settings
+from tests import odd_tables
+from tests.helpers import assert_rows, plain_tokens, read_rows, rows_of, settings, write_tables
 
 THEMES = ["queue wait ticket", "fee card loan", "staff manager smile"]
 
@@ -241,7 +242,18 @@ def test_refinement_matches_brute_force(spark, request, folder):
 
 
 def test_refinement_of_a_huge_vocabulary_matches_brute_force(spark, odd_dir, as_if_huge):
-    assert_rows(subjects.refine_stored_topics(spark, odd_dir), refined_by_brute_force(odd_dir))
+    with settings(spark, {DENSE_LABELS: 100}):
+        assert_rows(subjects.refine_stored_topics(spark, odd_dir), refined_by_brute_force(odd_dir))
+
+
+def test_refinement_among_very_many_topics_matches_brute_force(spark, tmp_path):
+    rows = [
+        {"id": 10**6 + n, "review_text": f"a{n % 40} b{n % 70} " * (n % 4), "topic": f"t{n % 1500}"}
+        for n in range(1600)
+    ]
+    given = {RAW_REVIEWS: [*odd_tables.TABLES[RAW_REVIEWS], *rows]}
+    data_dir = write_tables(tmp_path, odd_tables.TABLES | given)
+    assert_rows(subjects.refine_stored_topics(spark, data_dir), refined_by_brute_force(data_dir))
 
 
 def test_refinement_breaks_ties_by_label_and_needs_members(spark):
