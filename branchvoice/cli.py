@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from branchvoice import schemas
+from branchvoice.functions.dates import PLAIN_FORMAT
 from branchvoice.operators import loading
 from branchvoice.operators.dashboards import ReviewFilter
 from branchvoice.operators.search import SEARCH_RADIUS_M
@@ -17,7 +18,7 @@ from branchvoice.plans import daily, load, maintenance, reports, star_schema, to
 from branchvoice.plans.topic_model import TopicSettings
 from branchvoice.queries import all_queries
 from branchvoice.session import build_session, scratch_space
-from branchvoice.sources.landing import read_landing_lines, read_large_files
+from branchvoice.sources.landing import read_landing_folder, read_landing_lines
 from branchvoice.sources.tables import read_table
 from branchvoice.sources.warehouse import Warehouse
 from branchvoice.streaming import jobs
@@ -59,6 +60,10 @@ def _warehouse_with(spark: SparkSession, args: Namespace, table: schemas.Table)
     return warehouse
 
 
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_landing_folder(spark, args.landing, args.date_formats)
+
+
 def _from_options(settings: type, args: Namespace):
     """An instance of a dataclass whose fields have options of the same names."""
     return settings(**{field.name: getattr(args, field.name) for field in fields(settings)})
@@ -90,12 +95,12 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     """Check landing files before a load: header, faults, dates, and whether one repeats another."""
     lines = read_landing_lines(spark, args.landing)
     copies = loading.redelivered_files(lines).drop("records")
-    _emit(loading.audit_files(lines).join(copies, "file_name", "left"), args)
+    _emit(loading.audit_files(lines, args.date_formats).join(copies, "file_name", "left"), args)
 
 
 def load_landing(spark: SparkSession, args: Namespace) -> None:
     """Append the landing files that weren't loaded yet to the raw table."""
-    records = read_large_files(spark, args.landing)
+    records = _records(spark, args)
     job = load.load_and_snapshot if args.snapshot else load.load_files
     appended = job(Warehouse(spark, args.warehouse), records, args.new_only)
     log.info("Appended %d reviews.", appended.count())
@@ -103,7 +108,7 @@ def load_landing(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_trend(spark: SparkSession, args: Namespace) -> None:
     """Load the new landing reviews and, in the same commit, add them to the monthly trend."""
-    records = read_large_files(spark, args.landing)
+    records = _records(spark, args)
     reports.load_and_refresh_trend(Warehouse(spark, args.warehouse), records)
 
 
@@ -111,7 +116,7 @@ def update_topics(spark: SparkSession, args: Namespace) -> None:
     """Load the new landing reviews and, in the same commit, count them into the topic model."""
     warehouse = _warehouse_with(spark, args, schemas.RAW_REVIEWS)
     stop_words = read_table(spark, args.input, schemas.STOP_WORDS)
-    topic_model.load_and_update(warehouse, read_large_files(spark, args.landing), stop_words).show()
+    topic_model.load_and_update(warehouse, _records(spark, args), stop_words).show()
 
 
 def merge_fetches(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +136,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep warehouse tables current as files arrive."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.job == "landing-files":
-        running = jobs.load_landing_files(warehouse, args.source, args.interval)
+        running = jobs.load_landing_files(warehouse, args.source, args.interval, args.date_formats)
     elif args.job == "sentiment":
         reviews = read_arrivals(spark, args.source, schemas.RAW_REVIEWS)
         running = jobs.label_texts(
@@ -175,7 +180,7 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Empty the warehouse and reload it from the landing files, with ids from 1."""
-    warehouse, records = Warehouse(spark, args.warehouse), read_large_files(spark, args.landing)
+    warehouse, records = Warehouse(spark, args.warehouse), _records(spark, args)
     maintenance.reset_and_reload(warehouse, records, *_word_lists(spark, args.input)).show()
 
 
@@ -235,6 +240,9 @@ def build_parser() -> ArgumentParser:
         own.set_defaults(run=run)
         for folder in folders:
             own.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+        if {"landing", "source"} & set(folders):
+            about = f"accepted in landing files besides {PLAIN_FORMAT}, such as MM/dd/yyyy"
+            own.add_argument("--date-formats", nargs="+", default=(), metavar="FORMAT", help=about)
         return own
 
     _add_daily_options(command("daily", run_daily, "input", "warehouse"))

@@ -1,22 +1,47 @@
 """Timestamps and calendar periods that don't depend on the session's time zone."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 0001-01-01 00:00:00 and 9999-12-31 23:59:59 as epoch seconds.
-_CALENDAR_RANGE = (-62_135_596_800, 253_402_300_799)
-_PLAIN_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+PLAIN_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# What spreadsheets and other tools commonly write instead.
+COMMON_FORMATS = ("yyyy-MM-dd", "yyyy-MM-ddTHH:mm:ss", "MM/dd/yyyy HH:mm")
+# What Spark writes, which outside the years 1 to 9999 may have a sign and more digits.
+ANY_YEAR_FORMAT = "uuuu-MM-dd HH:mm:ss"
+
+# A timestamp counts microseconds in 64 bits.
+_MOST_SECONDS = (2**63 - 1) // 10**6
+_FIELDS = {"yyyy": r"((?!0000)\d{4})", "uuuu": r"([+-]?\d{4,6})"}
+_FIELDS |= dict.fromkeys(("MM", "dd", "HH", "mm", "ss"), r"(\d\d)")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    """The UTC wall-clock time; null outside the years 1 to 9999."""
+    """The UTC wall-clock time; null only beyond the 290,000 years that a timestamp reaches."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.when(seconds.between(*_CALENDAR_RANGE), F.timestamp_add("SECOND", seconds, epoch))
+    fits = seconds.between(-_MOST_SECONDS, _MOST_SECONDS)
+    return F.when(fits, F.timestamp_add("SECOND", seconds, epoch))
+
+
+def parse_timestamp(text: Column, further_formats: Sequence[str] = ()) -> Column:
+    """The time in the plain format, or the first other that fits; null if none gives a real date.
+
+    In a format, yyyy, MM, dd, HH, mm and ss stand for just so many digits, and all else for itself.
+    """
+    return F.coalesce(*(_in_format(text, each) for each in (PLAIN_FORMAT, *further_formats)))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The time written as 'yyyy-MM-dd HH:mm:ss'; null for any other text or an impossible date."""
-    return F.when(text.rlike(_PLAIN_TIMESTAMP), text.try_cast("timestamp_ntz"))
+def _in_format(text: Column, date_format: str) -> Column:
+    parts = re.split(f"({'|'.join(_FIELDS)})", date_format)
+    pattern = r"\A" + "".join(_FIELDS.get(part) or re.escape(part) for part in parts) + r"\z"
+    groups = {part.replace("u", "y"): f"${no}" for no, part in enumerate(parts[1::2], start=1)}
+    if not {"yyyy", "MM", "dd"} <= groups.keys():
+        raise ValueError(f"The date format {date_format!r} lacks year, month or day.")
+    in_order = re.sub(r"\w+", lambda field: groups.get(field[0], "00"), PLAIN_FORMAT)
+    plain = text if date_format == PLAIN_FORMAT else F.regexp_replace(text, pattern, in_order)
+    return F.when(text.rlike(pattern), plain.try_cast("timestamp_ntz"))
 
 
 def period_start(timestamp: str, period: str) -> Column:

@@ -124,7 +124,9 @@ FACT_IDENTITY = ["place_id", "review_text", "rating", "review_date"]
 
 # Quarantine and bookkeeping
 
-REJECTED_RECORDS = Table("rejected_records", (*_RECORD, "status string", "line string"))
+REJECTED_RECORDS = Table(
+    "rejected_records", (*_RECORD, "status string", "line string", "line_no bigint")
+)
 REJECTED_ENTRIES = Table(
     "rejected_entries",
     (

@@ -4,7 +4,7 @@ None has a watermark: reviews arrive years late and must still count. Their resu
 batch boundaries or arrival order, except for the serial ids they hand out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from branchvoice.schemas import (
     UNIQUE_REVIEWS,
 )
 from branchvoice.session import materialize
-from branchvoice.sources.landing import parse_files, parse_lines, scan_files
+from branchvoice.sources.csv_records import scan_lines
+from branchvoice.sources.landing import parse_files, parse_lines
 from branchvoice.sources.warehouse import Warehouse
 from branchvoice.streaming.arrivals import FILES_PER_BATCH
 from branchvoice.streaming.sink import start
@@ -57,15 +58,15 @@ def load_landing(
 
 
 def load_landing_files(
-    warehouse: Warehouse, folder: str, interval: str | None = None
+    warehouse: Warehouse, folder: str, interval: str | None = None, date_formats: Sequence[str] = ()
 ) -> StreamingQuery:
     """Load the CSV files that arrive in a folder, except those that a batch load has taken."""
 
     def append(scan: DataFrame) -> None:
-        load.load_files(warehouse, parse_files(scan))
+        load.load_files(warehouse, parse_files(scan, date_formats))
 
     reader = warehouse.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return start(scan_files(reader, folder), warehouse, "landing_files", append, interval=interval)
+    return start(scan_lines(reader, folder), warehouse, "landing_files", append, interval=interval)
 
 
 def track_reviews(

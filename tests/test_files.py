@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from branchvoice.functions.dates import COMMON_FORMATS
 from branchvoice.plans import load, maintenance
 from branchvoice.schemas import (
     LANDING_CSV,
@@ -19,8 +20,10 @@ from branchvoice.schemas import (
     STOP_WORDS,
 )
 from branchvoice.sources.csv_files import csv_path, read_csv, write_csv
-from branchvoice.sources.landing import read_landing_folder, read_large_files
+from branchvoice.sources.landing import read_collected_files, read_landing_folder
 from branchvoice.sources.tables import read_table
+from branchvoice.sources.warehouse import Warehouse
+from branchvoice.streaming import jobs
 from tests.helpers import assert_rows, csv_records, frame, landing_file, record, reviews, rows_of
 
 PIECES = [*'",\\\'\r\n\t #é👍\u2028', "\r\n", '""', '\\"', "NA", "null"]
@@ -35,7 +38,7 @@ awkward_rows = st.lists(
     min_size=30,
     max_size=30,
 )
-with_each_reader = pytest.mark.parametrize("read", [read_landing_folder, read_large_files])
+with_each_reader = pytest.mark.parametrize("read", [read_landing_folder, read_collected_files])
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -59,8 +62,7 @@ def test_what_collection_writes_the_load_accepts(spark, tmp_path, read):
     assert rows_of(records, *REVIEW_COLUMNS) == rows
 
 
-@with_each_reader
-def test_landing_files_load_in_order_and_once(spark, warehouse, tmp_path, read):
+def test_landing_files_load_in_order_and_once(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     # The damaged records are made up.
     damaged = [record("x", rating="five"), record("x", date="2023-02-29 00:00:00"), "p,cut sho"]
@@ -71,7 +73,7 @@ def test_landing_files_load_in_order_and_once(spark, warehouse, tmp_path, read):
     warehouse.append(RAW_REVIEWS, reviews(spark, {"id": 7}))
 
     def load_folder():
-        return load.load_files(warehouse, read(spark, str(landing)))
+        return load.load_files(warehouse, read_landing_folder(spark, str(landing)))
 
     assert_rows(
         load_folder().select("id", "file_name", "record_no", "review_text"),
@@ -126,3 +128,28 @@ def test_a_csv_input_with_swapped_columns_is_refused(spark, tmp_path):
     (tmp_path / "stop_words.csv").write_text("language,word\nen,the\n")
     with pytest.raises(Exception, match="stop_words.csv"):
         read_table(spark, str(tmp_path), STOP_WORDS).collect()
+
+
+def test_batch_and_stream_judge_a_damaged_file_alike(spark, warehouse, tmp_path):
+    # The damaged records are made up.
+    damaged = [record('a 5" screen'), record('"x"y'), 'x,"cut']
+    landing = landing_file(tmp_path / "in", "a.csv", record('"a\nb"'), *damaged, record("c")).parent
+    streamed = Warehouse(spark, str(tmp_path / "streamed"))
+    load.load_files(warehouse, read_landing_folder(spark, str(landing)))
+    jobs.load_landing_files(streamed, str(landing)).awaitTermination()
+    for target in (warehouse, streamed):
+        assert rows_of(target.read(RAW_REVIEWS), "id", "review_text") == [(1, "a\nb"), (2, "c")]
+        assert rows_of(target.read(REJECTED_RECORDS), "line_no", "line") == [*enumerate(damaged, 4)]
+
+
+def test_further_date_formats_are_taken_only_on_request(spark, tmp_path):
+    dates = {
+        "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
+        "2024-01-02": datetime(2024, 1, 2),
+        "2024-01-02T03:04:05": datetime(2024, 1, 2, 3, 4, 5),
+        "12/31/2023 23:59": datetime(2023, 12, 31, 23, 59),
+    } | dict.fromkeys(["31/12/2023 23:59", "2023-02-29", "2024-1-2", "2024-01-02T24:00:00", "2024"])
+    landing_file(tmp_path, "a.csv", *(record("x", date=date) for date in dates))
+    records = read_landing_folder(spark, str(tmp_path), COMMON_FORMATS)
+    assert rows_of(records, "record_no", "review_date") == [*enumerate(dates.values(), 1)]
+    assert read_landing_folder(spark, str(tmp_path)).where("status = 'accepted'").count() == 1

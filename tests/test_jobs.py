@@ -63,7 +63,7 @@ def test_malformed_bodies_are_quarantined_unchanged(inputs, warehouse, odd_dir):
 def test_a_load_quarantines_with_reasons_and_finds_nothing_new_twice(spark, inputs, odd_dir):
     warehouse, records = inputs.warehouse(reviews=True), read_landing_table(spark, odd_dir)
     assert load.append_records(warehouse, records, new_only=True).count() > 0
-    rejected = f"""SELECT file_name, record_no, status, line FROM landing_lines
+    rejected = f"""SELECT file_name, record_no, status, line, NULL FROM landing_lines
         NATURAL JOIN ({loads_sql.PARSE_LANDING_RECORDS}) WHERE status <> 'accepted'"""
     assert_rows(warehouse.read(REJECTED_RECORDS), run_sql(rejected, odd_dir))
     assert load.append_records(warehouse, records, new_only=True).count() == 0
