@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from branchvoice.functions.literals import sql_strings
 from branchvoice.functions.text import words
 from branchvoice.operators.joins import lookup_join
+from branchvoice.operators.word_lists import with_word_values
 from branchvoice.session import INLINE_WORDS, size_limit
 
 MISSING_TEXT = "Avis non disponible"
@@ -24,8 +25,8 @@ def with_tokens(
     """Add `tokens`: the words of the text, by default `review_text`, that aren't stop words.
 
     `language` names the column that picks each row's stop list; without it the list is English.
-    Lists of ordinary length become a set lookup inside the scan. Longer ones are joined, for which
-    `id` must be unique.
+    Lists of ordinary length become a set lookup inside the scan. For longer ones, see
+    `with_word_values`.
     """
     all_words = words(F.col("review_text") if text is None else text)
     split = reviews.drop("tokens").withColumn("_words", all_words)
@@ -38,7 +39,7 @@ def _without_stop_words(split: DataFrame, stop_words: DataFrame, language: str |
     texts = split.withColumn("_list", F.col(language) if language else F.lit(DEFAULT_LANGUAGE))
     most = size_limit(split.sparkSession, INLINE_WORDS)
     entries = stop_words.take(most + 1)
-    kept = _filter_inline(texts, entries) if len(entries) <= most else _anti_join(texts, stop_words)
+    kept = _filter_inline(texts, entries) if len(entries) <= most else _look_up(texts, stop_words)
     return kept.select(*split.columns, "tokens")
 
 
@@ -54,15 +55,13 @@ def _filter_inline(split: DataFrame, entries: list[Row]) -> DataFrame:
     return split.withColumn("tokens", F.expr(tokens))
 
 
-def _anti_join(split: DataFrame, stop_words: DataFrame) -> DataFrame:
-    pieces = split.select("id", "_list", F.posexplode("_words").alias("index", "word"))
-    listed = stop_words.select(F.col("language").alias("_list"), "word").distinct()
-    kept = (
-        lookup_join(pieces, listed, ["_list", "word"], "left_anti")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "word")))["word"].alias("tokens"))
-    )
-    return split.join(kept, "id", "left").withColumn("tokens", F.coalesce("tokens", F.array()))
+def _look_up(split: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """No word holds a space, so one can stand between a word and the name of its list."""
+    keyed = split.withColumn("_keys", F.expr("transform(_words, w -> w || ' ' || _list)"))
+    listed = stop_words.where(~F.col("word").contains(" "))
+    listed = listed.selectExpr("word || ' ' || language AS word", "1D AS value").distinct()
+    tokens = F.expr("filter(_words, (w, i) -> _listed[i] IS NULL)")
+    return with_word_values(keyed, "_keys", listed, "_listed").withColumn("tokens", tokens)
 
 
 def cleaned_text() -> Column:

@@ -1,59 +1,39 @@
 """Sentiment by lexicon: a review's polarity is the mean polarity of the words it knows."""
 
-from collections import defaultdict
-from statistics import fmean
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchvoice.functions.literals import constant, sql_strings
 from branchvoice.operators.cleaning import with_tokens
-from branchvoice.operators.joins import lookup_join
-from branchvoice.session import INLINE_WORDS, size_limit
+from branchvoice.operators.word_lists import with_word_values
 
 POSITIVE, NEGATIVE, NEUTRAL = SENTIMENTS = ("Positive", "Negative", "Neutral")
 # Polarities that cancel leave a floating-point residue, which must not count as an opinion.
 _NEUTRAL_BAND = 1e-9
 
 
-def with_polarity(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add how many `tokens` the lexicon `matched`, and their mean `polarity` (0 without any).
+def word_polarities(lexicon: DataFrame) -> DataFrame:
+    """Each `word` with the mean of its senses as its `value`."""
+    return lexicon.groupBy("word").agg(F.avg("polarity").alias("value"))
 
-    A word with several senses takes their mean. A small lexicon is looked up inside the scan; a
-    large one is joined, for which `id` must be unique.
-    """
-    most = size_limit(tokenized.sparkSession, INLINE_WORDS)
-    senses = lexicon.take(most + 1)
-    scored = _inline(tokenized, senses) if 0 < len(senses) <= most else _joined(tokenized, lexicon)
-    mean = F.try_divide(F.col("_total"), F.col("matched"))
-    return scored.select(
-        *tokenized.columns,
-        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
-        F.when(F.abs(mean) > _NEUTRAL_BAND, mean).otherwise(0.0).alias("polarity"),
-    )
 
+def mean_polarity(scores: Column) -> Column:
+    """The mean of an array, or 0 if it is empty. Sorting makes the sum independent of word order."""
 
-def _inline(tokenized: DataFrame, senses: list[Row]) -> DataFrame:
-    by_word = defaultdict(list)
-    for sense in senses:
-        by_word[sense["word"]].append(sense["polarity"])
-    means = constant({word: fmean(each) for word, each in by_word.items()}, "map<string, double>")
-    known = F.expr(f"sort_array(filter(tokens, t -> t IN ({sql_strings(by_word)})))")
-    total = F.aggregate("_known", F.lit(0.0), lambda so_far, word: so_far + means[word])
-    return tokenized.withColumn("_known", known).withColumns(
-        {"matched": F.size("_known"), "_total": total}
-    )
+    def mean(total: Column) -> Column:
+        exact = F.try_divide(total, F.size(scores))
+        return F.when(F.abs(exact) > _NEUTRAL_BAND, exact).otherwise(0.0)
+
+    return F.aggregate(F.sort_array(scores), F.lit(0.0), lambda total, score: total + score, mean)
 
 
-def _joined(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
-    means = lexicon.groupBy("word").agg(F.avg("polarity").alias("mean"))
-    occurrences = tokenized.select("id", F.explode("tokens").alias("word"))
-    sums = (
-        lookup_join(occurrences, means, ["word"], "inner")
-        .groupBy("id")
-        .agg(F.count("*").alias("matched"), F.sum("mean").alias("_total"))
+def with_polarity(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add how many `tokens` the lexicon `matched`, and their mean `polarity` (0 without any)."""
+    valued = with_word_values(tokenized, "tokens", word_polarities(lexicon), "_scores")
+    return valued.withColumn("_scores", F.array_compact("_scores")).select(
+        *tokenized.columns,
+        F.size("_scores").cast("bigint").alias("matched"),
+        mean_polarity(F.col("_scores")).alias("polarity"),
     )
-    return tokenized.join(sums, "id", "left")
 
 
 def polarity_label() -> Column:

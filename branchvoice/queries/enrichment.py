@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchvoice.operators import cleaning, language, learned_labels, quality, sentiment
+from branchvoice.operators import cleaning, language, learned_labels, negation, quality, sentiment
 from branchvoice.plans import enrich
 from branchvoice.queries.inputs import Inputs
 from branchvoice.schemas import RAW_REVIEWS
@@ -65,6 +65,12 @@ def review_polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).scored().select("id", tokens, "matched", "polarity")
 
 
+def negation_aware_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's sentiment from its text as written, heeding negations and intensifiers."""
+    inputs = Inputs(spark, data_dir)
+    return negation.score_with_modifiers(inputs.texts(), inputs.lexicon())
+
+
 def lexicon_coverage_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each language, how many reviews are neutral just because no word of theirs is known."""
     return sentiment.coverage_by_language(Inputs(spark, data_dir).scored())

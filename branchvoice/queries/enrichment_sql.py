@@ -88,3 +88,35 @@ SELECT rating, computed AS sentiment, count(*) AS reviews,
        count(*) / sum(count(*)) OVER (PARTITION BY rating) AS share
 FROM {scored()} GROUP BY rating, computed
 """
+
+NEGATION_AWARE_SENTIMENT = f"""
+WITH clauses AS (
+    SELECT id, generate_subscripts(parts, 1) AS clause_no, unnest(parts) AS clause
+    FROM (SELECT id, regexp_split_to_array(lower(review_text), '[.,;:!?…]') AS parts
+          FROM raw_reviews)),
+tokens AS (
+    SELECT id, clause_no, generate_subscripts(list, 1) AS place, unnest(list) AS word
+    FROM (SELECT *, {words("replace(clause, '’', '')")} AS list FROM clauses)),
+kinds AS (
+    SELECT *, word IN ('no', 'not', 'never', 'isnt', 'wasnt', 'dont', 'pas', 'jamais', 'nunca')
+                  AS negates,
+              word IN ('very', 'really', 'too', 'très', 'vraiment', 'trop', 'muy', 'realmente',
+                       'demasiado') AS intensifies
+    FROM tokens),
+modified AS (
+    SELECT *, lag(intensifies, 1, false) OVER clause AS is_intensified,
+           coalesce(bool_or(negates) OVER (clause ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), false)
+               AS is_negated
+    FROM kinds WINDOW clause AS (PARTITION BY id, clause_no ORDER BY place)),
+matches AS (
+    SELECT *, if(is_intensified, greatest(-1, least(1, if(is_negated, p / 1.3, p * 1.3))), p)
+              * if(is_negated, -0.5, 1) AS score
+    FROM modified JOIN (SELECT word, avg(polarity) AS p FROM sentiment_lexicon GROUP BY 1) USING (word)
+    WHERE NOT negates AND NOT intensifies)
+SELECT id, count(score) AS matched, count(*) FILTER (is_negated) AS negated,
+       count(*) FILTER (is_intensified) AS intensified,
+       if(abs(avg(score)) > 1e-9, avg(score), 0) AS polarity,
+       CASE sign(polarity) WHEN 1 THEN 'Positive' WHEN -1 THEN 'Negative' ELSE 'Neutral' END
+           AS sentiment
+FROM raw_reviews LEFT JOIN matches USING (id) GROUP BY id
+"""

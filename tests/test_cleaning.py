@@ -4,8 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from branchvoice.operators import cleaning, dashboards, language, sentiment
+from branchvoice.operators import cleaning, dashboards, language, negation, sentiment
 from branchvoice.schemas import LANGUAGE_SAMPLES, SENTIMENT_LEXICON, STOP_WORDS
+from branchvoice.session import BROADCAST_BYTES, INLINE_WORDS
+from tests import helpers
 from tests.helpers import assert_rows, frame, plain_tokens, reviews, rows_of
 
 STOPS = ["the", "a", "non"]
@@ -70,3 +72,25 @@ def test_the_overview_fills_ratings_as_cleaning_does(spark):
     stars = dashboards.overview(table).where("tile = 'stars'").drop("tile")
     assert_rows(stars, [("2", 1, 2.0), ("3", 3, 8 / 3)])
     assert_rows(dashboards.overview(table), dashboards.overview(cleaning.fill_ratings(table)))
+
+
+@pytest.mark.parametrize("limits", [{}, {INLINE_WORDS: 0}, {INLINE_WORDS: 0, BROADCAST_BYTES: 0}])
+def test_word_lists_of_any_size_give_the_same_scores(spark, stop_words, limits):
+    senses = [("good", 1.0), ("good", 0.6), ("bad", -0.5), ("the", 1.0), ("not", -1.0), (".", 1.0)]
+    written = {
+        "Not good": (1, 1, 0, -0.4),
+        "VERY good": (1, 0, 1, 1.0),
+        "it isn’t very bad": (1, 1, 1, 0.25 / 1.3),
+        "not, bad": (1, 0, 0, -0.5),
+        "not x y bad bad": (2, 1, 0, -0.125),
+        None: (0, 0, 0, 0.0),
+    }
+    table = reviews(spark, *({"review_text": text} for text in written))
+    with helpers.settings(spark, limits):
+        lexicon = frame(spark, SENTIMENT_LEXICON, senses)
+        modified = negation.score_with_modifiers(table, lexicon).drop("sentiment")
+        assert_rows(modified, [(n, *scores) for n, scores in enumerate(written.values(), start=1)])
+        texts = reviews(spark, {"review_text": "The good é bad"}, {})
+        plain = sentiment.with_polarity(cleaning.with_tokens(texts, stop_words), lexicon)
+        expected = [(["good", "é", "bad"], 2, 0.15), ([], 0, 0.0)]
+        assert_rows(plain.select("tokens", "matched", "polarity"), expected)
