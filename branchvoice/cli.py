@@ -14,7 +14,16 @@ from branchvoice.functions.dates import PLAIN_FORMAT
 from branchvoice.operators import loading
 from branchvoice.operators.dashboards import ReviewFilter
 from branchvoice.operators.search import SEARCH_RADIUS_M
-from branchvoice.plans import daily, load, maintenance, reports, star_schema, topic_model
+from branchvoice.plans import (
+    daily,
+    folders,
+    load,
+    maintenance,
+    reports,
+    star_schema,
+    star_upkeep,
+    topic_model,
+)
 from branchvoice.plans.topic_model import TopicSettings
 from branchvoice.queries import all_queries
 from branchvoice.session import build_session, scratch_space
@@ -60,8 +69,8 @@ def _warehouse_with(spark: SparkSession, args: Namespace, table: schemas.Table)
     return warehouse
 
 
-def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_landing_folder(spark, args.landing, args.date_formats)
+def _records(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return read_landing_folder(spark, args.landing, args.date_formats) if args.landing else None
 
 
 def _from_options(settings: type, args: Namespace):
@@ -88,6 +97,7 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
         retry_delay_s=args.retry_delay_s,
         radius_m=args.radius_m,
         topic_settings=_from_options(TopicSettings, args),
+        fetched_before=args.fetched_before,
     )
 
 
@@ -107,13 +117,13 @@ def load_landing(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh_trend(spark: SparkSession, args: Namespace) -> None:
-    """Load the new landing reviews and, in the same commit, add them to the monthly trend."""
+    """Load any new landing reviews, and add all reviews that it lacks to the monthly trend."""
     records = _records(spark, args)
     reports.load_and_refresh_trend(Warehouse(spark, args.warehouse), records)
 
 
 def update_topics(spark: SparkSession, args: Namespace) -> None:
-    """Load the new landing reviews and, in the same commit, count them into the topic model."""
+    """Load any new landing reviews, and count all reviews that it lacks into the topic model."""
     warehouse = _warehouse_with(spark, args, schemas.RAW_REVIEWS)
     stop_words = read_table(spark, args.input, schemas.STOP_WORDS)
     topic_model.load_and_update(warehouse, _records(spark, args), stop_words).show()
@@ -126,10 +136,24 @@ def merge_fetches(spark: SparkSession, args: Namespace) -> None:
 
 
 def grow_star(spark: SparkSession, args: Namespace) -> None:
-    """Add the newly finished reviews to the star schema, keeping all its ids as they are."""
-    warehouse = _warehouse_with(spark, args, schemas.ENRICHED_REVIEWS)
-    appended = star_schema.grow(warehouse, warehouse.read(schemas.ENRICHED_REVIEWS))
-    log.info("Appended %d facts.", appended.count())
+    """Bring the star schema up to date with new and edited reviews, keeping all its ids."""
+    source = schemas.RAW_REVIEWS if args.raw else schemas.ENRICHED_REVIEWS
+    warehouse = _warehouse_with(spark, args, source)
+    star_schema.grow(warehouse, warehouse.read(source)).groupBy("change").count().show()
+
+
+def propagate_edits(spark: SparkSession, args: Namespace) -> None:
+    """Merge the fetches, fill in sentiments and update a star of the raw texts, in one commit."""
+    warehouse = _warehouse_with(spark, args, schemas.RAW_REVIEWS)
+    details = read_table(spark, args.input, schemas.PLACE_DETAILS)
+    changed = star_upkeep.propagate_edits(warehouse, details, *_word_lists(spark, args.input))
+    changed.groupBy("change").count().show()
+
+
+def repair_star(spark: SparkSession, args: Namespace) -> None:
+    """Make the star's ids and names unique and its foreign keys valid, without a rebuild."""
+    repaired = star_upkeep.repair_keys(_warehouse_with(spark, args, schemas.FACT_REVIEWS))
+    log.info("%d facts remain.", repaired.count())
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +174,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute a dashboard chart from the finished reviews."""
-    reviews = _warehouse_with(spark, args, schemas.ENRICHED_REVIEWS).read(schemas.ENRICHED_REVIEWS)
+    table = schemas.ENRICHED_REVIEWS.widened(f"{schemas.YEAR} int")
+    reviews = _warehouse_with(spark, args, table).read(table)
     _emit(reports.CHARTS[args.chart](_from_options(ReviewFilter, args).apply(reviews)), args)
 
 
@@ -192,7 +217,7 @@ def add_language_column(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that many small appends have scattered."""
     table = schemas.WAREHOUSE_TABLES[args.table]
-    maintenance.compact(_warehouse_with(spark, args, table), table)
+    folders.compact(_warehouse_with(spark, args, table), table)
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
@@ -213,12 +238,14 @@ def _add_result_options(parser: ArgumentParser) -> None:
 
 def _add_daily_options(parser: ArgumentParser) -> None:
     parser.add_argument("--run-id", help="a run does each step once; today's date by default")
-    parser.add_argument("--steps", nargs="+", choices=daily.ALL_STEPS, default=daily.USUAL_STEPS)
+    parser.add_argument("--steps", nargs="+", choices=daily.ALL_STEPS, default=daily.ALL_STEPS)
     parser.add_argument("--strict", action="store_true", help="fail if a schema test fails")
     parser.add_argument("--retry-delay-s", type=float, default=0, help="before a step's one retry")
     parser.add_argument("--radius-m", type=float, default=SEARCH_RADIUS_M)
-    for setting in fields(TopicSettings):
-        parser.add_argument(f"--{setting.name}", type=int, default=setting.default)
+    parser.add_argument("--fetched-before", type=date.fromisoformat, help="to make up for a past day")
+    for setting in ("topics", "passes", "seed"):
+        parser.add_argument(f"--{setting}", type=int, default=getattr(TopicSettings, setting))
+    parser.add_argument("--per-language", action="store_true", help="fit topics within each language")
 
 
 def _add_filter_options(parser: ArgumentParser) -> None:
@@ -235,12 +262,13 @@ def build_parser() -> ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *folders: str, **options) -> ArgumentParser:
+    def command(name: str, run: Callable, *paths: str, **options) -> ArgumentParser:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **options)
         own.set_defaults(run=run)
-        for folder in folders:
-            own.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
-        if {"landing", "source"} & set(folders):
+        for folder in paths:
+            optional = folder == "landing" and run in (refresh_trend, update_topics)
+            own.add_argument(f"--{folder}", required=not optional, help=_FOLDERS[folder])
+        if {"landing", "source"} & set(paths):
             about = f"accepted in landing files besides {PLAIN_FORMAT}, such as MM/dd/yyyy"
             own.add_argument("--date-formats", nargs="+", default=(), metavar="FORMAT", help=about)
         return own
@@ -256,7 +284,10 @@ def build_parser() -> ArgumentParser:
     command("refresh-trend", refresh_trend, "landing", "warehouse")
     command("update-topics", update_topics, "input", "landing", "warehouse")
     command("merge-fetches", merge_fetches, "input", "warehouse")
-    command("grow-star", grow_star, "warehouse")
+    growing = command("grow-star", grow_star, "warehouse")
+    growing.add_argument("--raw", action="store_true", help="from raw instead of finished reviews")
+    command("propagate-edits", propagate_edits, "input", "warehouse")
+    command("repair-star", repair_star, "warehouse")
 
     streaming = command("stream", stream, "source", "warehouse")
     streaming.add_argument("job", choices=["landing-files", "sentiment", *_STREAMS])
@@ -301,7 +332,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except FileNotFoundError as error:
         log.error("%s", error)
         return MISSING_INPUT
-    except star_schema.SchemaTestsFailed as error:
+    except (star_schema.SchemaTestsFailed, star_upkeep.InconsistentStar) as error:
         log.error("%s", error)
         return FAILED_TESTS
     return 0

@@ -14,6 +14,7 @@ ANY_YEAR_FORMAT = "uuuu-MM-dd HH:mm:ss"
 
 # A timestamp counts microseconds in 64 bits.
 _MOST_SECONDS = (2**63 - 1) // 10**6
+_PARTITION_YEARS = (2000, 2100)
 _FIELDS = {"yyyy": r"((?!0000)\d{4})", "uuuu": r"([+-]?\d{4,6})"}
 _FIELDS |= dict.fromkeys(("MM", "dd", "HH", "mm", "ss"), r"(\d\d)")
 
@@ -50,3 +51,10 @@ def period_start(timestamp: str, period: str) -> Column:
         raise ValueError(f"Unknown period: {period!r}")
     day = F.col(timestamp).cast("date")
     return day if period == "day" else F.trunc(day, period)
+
+
+def partition_year(timestamp: Column) -> Column:
+    """The year, but the implausible ones at either end share a partition."""
+    first, last = _PARTITION_YEARS
+    year = F.year(timestamp)
+    return F.when(year < first, first).when(year > last, last).otherwise(year)

@@ -1,20 +1,21 @@
 """The figures behind the dashboards. Each takes reviews, narrowed by a `ReviewFilter` if wanted."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchvoice.functions.aggregates import rating_summary, sentiment_counts
-from branchvoice.functions.dates import period_start
-from branchvoice.functions.literals import constant
+from branchvoice.functions.dates import partition_year, period_start
 from branchvoice.operators.cleaning import known_rating
 from branchvoice.operators.joins import null_safe_join
 from branchvoice.operators.numbering import with_rank
 from branchvoice.operators.sentiment import NEGATIVE, POSITIVE
-from branchvoice.schemas import FILTER_TOTALS, MONTHLY_TREND
+from branchvoice.schemas import FILTER_TOTALS, MONTHLY_TREND, YEAR
 from branchvoice.session import materialize
 
 BRANCH = ["bank_name", "branch_name"]
@@ -41,6 +42,12 @@ class ReviewFilter:
             reviews = reviews.where(F.col("review_date") >= _midnight(self.first_day))
         if self.last_day is not None:
             reviews = reviews.where(F.col("review_date") < _midnight(self.last_day + timedelta(1)))
+        if YEAR in reviews.columns:
+            for day, within in ((self.first_day, operator.ge), (self.last_day, operator.le)):
+                if day is not None:
+                    # Folders from elsewhere have no partitions, and so no year.
+                    in_range = within(F.col(YEAR), partition_year(_midnight(day)))
+                    reviews = reviews.where(in_range | F.isnull(YEAR))
         exact = {"bank_name": self.banks, "sentiment": self.sentiments, "language": self.languages}
         for column, values in exact.items():
             if values is not None:
@@ -48,8 +55,8 @@ class ReviewFilter:
         partial = {"bank_name": self.bank_contains, "location": self.location_contains}
         for column, parts in partial.items():
             if parts is not None:
-                wanted = constant(list(parts), "array<string>")
-                reviews = reviews.where(F.exists(wanted, lambda part: F.contains(column, part)))
+                matches = [F.col(column).contains(part) for part in parts]
+                reviews = reviews.where(reduce(operator.or_, matches, F.lit(False)))
         return reviews
 
 

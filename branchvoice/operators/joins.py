@@ -65,29 +65,29 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, origin: DataFrame | None = None
-) -> DataFrame:
-    """A shuffle join that splits each hot key of `rows` over as many tasks as its size needs.
-
-    Only the table's rows for those keys are replicated. Rows are dealt out by a hash of their
-    values, so a retried task deals them out the same way; they must differ in some column. If
-    they are expensive to compute, keys are counted in the `origin` that they were drawn from.
-    """
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hash `_key` of each key with too many rows for a task, and the `_salts` that it needs."""
     per_task = size_limit(rows.sparkSession, ROWS_PER_TASK)
-    key_hash = F.xxhash64(*on)
-    hot_keys = materialize(
-        (origin or rows)
-        .groupBy(key_hash.alias("_key"))
+    return materialize(
+        rows.groupBy(F.xxhash64(*on).alias("_key"))
         .agg(F.ceil(F.count("*") / per_task).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key")
         .limit(_MOST_SALTED_KEYS)
     )
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that splits each hot key of `rows` over as many tasks as its size needs.
+
+    Only the table's rows for those keys are replicated. Rows are dealt out by a hash of their
+    values, so a retried task deals them out the same way; they must differ in some column.
+    """
+    key_hash, crowded = F.xxhash64(*on), hot_keys(rows, on)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        flagged = frame.join(F.broadcast(hot_keys), key_hash == F.col("_key"), "left")
+        flagged = frame.join(F.broadcast(crowded), key_hash == F.col("_key"), "left")
         return flagged.select(*frame.columns, salt.alias("_salt"))
 
     dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))

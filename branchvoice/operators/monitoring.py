@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchvoice.functions.dates import from_epoch_seconds, period_start
+from branchvoice.operators.fetches import FETCHED_REVIEW, dated_entries
 
 # The detail service lists a place's latest reviews only, normally this many.
 REVIEWS_PER_FETCH = 5
@@ -55,7 +56,8 @@ def review_gaps(
     """The spans in which reviews may have been posted and pushed off the list before any fetch.
 
     That is the case where a day's list is full, yet doesn't reach back to the newest review that
-    was known of the place, whether from the `stored` reviews or from the fetches of earlier days.
+    was known of the place. A review is known from the first fetch that carried it, whether or not it
+    is `stored` by now. Only stored reviews that no fetch carried are known from the start.
     """
     posted = F.transform("reviews.time", from_epoch_seconds)
     fetched = _with_day(details).select(
@@ -64,8 +66,10 @@ def review_gaps(
         F.array_max(posted).alias("newest"),
         F.array_size("reviews.time").alias("listed"),
     )
-    # Stored reviews have no day of fetching, which sorts them first.
-    known = stored.select("place_id", F.col("review_date").alias("newest"))
+    carried = dated_entries(details).select(*FETCHED_REVIEW).distinct()
+    older = stored.select(*FETCHED_REVIEW).distinct().join(carried, FETCHED_REVIEW, "left_anti")
+    # These have no day of fetching, which sorts them first.
+    known = older.withColumnRenamed("review_date", "newest")
     days = (
         fetched.unionByName(known, allowMissingColumns=True)
         .groupBy(*_PLACE_BY_DAY)

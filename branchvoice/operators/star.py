@@ -10,11 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchvoice.functions.hashing import fingerprint
 from branchvoice.functions.literals import constant
 from branchvoice.operators.duplicates import first_unseen
-from branchvoice.operators.joins import lookup_join, row_bytes, salted_join
+from branchvoice.operators.joins import hot_keys, lookup_join, null_safe_join, row_bytes, salted_join
 from branchvoice.operators.numbering import with_position
 from branchvoice.schemas import (
+    DIMENSION_IDS,
     DIMENSIONS,
     EXPORT_CSV,
     FACT_IDENTITY,
@@ -84,14 +86,12 @@ def least_ids(members: DataFrame) -> DataFrame:
     return named.groupBy(*MEMBER).agg(F.min("member_id").alias("member_id"))
 
 
-def with_dimension_ids(
-    reviews: DataFrame, members: DataFrame, origin: DataFrame | None = None
-) -> DataFrame:
+def with_dimension_ids(reviews: DataFrame, members: DataFrame) -> DataFrame:
     """Add bank_id, branch_id, location_id and sentiment_id; null for a null or unknown name.
 
     Any further column `member_x` of the members is added as bank_x, branch_x and so on. Dimensions
     that measure under the limit are broadcast. The others are first joined to each combination of
-    names, so the reviews are shuffled once for all of them. For `origin`, see `salted_join`.
+    names, so the reviews are shuffled once for all of them.
     """
     named = members.where(F.col("dimension").isin(DIMENSION_NAMES)).dropna(subset="member_name")
     sizes = dict(named.groupBy("dimension").agg(F.sum(row_bytes(named))).collect())
@@ -99,10 +99,10 @@ def with_dimension_ids(
     large = [dimension for dimension in DIMENSIONS if sizes.get(dimension.name, 0) > limit]
     if large:
         sources = [dimension.source for dimension in large]
-        ids = (origin or reviews).select(*sources).distinct()
+        ids = reviews.select(*sources).distinct()
         for dimension in large:
             ids = salted_join(materialize(ids), _ids(named, dimension), [dimension.source], "left")
-        reviews = salted_join(reviews, ids, sources, "inner", origin)
+        reviews = salted_join(reviews, ids, sources, "inner")
     for dimension in DIMENSIONS:
         if dimension not in large:
             reviews = reviews.join(F.broadcast(_ids(named, dimension)), dimension.source, "left")
@@ -139,15 +139,59 @@ def reviews_without_fact(reviews: DataFrame, facts: DataFrame) -> DataFrame:
     return first_unseen(_fact_sources(reviews), facts, FACT_IDENTITY, ["id"])
 
 
+def outdated_reviews(reviews: DataFrame, facts: DataFrame, members: DataFrame) -> DataFrame:
+    """The `id` of each review whose fact differs, with its `review_id`, or is missing, with null.
+
+    A fact belongs to the review with its source_id, place and date, none of which an edit changes.
+    A rebuilt fact has no source_id, because it carries its review's id as its own.
+    """
+    key, content = ["id", "place_id", "review_date"], ["review_text", "rating", *DIMENSION_IDS]
+    wanted = with_dimension_ids(_fact_sources(reviews), members)
+    wanted = wanted.select(*key, fingerprint(content).alias("wanted"))
+    stored = facts.withColumn("id", F.coalesce("source_id", "review_id"))
+    stored = stored.select(*key, "review_id", fingerprint(content).alias("stored"))
+    compared = null_safe_join(wanted, stored, key, "left")
+    return compared.where("NOT wanted <=> stored").select("id", "review_id")
+
+
+def current_facts(
+    reviews: DataFrame, outdated: DataFrame, members: DataFrame, after: int
+) -> DataFrame:
+    """Facts for the `outdated_reviews`, with their `change`. New ones are numbered on from `after`."""
+    new = with_position(outdated.where("review_id IS NULL"), [], "review_id", after=after)
+    ids = new.withColumn("change", F.lit("inserted")).unionByName(
+        outdated.where("review_id IS NOT NULL").withColumn("change", F.lit("replaced"))
+    )
+    facts = with_dimension_ids(lookup_join(_fact_sources(reviews), ids, ["id"], "inner"), members)
+    return facts.selectExpr(*FACT_REVIEWS.columns, "id AS source_id", "change")
+
+
+def _shown(reviews: DataFrame) -> DataFrame:
+    return reviews.select(*(name for name in EXPORT_CSV.columns if name in reviews.columns))
+
+
 def export_rows(reviews: DataFrame, members: DataFrame) -> DataFrame:
     """The different reviews, without their ids, with both the names and the ids of their members.
 
-    Both sides are made distinct before the joins, which then can't produce repeats.
+    They are sorted by place descending. One range shuffle does for that and for finding the copies:
+    a hash keeps copies together, and lets a very large place span several tasks.
     """
-    shown = [name for name in EXPORT_CSV.columns if name in reviews.columns]
-    different = reviews.select(*shown).distinct()
-    rows = with_dimension_ids(different, materialize(members.distinct()), origin=reviews)
-    return rows.select(*EXPORT_CSV.columns)
+    rows = with_dimension_ids(_without_floods(_shown(reviews)), materialize(members.distinct()))
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    order = [F.desc_nulls_first("place_id"), "_hash"]
+    different = hashed.repartitionByRange(*order).distinct()
+    return different.sortWithinPartitions(*order).select(*EXPORT_CSV.columns)
+
+
+def _without_floods(reviews: DataFrame) -> DataFrame:
+    """Combine copies ahead of the shuffle wherever a place and second have enough to swamp a task."""
+    posted = ["place_id", "review_date"]
+    crowded = hot_keys(reviews, posted)
+    if crowded.isEmpty():
+        return reviews
+    is_crowded = F.xxhash64(*posted) == F.col("_key")
+    floods = reviews.join(F.broadcast(crowded), is_crowded, "left_semi").distinct()
+    return reviews.join(F.broadcast(crowded), is_crowded, "left_anti").union(materialize(floods))
 
 
 def id_changes(reviews: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Occasional work on a warehouse: resetting, restoring, compacting, publishing and upgrading it."""
+"""Occasional work on a warehouse: resetting, restoring, publishing and upgrading it."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from branchvoice.operators.loading import with_language_column
 from branchvoice.plans import enrich, load, star_schema
 from branchvoice.schemas import (
     LOADED_FILES,
@@ -17,7 +18,6 @@ from branchvoice.schemas import (
     STAR_TABLES,
     TOPIC_MODEL,
     WAREHOUSE_TABLES,
-    Table,
 )
 from branchvoice.sources.csv_files import read_csv
 from branchvoice.sources.warehouse import Warehouse
@@ -71,19 +71,6 @@ def restore(warehouse: Warehouse, snapshot: str) -> DataFrame:
         return warehouse.replace(RAW_REVIEWS, read_csv(warehouse.spark, snapshot, SNAPSHOT_CSV))
 
 
-def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table as one folder of evenly sized files, with the same rows and columns."""
-    with warehouse.transaction():
-        rows, folders = warehouse.read(table), warehouse.folders(table)
-        if folders and not table.key:
-            stored = warehouse.spark.read.option("mergeSchema", True).parquet(*folders)
-            rows = stored.unionByName(rows.limit(0), allowMissingColumns=True)
-        was_sealed = warehouse.read_unsealed(table).isEmpty()
-        warehouse.replace(table, rows.hint("rebalance"))
-        if was_sealed:
-            warehouse.seal(table)
-
-
 def publish(warehouse: Warehouse, database: str) -> list[str]:
     """Point views in the session's catalog at the tables as they are now, and return their names.
 
@@ -98,7 +85,7 @@ def publish(warehouse: Warehouse, database: str) -> list[str]:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
         parts = [f"SELECT {nulls} WHERE false"] + [
             f"SELECT {', '.join(table.columns)} FROM parquet.{_quoted(folder)}"
-            for folder in warehouse.folders(table)
+            for folder in warehouse.filled_folders(table, warehouse.folders(table))
         ]
         view = f"{_quoted(database)}.{table.name}"
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
@@ -111,15 +98,22 @@ def _quoted(identifier: str) -> str:
 
 
 def add_language_column(warehouse: Warehouse) -> DataFrame:
-    """Rewrite a raw table whose older folders lack the language column, and return its rows.
+    """Rewrite a raw table whose older files lack the language column, and return its rows.
 
-    Afterwards every review without a real language has null there, which detection looks for.
+    Old and new files may share a folder. Afterwards every review without a real language has null
+    there, which detection looks for; '' was an early default that hid rows from it.
     """
+    upgraded = RAW_REVIEWS.widened("from_old_file boolean")
+    # Spark gives a column this default in just those Parquet files that lack it.
+    absent, schema = uuid.uuid4().hex, StructType.fromDDL(upgraded.ddl)
+    schema["language"].metadata = {"EXISTS_DEFAULT": f"'{absent}'"}
+    language = F.col("language")
+    # Files that an earlier upgrade wrote say themselves which of their rows were old.
+    values = {
+        "language": F.when(~language.isin("", absent), language),
+        "from_old_file": F.coalesce("from_old_file", language.eqNullSafe(absent)),
+    }
     with warehouse.transaction():
-        parts = [
-            with_language_column(warehouse.spark.read.option("mergeSchema", True).parquet(folder))
-            for folder in warehouse.folders(RAW_REVIEWS)
-        ] or [with_language_column(warehouse.read(RAW_REVIEWS))]
-        columns = [*RAW_REVIEWS.columns, "from_old_file"]
-        upgraded = reduce(DataFrame.union, (part.select(*columns) for part in parts))
-        return warehouse.replace(RAW_REVIEWS, upgraded)
+        folders = warehouse.folders(RAW_REVIEWS)
+        rows = warehouse.spark.read.schema(schema).parquet(*folders)
+        return warehouse.rewrite(RAW_REVIEWS, folders, rows.withColumns(values))

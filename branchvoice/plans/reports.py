@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from branchvoice.functions.hashing import FINGERPRINT, fingerprint
 from branchvoice.operators import cleaning, dashboards, duplicates, ratings, sentiment
+from branchvoice.plans import progress
 from branchvoice.plans.load import load_files
 from branchvoice.schemas import FILTER_TOTALS, MONTHLY_TREND, RAW_REVIEWS, REVIEW_COLUMNS
 from branchvoice.sources.warehouse import Warehouse
@@ -50,19 +51,25 @@ def publish_filter_totals(warehouse: Warehouse, reviews: DataFrame) -> DataFrame
 
 def rebuild_trend(warehouse: Warehouse) -> DataFrame:
     """Compute the monthly trend from the whole raw table."""
-    return warehouse.replace(MONTHLY_TREND, dashboards.monthly_trend(warehouse.read(RAW_REVIEWS)))
+    with warehouse.transaction():
+        progress.note_caught_up(warehouse, MONTHLY_TREND)
+        trend = dashboards.monthly_trend(warehouse.read(RAW_REVIEWS))
+        return warehouse.replace(MONTHLY_TREND, trend)
 
 
-def load_and_refresh_trend(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Load the new reviews and add them to their months, however old; return the whole trend.
+def load_and_refresh_trend(warehouse: Warehouse, records: DataFrame | None = None) -> DataFrame:
+    """Load any new reviews, add all that the trend lacks to their months, and return the trend.
 
-    Only changed months are written. Load and trend are committed together, so the same files
-    change nothing a second time. `added` counts the reviews merged since the last rebuild.
+    Only changed months are written, however old. If rows that it had counted were edited or removed
+    since, the trend is rebuilt first. `added` counts the reviews merged since the last rebuild.
     """
     with warehouse.transaction():
-        if not warehouse.folders(MONTHLY_TREND):
+        if progress.counted_up_to(warehouse, MONTHLY_TREND) is None:
             rebuild_trend(warehouse)
-        new_reviews = load_files(warehouse, records, new_only=True)
-        changes = dashboards.changed_months(warehouse.read(MONTHLY_TREND), new_reviews)
+        if records is not None:
+            load_files(warehouse, records, new_only=True)
+        pending = progress.pending_reviews(warehouse, MONTHLY_TREND)
+        changes = dashboards.changed_months(warehouse.read(MONTHLY_TREND), pending)
         warehouse.upsert(MONTHLY_TREND, changes)
+        progress.note_caught_up(warehouse, MONTHLY_TREND)
     return warehouse.read(MONTHLY_TREND)

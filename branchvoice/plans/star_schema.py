@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from branchvoice.operators import quality, star
+from branchvoice.plans import folders
 from branchvoice.schemas import (
     CATALOG,
     DIMENSIONS,
@@ -67,7 +68,8 @@ def add_members(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """Append the reviews' unseen names to the dimensions, and return these new members."""
     with warehouse.transaction():
         added = star.new_members(reviews, read_members(warehouse))
-        warehouse.write(star.unstack(added), replace=False)
+        if not added.isEmpty():
+            warehouse.write(star.unstack(added), replace=False)
     return added
 
 
@@ -95,12 +97,21 @@ def load_incrementally(warehouse: Warehouse, reviews: DataFrame, load_id: str) -
 
 
 def grow(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
-    """`append_reviews` for the reviews that were loaded after the last one that has a fact."""
+    """Append facts for new reviews, and replace those of edited or relabelled ones; return both.
+
+    No id changes. Facts whose reviews are gone stay, and so do the folders that hold no stale fact.
+    """
     with warehouse.transaction():
-        # A rebuilt fact has no `source_id`, because it carries its review's id as its own.
-        source_ids = F.coalesce("source_id", "review_id")
-        last = warehouse.read(FACTS_WITH_ORIGIN).agg(F.max(source_ids)).first()[0]
-        return append_reviews(warehouse, reviews if last is None else reviews.where(f"id > {last}"))
+        add_members(warehouse, reviews)
+        members = materialize(star.least_ids(read_members(warehouse)))
+        facts, after = warehouse.read(FACTS_WITH_ORIGIN), warehouse.greatest_id(FACT_REVIEWS)
+        outdated = materialize(star.outdated_reviews(reviews, facts, members))
+        current = star.current_facts(reviews, outdated, members, after)
+        if outdated.isEmpty():
+            return current
+        folders.remove_rows(warehouse, FACT_REVIEWS, outdated.select("review_id").dropna())
+        folders.compact_recent(warehouse, FACT_REVIEWS)
+        return warehouse.append(FACT_REVIEWS, current)
 
 
 def append_missing_facts(warehouse: Warehouse, reviews: DataFrame, members: DataFrame) -> DataFrame:
@@ -133,9 +144,6 @@ def write_catalog(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> Da
 
 def export(warehouse: Warehouse, reviews: DataFrame, members: DataFrame) -> DataFrame:
     """Overwrite the CSV that the dashboards read, by place_id descending, and return its rows."""
-    # A sort reads its input twice: first for a sample, to choose the ranges.
-    rows = materialize(star.export_rows(reviews, members))
-    # The hash fixes the order within a place, and lets a very large place span several tasks.
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    write_csv(hashed.orderBy(F.desc_nulls_first("place_id"), "_hash"), warehouse.root, EXPORT_CSV)
+    rows = star.export_rows(reviews, members)
+    write_csv(rows, warehouse.root, EXPORT_CSV)
     return rows

@@ -31,5 +31,5 @@ def all_queries() -> dict[str, Query]:
         name: value
         for module in MODULES
         for name, value in vars(module).items()
-        if inspect.isfunction(value) and value.__module__ == module.__name__
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }

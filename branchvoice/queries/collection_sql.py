@@ -133,7 +133,8 @@ MISSED_REVIEW_GAPS = f"""
 WITH entries AS (SELECT *, fetched_at::DATE AS fetch_day FROM {ENTRIES}),
 known AS (
     SELECT place_id, fetch_day, review_date FROM entries
-    UNION ALL SELECT place_id, DATE '-infinity', review_date FROM raw_reviews),
+    UNION ALL SELECT place_id, DATE '-infinity', review_date
+    FROM raw_reviews ANTI JOIN entries USING (place_id, review_date)),
 full_lists AS (
     SELECT place_id, fetch_day, min(review_date) AS gap_to
     FROM entries GROUP BY ALL HAVING max(position) >= 5)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchvoice.operators import quality, star
-from branchvoice.plans import star_schema
+from branchvoice.operators.joins import lookup_join
+from branchvoice.plans import star_schema, star_upkeep
 from branchvoice.queries.inputs import Inputs
 from branchvoice.schemas import (
     DIMENSION_IDS,
+    DIMENSIONS,
     FACT_REVIEWS,
+    PLACE_DETAILS,
     RAW_REVIEWS,
     STORED_DIMENSIONS,
     STORED_FACTS,
@@ -54,6 +57,33 @@ def merge_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("source_id", *FACT_REVIEWS.columns)
 
 
+def propagate_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the reviews into a star, carry the fetches through to it, and show each fact's change."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse(reviews=True)
+    before = star_schema.append_reviews(warehouse, inputs.reviews()).selectExpr(
+        "source_id", "source_id AS stored_id", "review_id AS previous_review_id"
+    )
+    changed = star_upkeep.propagate_edits(
+        warehouse, inputs.table(PLACE_DETAILS), inputs.stop_words(), inputs.lexicon()
+    )
+    history = before.join(changed.select("source_id", "change"), "source_id", "full")
+    facts = warehouse.read(star_schema.FACTS_WITH_ORIGIN).join(history, "source_id", "left")
+    for dimension in (DIMENSIONS[0], DIMENSIONS[-1]):
+        names = warehouse.read(dimension.table).toDF(dimension.id_column, dimension.source)
+        facts = lookup_join(facts, names, [dimension.id_column])
+    return facts.fillna({"change": "kept"}).select(
+        *("stored_id", "place_id", "review_date", "change", "review_id", "previous_review_id"),
+        *("bank_id", "bank_name", "sentiment_id", "sentiment", "review_text", "rating"),
+    )
+
+
+def repair_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the stored star keep its keys without a rebuild, and return the facts that remain."""
+    warehouse = Inputs(spark, data_dir).warehouse(dimensions=True, facts=True)
+    return star_upkeep.repair_keys(warehouse).select(*FACT_REVIEWS.columns, "copies", "changed_ids")
+
+
 def dimension_id_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a rebuild would renumber the stored members, for those who kept the old ids."""
     inputs = Inputs(spark, data_dir)

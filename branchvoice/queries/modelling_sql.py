@@ -1,6 +1,7 @@
 """The results of the star schema queries, stated in DuckDB SQL."""
 
-from branchvoice.queries.common_sql import NAME_COUNTS, NAMES, REBUILT_IDS, SOURCES
+from branchvoice.queries.common_sql import NAME_COUNTS, NAMES, REBUILT_IDS, SOURCES, with_sentiment
+from branchvoice.queries.loads_sql import MERGE_REFETCHED_REVIEWS
 from branchvoice.schemas import RAW_REVIEWS, STORED_DIMENSIONS, STORED_FACTS
 
 _IDENTITY = "place_id, review_text, rating, review_date"
@@ -145,3 +146,40 @@ FROM {NAME_COUNTS}
 WINDOW alike AS (PARTITION BY dimension, {_FOLDED} ORDER BY reviews DESC, member_name)
 QUALIFY member_name <> usual_name
 """
+
+_REMAINING_IDS = ", ".join(f"new_{name}.new_id AS {name}_id" for name in SOURCES)
+_CHANGED_IDS = " + ".join(
+    f"(f.{name}_id IS DISTINCT FROM new_{name}.new_id)::INTEGER" for name in SOURCES
+)
+_JOIN_REMAINING = "\n".join(
+    f"LEFT JOIN successors new_{name} "
+    f"ON new_{name}.dimension = '{name}' AND new_{name}.member_id = f.{name}_id"
+    for name in SOURCES
+)
+
+REPAIR_STAR_SCHEMA = f"""
+WITH meanings AS (
+    SELECT dimension, member_id, min(member_name) AS meant FROM stored_dimensions
+    WHERE member_id IS NOT NULL AND member_name IS NOT NULL GROUP BY ALL),
+successors AS (
+    SELECT *, min(member_id) OVER (PARTITION BY dimension, meant) AS new_id FROM meanings),
+moved AS (
+    SELECT review_id, place_id, {_REMAINING_IDS}, review_text, rating, review_date,
+           {_CHANGED_IDS} AS changed
+    FROM stored_facts f {_JOIN_REMAINING})
+SELECT min(review_id) AS review_id, * EXCLUDE (review_id, changed), count(*) AS copies,
+       arg_min(changed, review_id) AS changed_ids
+FROM moved GROUP BY ALL
+"""
+
+_MERGED = f"""(
+    SELECT row_number() OVER (ORDER BY stored_id, place_id, review_date) AS id, *
+    FROM ({MERGE_REFETCHED_REVIEWS}))"""
+
+FACTS_AFTER_EDITS_WITHOUT_IDS = f"""
+SELECT stored_id, m.place_id, m.review_date,
+       CASE WHEN stored_id IS NULL THEN 'inserted'
+            WHEN action = 'updated' OR r.sentiment IS NULL THEN 'replaced' ELSE 'kept' END AS change,
+       m.bank_name, m.sentiment, m.review_text, m.rating
+FROM {with_sentiment(_MERGED)} m LEFT JOIN raw_reviews r ON r.id = stored_id
+"""

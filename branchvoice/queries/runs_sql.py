@@ -29,7 +29,7 @@ SELECT * EXCLUDE (language, topic, copies), {REBUILT_IDS}
 FROM {with_sentiment(cleaned(deduplicated(_RAW_AFTER_COLLECTION)))}
 """
 
-DAILY_RUN_RESUME = f"""
+FACTS_AFTER_LANDING_RUN = f"""
 SELECT id, copies, place_id, {REBUILT_IDS}, review_text, rating, review_date
 FROM {with_sentiment(cleaned(deduplicated(RAW_AFTER_LOAD)))}
 """

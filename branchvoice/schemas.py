@@ -5,19 +5,23 @@ Timestamps carry no zone and mean UTC, so results don't depend on the session's
 
 from dataclasses import dataclass, replace
 
+YEAR = "review_year"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and its columns, each given as "name type".
 
     `serial` names the column of ids that loads hand out. A table with a `key` holds one current
-    row per key and is written by upserts.
+    row per key and is written by upserts. One that is `by_year` is partitioned by the year of its
+    review_date, which readers get as the further column `YEAR`.
     """
 
     name: str
     fields: tuple[str, ...]
     serial: str | None = None
     key: tuple[str, ...] = ()
+    by_year: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -106,8 +110,8 @@ STORED_FACTS = Table(
 
 RAW_REVIEWS = Table("raw_reviews", ("id bigint", *_PLACE, *_LABELS, *_OPINION), serial="id")
 CLEANED_REVIEWS = Table("cleaned_reviews", (*RAW_REVIEWS.fields, "raw_text string"))
-ENRICHED_REVIEWS = Table("enriched_reviews", RAW_REVIEWS.fields)
-FACT_REVIEWS = Table("fact_reviews", STORED_FACTS.fields, serial="review_id")
+ENRICHED_REVIEWS = Table("enriched_reviews", RAW_REVIEWS.fields, by_year=True)
+FACT_REVIEWS = Table("fact_reviews", STORED_FACTS.fields, serial="review_id", by_year=True)
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), FACT_REVIEWS)
 
 # CSV files
@@ -140,6 +144,8 @@ REJECTED_ENTRIES = Table(
     ),
 )
 MALFORMED_RESPONSES = Table("malformed_responses", API_RESPONSES.fields)
+REMOVED_MEMBERS = Table("removed_members", STORED_DIMENSIONS.fields)
+REPAIRED_FACTS = Table("facts_before_repair", STORED_FACTS.fields)
 LOADED_FILES = Table("loaded_files", ("file_name string", "delivered_at timestamp"))
 
 # Reports
@@ -235,6 +241,7 @@ WAREHOUSE_TABLES = {
     for table in (
         *(RAW_REVIEWS, CLEANED_REVIEWS, ENRICHED_REVIEWS, *STAR_TABLES),
         *(REJECTED_RECORDS, REJECTED_ENTRIES, MALFORMED_RESPONSES, LOADED_FILES),
+        *(REMOVED_MEMBERS, REPAIRED_FACTS),
         *(COLLECTION_REPORT, SCHEMA_TESTS, CATALOG, FILTER_TOTALS, MONTHLY_TREND),
         *(LANGUAGE_PROFILE, TOPIC_MODEL, TOPIC_TERMS, NEW_REVIEW_TOPICS),
         *(UNIQUE_REVIEWS, LABELLED_TEXTS, CURRENT_REVIEWS, DAILY_TREND),

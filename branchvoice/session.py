@@ -17,11 +17,13 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Each limit chooses between a cheap plan and one that scales without bound; results are the same.
 BROADCAST_BYTES = "spark.branchvoice.broadcastBytes"
 INLINE_WORDS = "spark.branchvoice.inlineWords"
+INLINE_POINTS = "spark.branchvoice.inlinePoints"
 ROWS_PER_TASK = "spark.branchvoice.rowsPerTask"
 DENSE_LABELS = "spark.branchvoice.denseLabels"
 DEFAULT_LIMITS = {
     BROADCAST_BYTES: 64 * 2**20,
     INLINE_WORDS: 2_000,
+    INLINE_POINTS: 200,
     ROWS_PER_TASK: 250_000,
     DENSE_LABELS: 64,
 }
@@ -31,6 +33,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task writes to all years of a partitioned table at once, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # A run plans hundreds of similar queries. These let them share generated code, across streams
     # too, and spare every column expression a trip to the JVM to record its call site.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -94,8 +98,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_columns(frame: DataFrame) -> DataFrame:
+def materialize_columns(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """`materialize` as Parquet: slower to write, but later scans read only the columns they use."""
     folder = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

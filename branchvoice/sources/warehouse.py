@@ -13,12 +13,15 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from os.path import commonprefix
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchvoice.schemas import Table
+from branchvoice.functions.dates import partition_year
+from branchvoice.schemas import YEAR, Table
 from branchvoice.sources import files
 from branchvoice.sources.tables import empty_table
 
@@ -28,7 +31,7 @@ _MOST_UPSERT_FOLDERS = 32
 
 @dataclass
 class _Contents:
-    """A table's folders, oldest first. `greatest_id` is that of the first `scanned` ones."""
+    """A table's folders, oldest first. `greatest_id` covers the first `scanned`, and past ones."""
 
     folders: list[str] = field(default_factory=list)
     sealed: int = 0
@@ -40,7 +43,7 @@ class _Contents:
 class _Commit:
     number: int = 0
     tables: dict[str, _Contents] = field(default_factory=dict)
-    marks: dict[str, int | str] = field(default_factory=dict)
+    marks: dict[str, int | str | None] = field(default_factory=dict)
 
     @classmethod
     def parse(cls, text: str) -> "_Commit":
@@ -95,7 +98,7 @@ class Warehouse:
                 text = json.dumps(asdict(commit), indent=1)
                 files.create_text(self.spark, self._commit_path(commit.number), text)
 
-    def mark(self, name: str, value: int | str = 1) -> None:
+    def mark(self, name: str, value: int | str | None = 1) -> None:
         """Record progress. In a transaction, the record and the work it stands for are one."""
         with self.transaction():
             self._state().marks[name] = value
@@ -124,14 +127,39 @@ class Warehouse:
             for table in tables
         }
 
+    def sealed_folders(self, table: Table) -> list[str]:
+        contents = self._contents(table)
+        return contents.folders[: contents.sealed]
+
+    def unsealed_folders(self, table: Table) -> list[str]:
+        contents = self._contents(table)
+        return contents.folders[contents.sealed :]
+
     def read_sealed(self, table: Table) -> DataFrame | None:
         """The rows that the table had when it was last sealed, if there are any such folders."""
-        contents = self._contents(table)
-        return self._scan(table, contents.folders[: contents.sealed]) if contents.sealed else None
+        folders = self.sealed_folders(table)
+        return self._scan(table, folders) if folders else None
 
     def read_unsealed(self, table: Table) -> DataFrame:
-        contents = self._contents(table)
-        return self._scan(table, contents.folders[contents.sealed :])
+        return self._scan(table, self.unsealed_folders(table))
+
+    def read_numbered(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows of these folders, each with its folder's index as `folder_no`."""
+        scans = [self._scan(table, [folder]) for folder in folders] or [self._scan(table, [])]
+        numbered = (scan.withColumn("folder_no", F.lit(no)) for no, scan in enumerate(scans))
+        return reduce(DataFrame.union, numbered)
+
+    def filled_folders(self, table: Table, folders: list[str]) -> list[str]:
+        """A partitioned write of no rows leaves no file from which to tell its columns."""
+        return [folder for folder in folders if self._scan(table, [folder]).inputFiles()]
+
+    def read_as_stored(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows of these folders, with whatever further columns their files have."""
+        rows = empty_table(self.spark, table)
+        for folder in self.filled_folders(table, folders):
+            stored = self.spark.read.option("mergeSchema", True).parquet(folder)
+            rows = rows.unionByName(stored.drop(YEAR), allowMissingColumns=True)
+        return rows
 
     def register_views(self, *tables: Table) -> None:
         """Make the tables, as of now, available by name to `spark.table` and `spark.sql`."""
@@ -157,12 +185,19 @@ class Warehouse:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*folders)
+        reader = self.spark.read.schema(table.ddl)
+        if not table.by_year:
+            return reader.parquet(*folders)
+        # Spark finds the partitions of one folder at a time.
+        return reduce(DataFrame.union, (reader.parquet(f).select(*table.columns) for f in folders))
 
     # Writing
 
     def greatest_id(self, table: Table) -> int:
-        """The serial id that new rows follow, 0 if there is none. No folder is scanned twice."""
+        """The serial id that new rows follow, 0 if there is none. No folder is scanned twice.
+
+        The answer outlasts a `rewrite`, so asking before rows are removed retires their ids.
+        """
         with self.transaction():
             contents = self._contents(table)
             if appended := contents.folders[contents.scanned :]:
@@ -196,11 +231,20 @@ class Warehouse:
 
     def replace_unsealed(self, table: Table, rows: DataFrame) -> DataFrame:
         with self.transaction():
+            return self.rewrite(table, self.unsealed_folders(table), rows)
+
+    def rewrite(self, table: Table, folders: list[str], rows: DataFrame) -> DataFrame:
+        """Put the rows in the place of some folders. They are sealed if all of those were."""
+        with self.transaction():
+            sealed, unsealed = self.sealed_folders(table), self.unsealed_folders(table)
+            written = self.append(table, rows)
             contents = self._contents(table)
-            del contents.folders[contents.sealed :]
-            if contents.scanned > contents.sealed:
-                contents.scanned, contents.greatest_id = 0, None
-            return self.append(table, rows)
+            stays_sealed = folders and set(folders) <= set(sealed)
+            (sealed if stays_sealed else unsealed).append(contents.folders[-1])
+            remaining = [folder for folder in sealed + unsealed if folder not in folders]
+            contents.scanned = len(commonprefix([contents.folders[: contents.scanned], remaining]))
+            contents.folders, contents.sealed = remaining, len(set(sealed) - set(folders))
+            return written
 
     def upsert(self, table: Table, changes: DataFrame) -> None:
         """Insert or update rows by the table's key, writing the changed rows only."""
@@ -233,5 +277,7 @@ class Warehouse:
         typed = rows.selectExpr(*declared, *further)
         stored = typed.withColumn("_version", F.lit(version).cast("bigint")) if table.key else typed
         folder = f"{self.root}/tables/{table.name}/{uuid.uuid4().hex}"
-        stored.write.parquet(folder)
-        return folder, self.spark.read.schema(typed.schema).parquet(folder)
+        if table.by_year:
+            stored = stored.withColumn(YEAR, partition_year(F.col("review_date")))
+        stored.write.parquet(folder, partitionBy=YEAR if table.by_year else None)
+        return folder, self.spark.read.schema(typed.schema).parquet(folder).drop(YEAR)

@@ -19,6 +19,7 @@ from branchvoice.schemas import (
     CURRENT_REVIEWS,
     DAILY_TREND,
     LABELLED_TEXTS,
+    REJECTED_ENTRIES,
     REVIEW_COLUMNS,
     UNIQUE_REVIEWS,
 )
@@ -72,7 +73,10 @@ def load_landing_files(
 def track_reviews(
     warehouse: Warehouse, details: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the latest version of every fetched review, with how often and since when it is seen."""
+    """Keep the latest version of every fetched review, with how often and since when it is seen.
+
+    An entry whose time no timestamp can hold is quarantined.
+    """
     # Blanking a list's later entries of the same time leaves one row per fetch and review.
     first_of_each_time = F.transform(
         "reviews",
@@ -83,9 +87,12 @@ def track_reviews(
         .withColumn("times", F.col("reviews.time"))
         .withColumn("reviews", first_of_each_time)
     )
+    # Each such entry is a group of its own, and so passes through once.
+    rejection = F.when(F.isnull("review_date"), fetches.rejection()).alias("rejection")
     reviews = (
-        fetches.dated_entries(distinct_fetches)
-        .groupBy(*fetches.FETCHED_REVIEW)
+        fetches.list_entries(distinct_fetches)
+        .where("time IS NOT NULL")
+        .groupBy(*fetches.FETCHED_REVIEW, rejection)
         .agg(
             F.count("*").alias("fetches"),
             F.min("fetched_at").alias("first_fetched_at"),
@@ -93,10 +100,13 @@ def track_reviews(
         )
         .select("*", "latest.*")
     )
-    changes = fetches.with_review_columns(reviews).select(*CURRENT_REVIEWS.columns)
+    changes = fetches.with_review_columns(reviews).select(*CURRENT_REVIEWS.columns, "rejection")
 
     def upsert(batch: DataFrame) -> None:
-        warehouse.upsert(CURRENT_REVIEWS, batch)
+        batch = materialize(batch)
+        warehouse.upsert(CURRENT_REVIEWS, batch.where("rejection IS NULL").drop("rejection"))
+        if not (rejected := batch.where("rejection IS NOT NULL")).isEmpty():
+            warehouse.append(REJECTED_ENTRIES, rejected.select("rejection.*"))
 
     return start(changes, warehouse, CURRENT_REVIEWS.name, upsert, "update", interval)
 

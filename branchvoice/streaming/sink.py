@@ -6,6 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from branchvoice.plans.folders import compact_recent
+from branchvoice.schemas import WAREHOUSE_TABLES
+from branchvoice.session import scratch_space
 from branchvoice.sources.warehouse import Warehouse
 
 # No review is ever too late, so state never expires. It belongs on disk rather than on the heap.
@@ -41,16 +44,19 @@ def start(
     """Hand each batch to `write_batch`, and commit what it writes together with the batch's number.
 
     After a stop, Spark repeats the last batch; if that was committed already, it isn't written
-    again. Without an `interval`, such as "1 minute", the query ends once it has caught up.
+    again. Without an `interval`, such as "1 minute", the query ends once it has caught up. Every
+    batch adds folders, so the small ones are merged now and then.
     """
     mark = f"stream/{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction():
+        with scratch_space(warehouse.spark), warehouse.transaction():
             committed = warehouse.marked(mark)
             if committed is None or batch_id > committed:
                 write_batch(batch)
                 warehouse.mark(mark, batch_id)
+                for table in WAREHOUSE_TABLES.values():
+                    compact_recent(warehouse, table)
             elif batch_id == committed:
                 # The batch must still be computed, or Spark wouldn't store its state.
                 batch.write.format("noop").mode("append").save()

@@ -13,13 +13,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from branchvoice.schemas import RAW_REVIEWS, Table
-from branchvoice.session import BROADCAST_BYTES, DENSE_LABELS, INLINE_WORDS, ROWS_PER_TASK
+from branchvoice.session import (
+    BROADCAST_BYTES,
+    DENSE_LABELS,
+    INLINE_POINTS,
+    INLINE_WORDS,
+    ROWS_PER_TASK,
+)
 from branchvoice.sources.landing import HEADER
 
 # Limits so low that a few rows take the plans meant for tables beyond any broadcast.
 AS_IF_HUGE = {
     BROADCAST_BYTES: 400,
     INLINE_WORDS: 2,
+    INLINE_POINTS: 0,
     ROWS_PER_TASK: 5,
     DENSE_LABELS: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -3,7 +3,8 @@
 import pytest
 
 from branchvoice.operators import quality, star
-from branchvoice.plans import collect, load, maintenance, reports, restart_drill, star_schema
+from branchvoice.plans import collect, load, maintenance, reports, star_schema
+from branchvoice.plans.landing_run import run_landing_to_star
 from branchvoice.queries import collection_sql, loads_sql, runs_sql
 from branchvoice.queries.inputs import Inputs
 from branchvoice.schemas import (
@@ -79,13 +80,13 @@ def test_a_second_merge_of_the_same_fetches_changes_nothing(inputs):
 
 
 def test_old_files_gain_the_language_column_once(spark, warehouse, tmp_path):
-    old, new = str(tmp_path / "old"), str(tmp_path / "new")
-    reviews(spark, {"id": 3}).drop("language").write.parquet(old)
-    reviews(spark, {"language": "fr"}, {"language": ""}).write.parquet(new)
-    warehouse.adopt(RAW_REVIEWS, old, new)
+    mixed = str(tmp_path / "mixed")
+    reviews(spark, {"id": 3}).drop("language").write.parquet(mixed)
+    reviews(spark, {"language": "fr"}, {"language": ""}, {"id": 4}).write.parquet(mixed, "append")
+    warehouse.adopt(RAW_REVIEWS, mixed)
     for _ in range(2):
         upgraded = maintenance.add_language_column(warehouse)
-        expected = [(1, "fr", False), (2, None, False), (3, None, True)]
+        expected = [(1, "fr", False), (2, None, False), (3, None, True), (4, None, False)]
         assert rows_of(upgraded, "id", "language", "from_old_file") == expected
 
 
@@ -132,9 +133,23 @@ def test_strict_schema_tests_raise_after_writing_their_report(inputs, warehouse)
     assert warehouse.read(SCHEMA_TESTS).count() == 12
 
 
-def test_a_run_ends_the_same_wherever_it_is_stopped(spark, inputs, odd_dir):
+def test_a_run_ends_the_same_wherever_it_is_stopped(spark, inputs, odd_dir, monkeypatch):
     warehouse, records = inputs.warehouse(reviews=True), read_landing_table(spark, odd_dir)
-    stops = (CLEANED_REVIEWS, ENRICHED_REVIEWS, FACT_REVIEWS)
-    restart_drill.run_with_stops(warehouse, records, inputs.stop_words(), inputs.lexicon(), stops)
-    undisturbed = run_sql(runs_sql.DAILY_RUN_RESUME, odd_dir).drop_columns("copies")
+    stops, write = [RAW_REVIEWS, CLEANED_REVIEWS, ENRICHED_REVIEWS, FACT_REVIEWS], warehouse.write
+
+    def write_and_stop(frames, *, replace):
+        written = write(frames, replace=replace)
+        if stops and stops[0] in frames:
+            raise SystemExit(stops.pop(0).name)
+        return written
+
+    def run():
+        return run_landing_to_star(warehouse, "run", records, inputs.stop_words(), inputs.lexicon())
+
+    monkeypatch.setattr(warehouse, "write", write_and_stop)
+    while stops:
+        with pytest.raises(SystemExit):
+            run()
+    assert run() == ["star"]
+    undisturbed = run_sql(runs_sql.FACTS_AFTER_LANDING_RUN, odd_dir).drop_columns("copies")
     assert_rows(warehouse.read(FACT_REVIEWS), undisturbed)

@@ -1,13 +1,17 @@
 """The shapes of plans on which speed at scale depends."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
 from branchvoice.operators import cleaning, duplicates, sentiment, star
+from branchvoice.operators.dashboards import ReviewFilter
 from branchvoice.queries import all_queries
 from branchvoice.queries.inputs import Inputs
-from tests.helpers import plan_of
+from branchvoice.queries.reporting import RANKING_PAGE
+from branchvoice.schemas import ENRICHED_REVIEWS, YEAR
+from tests.helpers import plan_of, reviews, rows_of
 
 QUERIES = all_queries()
 
@@ -27,6 +31,38 @@ def test_cleaning_and_sentiment_run_inside_the_scan(inputs):
     assert not re.search("Exchange|Join|Python", plan)
 
 
+def test_long_word_lists_move_no_text_either(spark, inputs):
+    many = spark.range(10_000).selectExpr("'w' || id AS word")
+    stop_words, lexicon = many.selectExpr("*", "'en' language"), many.selectExpr("*", "1D polarity")
+    plan = plan_of(sentiment.fill_sentiment(inputs.reviews(), stop_words, lexicon))
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Join", plan)
+
+
+def test_the_export_shuffles_its_texts_once(inputs):
+    assert shuffles(plan_of(star.export_rows(inputs.reviews(), inputs.members()))) == 1
+
+
+def test_uncovered_banks_take_one_scan(spark, small_dir):
+    plan = plan_of(QUERIES["uncovered_banks"](spark, small_dir))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_filters_on_parts_of_names_reach_the_scan(inputs):
+    plan = plan_of(RANKING_PAGE.apply(inputs.reviews()), "formatted")
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    assert "StringContains(bank_name" in pushed and "StringContains(location" in pushed
+
+
+def test_a_date_range_opens_only_its_years(spark, warehouse):
+    dated = [{"review_date": datetime(year, 12, 31)} for year in (1970, 2022, 2023, 2024)]
+    warehouse.replace(ENRICHED_REVIEWS, reviews(spark, *dated, {}))
+    table = warehouse.read(ENRICHED_REVIEWS.widened(f"{YEAR} int"))
+    one_year = ReviewFilter(date(2023, 1, 1), date(2023, 12, 31)).apply(table)
+    (pruned,) = re.findall("PartitionFilters: .*", plan_of(one_year, "formatted"))
+    assert ">= 2023" in pruned and "<= 2023" in pruned and rows_of(one_year, "id") == [(3,)]
+    assert rows_of(ReviewFilter(last_day=date(1980, 1, 1)).apply(table), "id") == [(1,)]
+
+
 def test_copies_are_combined_before_the_only_shuffle(inputs):
     plan = plan_of(duplicates.first_copies(inputs.reviews()))
     assert shuffles(plan) == 1 and "partial_min_by" in plan

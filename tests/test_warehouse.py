@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from branchvoice.plans import maintenance
+from branchvoice.plans import folders, maintenance
 from branchvoice.schemas import FACT_REVIEWS, RAW_REVIEWS, Table
 from branchvoice.sources import warehouse as warehouse_module
 from branchvoice.sources.warehouse import Warehouse
@@ -59,14 +59,14 @@ def test_of_two_writers_the_later_one_fails(spark, warehouse):
     assert warehouse.marked("winner") == Warehouse(spark, warehouse.root).marked("winner") == 1
 
 
-def test_the_greatest_id_follows_every_kind_of_change(warehouse, notes):
+def test_the_greatest_id_outlasts_its_row_until_the_table_starts_anew(warehouse, notes):
     warehouse.append(NOTES, notes((-3, "a")))
     assert warehouse.greatest_id(NOTES) == -3
     warehouse.seal(NOTES)
     warehouse.append(NOTES, notes((9, "b"), (None, "c")))
     assert warehouse.greatest_id(NOTES) == 9
     warehouse.replace_unsealed(NOTES, notes((4, "d")))
-    assert warehouse.greatest_id(NOTES) == 4
+    assert warehouse.greatest_id(NOTES) == 9
     assert_rows(warehouse.read(NOTES), [(-3, "a"), (4, "d")])
     warehouse.replace(NOTES, notes((2, "e")))
     assert warehouse.greatest_id(NOTES) == 2 and warehouse.read_sealed(NOTES) is None
@@ -98,7 +98,7 @@ def test_compaction_keeps_rows_further_columns_and_the_seal(warehouse, notes):
     warehouse.append(NOTES, notes((1, "a")))
     warehouse.append(NOTES, notes((2, "b")).selectExpr("*", "'mail' AS origin"))
     warehouse.seal(NOTES)
-    maintenance.compact(warehouse, NOTES)
+    folders.compact(warehouse, NOTES)
     assert len(warehouse.folders(NOTES)) == 1
     sealed = warehouse.read_sealed(NOTES.widened("origin string"))
     assert_rows(sealed, [(1, "a", None), (2, "b", "mail")])
