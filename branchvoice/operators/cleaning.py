@@ -60,7 +60,7 @@ def _look_up(split: DataFrame, stop_words: DataFrame) -> DataFrame:
     keyed = split.withColumn("_keys", F.expr("transform(_words, w -> w || ' ' || _list)"))
     listed = stop_words.where(~F.col("word").contains(" "))
     listed = listed.selectExpr("word || ' ' || language AS word", "1D AS value").distinct()
-    tokens = F.expr("filter(_words, (w, i) -> _listed[i] IS NULL)")
+    tokens = F.expr("filter(_words, (w, i) -> get(_listed, i) IS NULL)")
     return with_word_values(keyed, "_keys", listed, "_listed").withColumn("tokens", tokens)
 
 

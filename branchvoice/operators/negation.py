@@ -27,7 +27,7 @@ def _clause_words(text: Column) -> Column:
 
 
 def _match(polarity: Column, index: Column) -> Column:
-    before = [F.col("words")[index - steps] for steps in range(1, NEGATION_REACH + 1)]
+    before = [F.get("words", index - steps) for steps in range(1, NEGATION_REACH + 1)]
     negated = F.greatest(*(word.isin(*NEGATIONS) for word in before)).alias("negated")
     intensified = before[0].isin(*INTENSIFIERS).alias("intensified")
     return F.when(polarity.isNotNull(), F.struct(polarity.alias("polarity"), negated, intensified))
