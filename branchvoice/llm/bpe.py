@@ -26,7 +26,7 @@ from branchvoice.llm import documents
 from branchvoice.llm.batches import Batches, offsets, text_slices
 from branchvoice.llm.bpe_model import BpeModel
 from branchvoice.llm.transducer import Transducer, compile_transducer
-from branchvoice.session import scratch_folder
+from branchvoice.session import shared_folder
 from branchvoice.sources import files
 
 LEXICON_WORDS = 200_000
@@ -38,9 +38,12 @@ _DECODED_ROWS = 1024
 
 
 def _ship(spark: SparkSession, content: bytes) -> str:
-    """Put a file in the shared folder for all executors to fetch, later ones too. Returns its name."""
+    """Put a file in the shared folder for all executors to fetch, and return its name.
+
+    Every executor that ever joins the application fetches it, so it is not a scratch file.
+    """
     name = uuid.uuid4().hex
-    path = files.qualified(spark, f"{scratch_folder(spark, 'tokenizer')}/{name}")
+    path = files.qualified(spark, f"{shared_folder(spark)}/tokenizers/{name}")
     system, location = files.locate(spark, path)
     stream = system.create(location, False)
     try:
@@ -127,10 +130,10 @@ def _round_trip(batches: Batches, model_file: str, lexicon_file: str) -> Iterato
 
 @dataclass(frozen=True)
 class BpeCodec:
-    """Encodes and decodes as the `tokenizers` library does when it adds and skips no special tokens.
+    """Encodes and decodes as `tokenizers` does when it adds and skips no special tokens.
 
-    Every method returns one row for each input row, so ids may be null or repeat, and an empty table
-    gives an empty result. A null text is empty and has no tokens. Other columns are ignored.
+    Every method returns one row for each input row, so ids may be null or repeat, and an empty
+    table gives an empty result. A null text is empty and has no tokens. Other columns are ignored.
     """
 
     model_file: str
@@ -148,7 +151,9 @@ class BpeCodec:
         model_file = _ship(spark, definition)
         counts = documents.store(
             docs.select(documents.text())
-            .mapInArrow(partial(_count_words, model_file=model_file), "word string, occurrences long")
+            .mapInArrow(
+                partial(_count_words, model_file=model_file), "word string, occurrences long"
+            )
             .groupBy("word")
             .agg(F.sum("occurrences").alias("occurrences"))
             .where("occurrences > 1")

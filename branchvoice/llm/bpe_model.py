@@ -17,7 +17,12 @@ from tokenizers import Tokenizer
 
 from branchvoice.llm.batches import offsets
 
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 _WORD_PATTERN_IN_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
@@ -30,7 +35,7 @@ _CACHED_LENGTH = 64
 
 
 def _byte_alphabet() -> dict[int, int]:
-    """The byte that each character of a token stands for. Unprintable bytes are shifted past 255."""
+    """The byte that each character of a token stands for. Unprintable bytes lie past 255."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in printable]
     return {byte: byte for byte in printable} | {256 + n: byte for n, byte in enumerate(others)}
@@ -54,7 +59,8 @@ def _drops_white_space(spec: dict) -> bool:
     if is_plain and spec["normalizer"] is None and len(steps) == 1 and steps[0]["use_regex"]:
         return False
     lowers = (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-    if is_plain and lowers and len(steps) == 2 and steps[0].get("pattern") == {"Regex": _WORD_PATTERN}:
+    keeps_words = steps[:-1] == [_WORD_SPLITTER] and not steps[-1].get("use_regex")
+    if is_plain and lowers and keeps_words:
         return True
     raise ValueError("Only plain byte-level BPE models, with or without word ends, are supported.")
 
@@ -66,7 +72,9 @@ class BpeModel:
         self._joins_bytes = spec["decoder"] is not None
         self._word_end = spec["model"]["end_of_word_suffix"] or ""
         self._ids = ids = spec["model"]["vocab"]
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        pairs = [
+            pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]
+        ]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
         self._merged = [ids[left + right] for left, right in pairs]
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -91,7 +99,8 @@ class BpeModel:
                 ids.append(self._special[part])
                 continue
             for piece in self._pieces(part):
-                ids += self._merge(piece) if len(piece) > _CACHED_LENGTH else self._merge_cached(piece)
+                merge = self._merge if len(piece) > _CACHED_LENGTH else self._merge_cached
+                ids += merge(piece)
         return ids
 
     def _pieces(self, text: str) -> list[str]:
@@ -127,10 +136,13 @@ class BpeModel:
 
     def _spell_tokens(self) -> pa.Array:
         alphabet = _byte_alphabet()
-        spelled = {
-            number: token.translate(alphabet).encode("latin-1") if self._joins_bytes else token.encode()
-            for token, number in self._ids.items()
-        }
+
+        def spell(token: str) -> bytes:
+            if self._joins_bytes:
+                return token.translate(alphabet).encode("latin-1")
+            return token.encode()
+
+        spelled = {number: spell(token) for token, number in self._ids.items()}
         spelled |= {number: token.encode() for token, number in self._special.items()}
         return pa.array([spelled.get(number) for number in range(max(spelled) + 1)], pa.binary())
 

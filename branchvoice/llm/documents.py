@@ -12,7 +12,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 BLANK = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
-# Ids may repeat or be null, so a decision finds its way back to a row by the id and the text's hash.
+# Ids may repeat or be null, so a decision finds its row again by the id and the text's hash.
 IDENTITY = ["doc_id", "text_key"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -69,7 +69,7 @@ def _task_sized_pairs(fingerprints: DataFrame, budget: int) -> Iterator[DataFram
 
 
 class _Tries:
-    """Path-compressed tries over sorted stretches of `bits`. Nodes below `leaves` are the values."""
+    """Path-compressed tries over sorted stretches of `bits`. The first nodes are the leaves."""
 
     def __init__(self, bits: np.ndarray, opens_trie: np.ndarray):
         self.leaves = len(bits)

@@ -34,7 +34,9 @@ _DETECTION = pa.struct(
         "suppressed": pa.bool_(),
     }
 )
-_RESULT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "detections": pa.list_(_DETECTION)})
+_RESULT = pa.schema(
+    {"doc_id": pa.int64(), "n_words": pa.int64(), "detections": pa.list_(_DETECTION)}
+)
 
 
 class Hit(NamedTuple):
@@ -79,7 +81,9 @@ class Matcher:
 
     def _matches(self, rule_no: int, line: bytes) -> Iterator[Hit]:
         if rule_no not in self._patterns:
-            self._patterns[rule_no] = re.compile(f" (?:{self._rules[rule_no].pattern})(?= )".encode())
+            self._patterns[rule_no] = re.compile(
+                f" (?:{self._rules[rule_no].pattern})(?= )".encode()
+            )
         word_no = counted_to = 0
         for match in self._patterns[rule_no].finditer(line):
             word_no += line.count(b" ", counted_to, match.start())

@@ -74,9 +74,9 @@ def plan_mix(
 ) -> DataFrame:
     """How many words the mix takes of each row. A source's words add up to its rounded target.
 
-    Returns doc_id, source, draw, size, source_size, target, the source's whole `epochs`, and `taken`.
-    A null text has no words, null is a source like any other, and ids may be null or repeat: every
-    row counts. Other columns are ignored, and an empty table gives an empty result.
+    Returns doc_id, source, draw, size, source_size, target, the source's whole `epochs`, and
+    `taken`. A null text has no words, null is a source like any other, and ids may be null or
+    repeat: every row counts. Other columns are ignored, and an empty table gives an empty result.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("The share cannot be negative, and a source gives at least one epoch.")

@@ -124,10 +124,11 @@ class QualityFilter:
         return tested.withColumn("certified", worst_so_far <= error_share)
 
     def choose_levels(self, trials: DataFrame) -> DataFrame:
-        """Each stratum's certified `level` with the fewest mistakes; of equals, the most lenient."""
+        """Each stratum's certified `level` with the fewest mistakes, lenient ones first."""
         gain = F.col("bad_rejected") - F.col("good_rejected")
         useful = trials.where(F.col("certified") & (gain > 0))
-        return useful.groupBy("stratum").agg(F.min_by("level", F.struct(-gain, "level")).alias("level"))
+        best = F.min_by("level", F.struct(-gain, "level"))
+        return useful.groupBy("stratum").agg(best.alias("level"))
 
     def judge(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """One row for each input row: `measure`, the stratum's level, failed_rules and kept.

@@ -28,7 +28,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken of each document when sources weigh 5, 2, 1 and repeat at most three times."""
+    """The words taken of each document when sources weigh 5, 2, 1 and give up to three epochs."""
     plan = plan_mix(read_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 

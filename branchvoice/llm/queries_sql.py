@@ -7,7 +7,8 @@ WITH texts AS (
     FROM documents
 ), grouped AS (
     SELECT doc_id, content, count(*) OVER (PARTITION BY content) AS group_size,
-           first_value(doc_id) OVER (PARTITION BY content ORDER BY code_points DESC, doc_id) AS keep_id
+           first_value(doc_id) OVER (
+               PARTITION BY content ORDER BY code_points DESC, doc_id) AS keep_id
     FROM texts
 )
 SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256
@@ -31,7 +32,8 @@ WITH words AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """

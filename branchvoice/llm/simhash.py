@@ -58,9 +58,9 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Group the documents that chains of fingerprints within `max_distance` bits connect.
 
     Returns one row for each input row: the columns of `fingerprints`, the group's smallest id as
-    `component_id`, and whether the row `leads` its group. Among equal ids the smaller text_key leads,
-    and null ids come last, so component_id is null only where no member has an id. Other columns
-    are ignored, and an empty table gives an empty result.
+    `component_id`, and whether the row `leads` its group. Among equal ids the smaller text_key
+    leads, and null ids come last, so component_id is null only where no member has an id. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     prints = store(fingerprints(docs, shingle_words))
     member = F.struct(F.isnull("doc_id").alias("nameless"), *IDENTITY)

@@ -53,11 +53,11 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut out each word under a `window` of words that a document with a smaller id also has.
 
     Returns one row for each input row: doc_id, the remaining `text` with its own white space,
-    n_words, n_removed, and the `removed` ranges of words, from 0 and without their ends. Windows are
-    judged on the input, and words compared as they are written.
+    n_words, n_removed, and the `removed` ranges of words, from 0 and without their ends. Windows
+    are judged on the input, and words compared as they are written.
 
-    A null text is empty, and a text shorter than the window stays. Rows with the same id never count
-    against each other, nor do repeats within a text; a null id comes after all others. Other
+    A null text is empty, and a text shorter than the window stays. Rows with the same id never
+    count against each other, nor do repeats within a text; a null id comes after all others. Other
     columns are ignored, and an empty table gives an empty result.
     """
     if window < 1:
@@ -227,7 +227,9 @@ def _cut_texts(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
         ends = starts + passages.field("windows").to_numpy() + (window - 1)
         bounds = offsets(batch["passages"].value_lengths().fill_null(0).to_numpy())
         rows = zip(utf8(batch["text"]), bounds, bounds[1:])
-        kept, n_words, n_removed, spans = zip(*(_cut(t, starts[a:b], ends[a:b]) for t, a, b in rows))
+        kept, n_words, n_removed, spans = zip(
+            *(_cut(t, starts[a:b], ends[a:b]) for t, a, b in rows)
+        )
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -47,7 +47,8 @@ def repeat_words(words: Column) -> Column:
     suspects = _like_a_neighbour(F.sort_array(packed), lambda n: F.shiftright(n, _PLACE_BITS))
     repeats = _like_a_neighbour(F.sort_array(F.transform(suspects, spelled)), lambda w: w["words"])
     covered = F.transform(repeats, lambda w: F.sequence(w["place"], w["place"] + _WINDOW - 1))
-    return F.when(F.size(words) > _WINDOW, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    count = F.size(F.array_distinct(F.flatten(covered)))
+    return F.when(F.size(words) > _WINDOW, count).otherwise(0)
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -74,4 +75,6 @@ def measure(docs: DataFrame, *carried: Column) -> DataFrame:
         ]
         return F.struct(*(value.cast("long").alias(name) for name, value in zip(COUNTS, values)))
 
-    return docs.select(*carried, F.inline_outer(F.transform(F.array(documents.words(text)), counts)))
+    return docs.select(
+        *carried, F.inline_outer(F.transform(F.array(documents.words(text)), counts))
+    )

@@ -106,9 +106,11 @@ def write_archives(
         .distinct()
     )
     records = described.dropDuplicates(["record_id"]).join(revisits, "record_id", "left")
-    write = partial(_write_partition, folder=files.qualified(spark, folder), most_bytes=archive_bytes)
-    written = records.sortWithinPartitions("record_id").mapInArrow(write, "path string, length long")
-    written = materialize(written)
+    write = partial(
+        _write_partition, folder=files.qualified(spark, folder), most_bytes=archive_bytes
+    )
+    ordered = records.sortWithinPartitions("record_id")
+    written = materialize(ordered.mapInArrow(write, "path string, length long"))
     files.create_text(spark, f"{folder}/_SUCCESS", "")
     return written
 
@@ -165,10 +167,10 @@ def _write_partition(batches: Batches, folder: str, most_bytes: int) -> Iterator
 def read_archives(archives: DataFrame, with_content: bool = True) -> DataFrame:
     """The responses and revisits in the WARC files, gzipped or not, that `path` lists.
 
-    Returns path, record_type, record_id, capture_id, url, date, the `declared_digest` of the header,
-    and for responses the SHA-256 `payload_digest` and `payload_bytes` of what was read. `with_content`
-    adds http_head and payload. Each file is streamed by one task; a damaged one fails by its name.
-    Null paths are skipped, and a file that is listed twice is read once.
+    Returns path, record_type, record_id, capture_id, url, date, the `declared_digest` of the
+    header, and for responses the SHA-256 `payload_digest` and `payload_bytes` of what was read.
+    `with_content` adds http_head and payload. Each file is streamed by one task; a damaged one
+    fails by its name. Null paths are skipped, and a file that is listed twice is read once.
     """
     paths = materialize(archives.select("path").where("path IS NOT NULL").distinct())
     fields = [field for field in _RECORDS if with_content or field.name not in _CONTENT]

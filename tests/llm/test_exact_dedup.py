@@ -33,7 +33,7 @@ def records(texts, digest_of=digest) -> pa.RecordBatch:
     fixed = {"tie": 0, "group_size": 1}
     return pa.RecordBatch.from_pylist(
         [
-            {"row": {"text": text}, "digest": digest_of(text), "length": len(text), "doc_id": n} | fixed
+            dict(row={"text": text}, digest=digest_of(text), length=len(text), doc_id=n, **fixed)
             for n, text in enumerate(texts)
         ]
     )

@@ -17,9 +17,8 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": ["gpl-3"],
     "the GNU Lesser General Public\n * Licence v2.1": ["lgpl-2.1"],
     "GNU Affero General Public License v3.0": ["agpl-3"],
-    "the GNU General Public License as published by the Free Software Foundation; either version 2": [
-        "gpl-2"
-    ],
+    "the GNU General Public License as published by the Free Software Foundation; "
+    "either version 2": ["gpl-2"],
     "LGPLv3, or the GNU GPL": ["gpl", "lgpl-3"],
     "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa"],
     "Licensed under CC BY 4.0.": ["cc-by"],

@@ -41,7 +41,8 @@ def test_every_source_gives_exactly_its_budget(spark, as_if_huge, rows):
         assert row.epochs * row.size <= row.taken <= min(row.epochs + 1, 3) * row.size
         taken[row.source] += row.taken
         cut[row.source] += bool(row.size and row.taken % row.size)
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r[0], len(words_of(r[1]))) for r in rows)
+    sizes = Counter((row[0], len(words_of(row[1]))) for row in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == sizes
     assert taken == budgets(rows) and max(cut.values()) <= 1
 
 

@@ -48,7 +48,9 @@ def folder(data_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def texts(folder) -> dict[int, str]:
-    return {doc_id: text or "" for doc_id, text in table_rows(folder, "documents", "doc_id", "text")}
+    return {
+        doc_id: text or "" for doc_id, text in table_rows(folder, "documents", "doc_id", "text")
+    }
 
 
 @pytest.mark.parametrize("name", ["exact_copies", "repeated_passages", "archived_pages"])

@@ -56,7 +56,8 @@ def clustered_fingerprints(seed: int) -> list[int]:
 def assert_links_span_all_near_pairs(spark, prints, budget):
     frame = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
     links = rows_of(spanning_links(frame, budget))
-    assert smallest_reachable(prints, links) == smallest_reachable(prints, near_pairs(prints, budget))
+    expected = smallest_reachable(prints, near_pairs(prints, budget))
+    assert smallest_reachable(prints, links) == expected
     return links
 
 

@@ -23,7 +23,9 @@ def plain_counts(name: str, tokens: list[int]) -> list[tuple]:
     ends = [place for place, token in enumerate(tokens) if token == END]
     ends += [len(tokens)] if tokens and tokens[-1] != END else []
     spans = zip([0, *(end + 1 for end in ends)], ends)
-    return [(name, n, start, end - start, end < len(tokens)) for n, (start, end) in enumerate(spans)]
+    return [
+        (name, n, start, end - start, end < len(tokens)) for n, (start, end) in enumerate(spans)
+    ]
 
 
 def by_name(counts):

@@ -24,7 +24,8 @@ def foreign_record(kind: str, number: int, block: bytes, digest: str = "") -> by
     """A made-up record in the older version of the format, with a folded header."""
     headers = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:x:{number}>\r\n"
-        f"WARC-Date: 2020-01-0{number}T00:00:00Z\r\nWARC-Target-URI: http://example.com/{number}\r\n"
+        f"WARC-Date: 2020-01-0{number}T00:00:00Z\r\n"
+        f"WARC-Target-URI: http://example.com/{number}\r\n"
         f"WARC-Payload-Digest: {digest}\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
         f"Content-Length: {len(block)}\r\n\r\n"
     )
@@ -61,7 +62,9 @@ def test_odd_captures_come_back_from_the_archives(spark, as_if_huge, tmp_path):
         kind = "response" if refers_to is None else "revisit"
         return capture_id, kind, refers_to, payload, len(payload), hashlib.sha256(payload).hexdigest()
 
-    columns = ["capture_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"]
+    columns = [
+        "capture_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"
+    ]
     assert_rows(records.select(columns), [expected(*case) for case in cases])
     assert b"".join(contents(tmp_path / "out").values()).count(PAGE.encode()) == 1
 
@@ -73,7 +76,8 @@ def test_a_revisit_names_its_response_and_reruns_write_the_same_bytes(spark, tmp
     assert contents(tmp_path / "first") == contents(tmp_path / "second")
     text = b"".join(contents(tmp_path / "first").values()).decode()
     response_id = re.search(r"WARC-Type: response\r\nWARC-Record-ID: (<urn:uuid:.{36}>)", text)[1]
-    assert f"Refers-To: {response_id}\r\nWARC-Refers-To-Target-URI: http://example.com/a\r\n" in text
+    assert f"WARC-Refers-To: {response_id}\r\n" in text
+    assert "WARC-Refers-To-Target-URI: http://example.com/a\r\n" in text
     with pytest.raises(FileExistsError):
         write_archives(frame, str(tmp_path / "first"))
 
@@ -81,13 +85,19 @@ def test_a_revisit_names_its_response_and_reruns_write_the_same_bytes(spark, tmp
 def test_archives_from_elsewhere_are_resolved_and_deduplicated_anew(spark, tmp_path):
     head, body = b"HTTP/1.0 200 OK\r\nServer: old\r\n\r\n", PAGE.encode()
     (tmp_path / "in").mkdir()
-    plain = foreign_record("warcinfo", 1, b"") + foreign_record("response", 2, head + body, "sha1:AA")
+    plain = foreign_record("warcinfo", 1, b"") + foreign_record(
+        "response", 2, head + body, "sha1:AA"
+    )
     (tmp_path / "in/a.warc").write_bytes(plain + foreign_record("response", 3, head + body))
-    revisits = [foreign_record("revisit", n, head, d) for n, d in [(4, "sha1:AA"), (5, "sha1:B"), (6, "")]]
+    revisits = [
+        foreign_record("revisit", n, head, d) for n, d in [(4, "sha1:AA"), (5, "sha1:B"), (6, "")]
+    ]
     (tmp_path / "in/b.warc.gz").write_bytes(b"".join(map(gzip.compress, revisits)))
 
     resolved = resolve_revisits(read_archives(list_files(spark, str(tmp_path / "in"))))
-    links = resolved.where("record_type = 'revisit'").select("record_id", "refers_to_record", "payload")
+    links = resolved.where("record_type = 'revisit'").select(
+        "record_id", "refers_to_record", "payload"
+    )
     unresolved = [("<urn:x:5>", None, None), ("<urn:x:6>", None, None)]
     assert_rows(links, [("<urn:x:4>", "<urn:x:2>", body), *unresolved])
 
