@@ -30,7 +30,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose SimHashes of 3-word shingles link within 3 bits, keep the smallest id, once."""
+    """Of texts whose SimHashes of 3-word shingles link within 3 bits, keep the smallest id."""
     return drop_near_copies(spread(docs, "doc_id"), shingle_words=3, max_distance=3)
 
 
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result is stored as Parquet and read back."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
