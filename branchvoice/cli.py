@@ -242,10 +242,14 @@ def _add_daily_options(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail if a schema test fails")
     parser.add_argument("--retry-delay-s", type=float, default=0, help="before a step's one retry")
     parser.add_argument("--radius-m", type=float, default=SEARCH_RADIUS_M)
-    parser.add_argument("--fetched-before", type=date.fromisoformat, help="to make up for a past day")
+    parser.add_argument(
+        "--fetched-before", type=date.fromisoformat, help="to make up for a past day"
+    )
     for setting in ("topics", "passes", "seed"):
         parser.add_argument(f"--{setting}", type=int, default=getattr(TopicSettings, setting))
-    parser.add_argument("--per-language", action="store_true", help="fit topics within each language")
+    parser.add_argument(
+        "--per-language", action="store_true", help="fit topics within each language"
+    )
 
 
 def _add_filter_options(parser: ArgumentParser) -> None:

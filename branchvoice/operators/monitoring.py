@@ -56,8 +56,8 @@ def review_gaps(
     """The spans in which reviews may have been posted and pushed off the list before any fetch.
 
     That is the case where a day's list is full, yet doesn't reach back to the newest review that
-    was known of the place. A review is known from the first fetch that carried it, whether or not it
-    is `stored` by now. Only stored reviews that no fetch carried are known from the start.
+    was known of the place. A review is known from the first fetch that carried it, whether or not
+    it is `stored` by now. Only stored reviews that no fetch carried are known from the start.
     """
     posted = F.transform("reviews.time", from_epoch_seconds)
     fetched = _with_day(details).select(

@@ -9,7 +9,9 @@ from branchvoice.operators.word_lists import with_word_values
 
 # English, French and Spanish words that turn or strengthen what follows, without apostrophes.
 NEGATIONS = ("no", "not", "never", "isnt", "wasnt", "dont", "pas", "jamais", "nunca")
-INTENSIFIERS = ("very", "really", "too", "très", "vraiment", "trop", "muy", "realmente", "demasiado")
+INTENSIFIERS = (
+    "very", "really", "too", "très", "vraiment", "trop", "muy", "realmente", "demasiado"
+)
 
 NEGATION_REACH = 3
 NEGATION_FACTOR = -0.5
@@ -44,12 +46,14 @@ def _score(match: Column) -> Column:
 def score_with_modifiers(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per review: the lexicon's matches, how many are negated and intensified, polarity, sentiment.
 
-    Within a clause, an intensifier acts on the next word and a negation on the next three. "Not very
-    good" is milder than "not good". Modifiers never score themselves.
+    Within a clause, an intensifier acts on the next word and a negation on the next three. "Not
+    very good" is milder than "not good". Modifiers never score themselves.
     """
     is_modifier = F.col("word").isin(*NEGATIONS, *INTENSIFIERS, _BARRIER)
     split = reviews.select("id", _clause_words(F.col("review_text")).alias("words"))
-    valued = with_word_values(split, "words", word_polarities(lexicon.where(~is_modifier)), "values")
+    valued = with_word_values(
+        split, "words", word_polarities(lexicon.where(~is_modifier)), "values"
+    )
     counts = [
         F.size(F.array_remove(F.col("matches")[flag], False)).cast("bigint").alias(flag)
         for flag in ("negated", "intensified")

@@ -19,8 +19,8 @@ def id_meanings(members: DataFrame) -> DataFrame:
 def repaired_facts(facts: DataFrame, meanings: DataFrame) -> DataFrame:
     """Point the facts to the least id of each name, and merge those that are then equal.
 
-    An id without a meaning becomes null. The fact with the least review_id stays, with the number of
-    its `copies` and of its own `changed_ids`.
+    An id without a meaning becomes null. The fact with the least review_id stays, with the number
+    of its `copies` and of its own `changed_ids`.
     """
     remaining = least_ids(meanings).withColumnRenamed("member_id", "remaining_id")
     # Old ids take the place of names, so that they are looked up as names are.
@@ -31,5 +31,7 @@ def repaired_facts(facts: DataFrame, meanings: DataFrame) -> DataFrame:
     moved = with_dimension_ids(facts.withColumns(old).drop(*DIMENSION_IDS), materialize(successors))
     changed = sum((~F.col(name).eqNullSafe(now)).cast("int") for name, now in old.items())
     counted = moved.withColumn("changed_ids", changed).drop(*old)
-    merged = first_copies(counted.withColumnRenamed("review_id", "id"), FACT_IDENTITY + DIMENSION_IDS)
+    merged = first_copies(
+        counted.withColumnRenamed("review_id", "id"), FACT_IDENTITY + DIMENSION_IDS
+    )
     return merged.withColumnRenamed("id", "review_id")

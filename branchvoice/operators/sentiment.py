@@ -17,7 +17,7 @@ def word_polarities(lexicon: DataFrame) -> DataFrame:
 
 
 def mean_polarity(scores: Column) -> Column:
-    """The mean of an array, or 0 if it is empty. Sorting makes the sum independent of word order."""
+    """The mean of an array, or 0 if it is empty. Sorting makes it independent of word order."""
 
     def mean(total: Column) -> Column:
         exact = F.try_divide(total, F.size(scores))

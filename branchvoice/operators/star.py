@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from branchvoice.functions.hashing import fingerprint
 from branchvoice.functions.literals import constant
 from branchvoice.operators.duplicates import first_unseen
-from branchvoice.operators.joins import hot_keys, lookup_join, null_safe_join, row_bytes, salted_join
+from branchvoice.operators.joins import (
+    hot_keys,
+    lookup_join,
+    null_safe_join,
+    row_bytes,
+    salted_join,
+)
 from branchvoice.operators.numbering import with_position
 from branchvoice.schemas import (
     DIMENSION_IDS,
@@ -157,7 +163,7 @@ def outdated_reviews(reviews: DataFrame, facts: DataFrame, members: DataFrame) -
 def current_facts(
     reviews: DataFrame, outdated: DataFrame, members: DataFrame, after: int
 ) -> DataFrame:
-    """Facts for the `outdated_reviews`, with their `change`. New ones are numbered on from `after`."""
+    """Facts for the `outdated_reviews`, with their `change`. New ones get ids above `after`."""
     new = with_position(outdated.where("review_id IS NULL"), [], "review_id", after=after)
     ids = new.withColumn("change", F.lit("inserted")).unionByName(
         outdated.where("review_id IS NOT NULL").withColumn("change", F.lit("replaced"))
@@ -184,7 +190,7 @@ def export_rows(reviews: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _without_floods(reviews: DataFrame) -> DataFrame:
-    """Combine copies ahead of the shuffle wherever a place and second have enough to swamp a task."""
+    """Combine copies ahead of the shuffle wherever one place and second would swamp a task."""
     posted = ["place_id", "review_date"]
     crowded = hot_keys(reviews, posted)
     if crowded.isEmpty():

@@ -1,4 +1,4 @@
-"""Look up each word of a text in a table of any size, without moving the text if at all possible."""
+"""Look up each word of a text in a table of any size, without moving the text if possible."""
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +13,9 @@ from branchvoice.session import INLINE_WORDS, materialize, size_limit
 def with_word_values(rows: DataFrame, words: str, table: DataFrame, name: str) -> DataFrame:
     """Add an array beside the array `words`: each word's `value` in the table, or null.
 
-    The table has one row for each `word`. A short one becomes an expression. One that measures under
-    the broadcast limit is looked up in Arrow batches, also inside the scan. Only a larger one is
-    joined, to just the rows that have words, for which `id` must be unique.
+    The table has one row for each `word`. A short one becomes an expression. One that measures
+    under the broadcast limit is looked up in Arrow batches, also inside the scan. Only a larger one
+    is joined, to just the rows that have words, for which `id` must be unique.
     """
     most = size_limit(rows.sparkSession, INLINE_WORDS)
     entries = table.select("word", "value").take(most + 1)
@@ -29,13 +29,16 @@ def with_word_values(rows: DataFrame, words: str, table: DataFrame, name: str) -
 
 def _inline(words: str, entries: dict[str, float]) -> Column:
     """A map is searched from end to end, so a hashed set first sorts out the words it lacks."""
-    listed = F.expr(f"transform({words}, w -> IF(w IN ({sql_strings(entries) or 'NULL'}), w, NULL))")
+    listed = F.expr(
+        f"transform({words}, w -> IF(w IN ({sql_strings(entries) or 'NULL'}), w, NULL))"
+    )
     values = constant(entries, "map<string, double>")
     return F.transform(listed, lambda word: values[word])
 
 
 def _from_broadcast(words: str, table: DataFrame) -> Column:
-    shared = table.sparkSession.sparkContext.broadcast(table.toArrow().to_pandas().set_index("word"))
+    by_word = table.toArrow().to_pandas().set_index("word")
+    shared = table.sparkSession.sparkContext.broadcast(by_word)
 
     @F.arrow_udf("array<double>")
     def look_up(lists: pa.Array) -> pa.Array:

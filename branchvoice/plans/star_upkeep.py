@@ -1,4 +1,4 @@
-"""Keeping a star schema right without rebuilding it. Each job checks its result before the commit."""
+"""Keeping a star schema right without rebuilding it. Each job checks what it commits."""
 
 from pyspark.sql import DataFrame
 
@@ -47,7 +47,8 @@ def propagate_edits(
 def repair_keys(warehouse: Warehouse) -> DataFrame:
     """Make ids and names unique and foreign keys valid, and return the facts that remain.
 
-    Members that are removed, and facts that are changed or merged away, are quarantined as they were.
+    Members that are removed, and facts that are changed or merged away, are quarantined as they
+    were.
     """
     with warehouse.transaction():
         members = star_schema.read_members(warehouse)

@@ -111,7 +111,8 @@ modified AS (
 matches AS (
     SELECT *, if(is_intensified, greatest(-1, least(1, if(is_negated, p / 1.3, p * 1.3))), p)
               * if(is_negated, -0.5, 1) AS score
-    FROM modified JOIN (SELECT word, avg(polarity) AS p FROM sentiment_lexicon GROUP BY 1) USING (word)
+    FROM modified
+    JOIN (SELECT word, avg(polarity) AS p FROM sentiment_lexicon GROUP BY 1) USING (word)
     WHERE NOT negates AND NOT intensifies)
 SELECT id, count(score) AS matched, count(*) FILTER (is_negated) AS negated,
        count(*) FILTER (is_intensified) AS intensified,

@@ -58,7 +58,7 @@ def merge_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def propagate_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the reviews into a star, carry the fetches through to it, and show each fact's change."""
+    """Load the reviews into a star, carry the fetches through to it, and show what changed."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(reviews=True)
     before = star_schema.append_reviews(warehouse, inputs.reviews()).selectExpr(

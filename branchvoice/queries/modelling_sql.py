@@ -179,7 +179,8 @@ _MERGED = f"""(
 FACTS_AFTER_EDITS_WITHOUT_IDS = f"""
 SELECT stored_id, m.place_id, m.review_date,
        CASE WHEN stored_id IS NULL THEN 'inserted'
-            WHEN action = 'updated' OR r.sentiment IS NULL THEN 'replaced' ELSE 'kept' END AS change,
+            WHEN action = 'updated' OR r.sentiment IS NULL THEN 'replaced'
+            ELSE 'kept' END AS change,
        m.bank_name, m.sentiment, m.review_text, m.rating
 FROM {with_sentiment(_MERGED)} m LEFT JOIN raw_reviews r ON r.id = stored_id
 """
