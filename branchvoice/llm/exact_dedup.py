@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from branchvoice.llm import documents, raw_files
 from branchvoice.llm.batches import Batches
 from branchvoice.llm.documents import WHITE_SPACE, store
-from branchvoice.operators.joins import salted_join
+from branchvoice.operators.joins import null_safe_join, salted_join
 from branchvoice.session import scratch_folder
 from branchvoice.sources import files
 
@@ -70,18 +70,20 @@ def drop_copies(docs: DataFrame, memory_bytes: int = MEMORY_BYTES) -> DataFrame:
 
 
 def copy_groups(docs: DataFrame, memory_bytes: int = MEMORY_BYTES) -> DataFrame:
-    """For every document: doc_id, the keep_id of its group, group_size, kept and digest.
+    """For every row: doc_id, the keep_id of its group, group_size, kept and digest.
 
-    Rows that repeat both id and content are one document, though each counts for the group's size.
-    Other columns are ignored.
+    Exactly one row of a group is kept, even if it is repeated. Other columns are ignored.
     """
     texts = docs.select(documents.doc_id(), documents.text())
-    groups = distinct_texts(texts, memory_bytes)
-    groups = store(groups.select("digest", F.col("row.doc_id").alias("keep_id"), "group_size"))
-    members = store(texts.select("doc_id", content_digest()).distinct())
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    joined = salted_join(members, groups, ["digest"], "inner")
-    return joined.select("doc_id", "keep_id", "group_size", kept, "digest")
+    groups = store(distinct_texts(texts, memory_bytes).select("digest", "row.doc_id", "group_size"))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    members = store(texts.select("doc_id", content_digest(), row_no))
+    firsts = members.groupBy("digest", "doc_id").agg(F.min("row_no").alias("keep_no"))
+    keepers = null_safe_join(groups, firsts, ["digest", "doc_id"], "inner")
+    keepers = keepers.withColumnRenamed("doc_id", "keep_id")
+    return salted_join(members, keepers, ["digest"], "inner").selectExpr(
+        "doc_id", "keep_id", "group_size", "row_no = keep_no AS kept", "digest"
+    )
 
 
 def grace_merge(

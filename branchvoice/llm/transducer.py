@@ -41,7 +41,8 @@ def compile_transducer(lexicon: Mapping[bytes, Sequence[int]]) -> bytes:
     targets = [target for arcs in states for _, target, _ in arcs]
     outputs = [output for arcs in states for _, _, output in arcs]
     bounds = offsets([len(output) for output in outputs]).tolist()
-    return np.array([start, len(keys), *keys, *targets, *bounds, *chain(*outputs)], _NUMBER).tobytes()
+    numbers = [start, len(keys), *keys, *targets, *bounds, *chain.from_iterable(outputs)]
+    return np.array(numbers, _NUMBER).tobytes()
 
 
 class Transducer:

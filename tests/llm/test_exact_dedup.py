@@ -19,9 +19,9 @@ def groups_of(rows) -> dict[str, list[tuple]]:
 
 def expected_groups(rows) -> list[tuple]:
     return [
-        (doc_id, group[0][0], len(group), doc_id == group[0][0], digest(content))
+        (row[0], group[0][0], len(group), place == 0, digest(content))
         for content, group in groups_of(rows).items()
-        for doc_id in {row[0] for row in group}
+        for place, row in enumerate(group)
     ]
 
 

@@ -60,7 +60,8 @@ def test_odd_captures_come_back_from_the_archives(spark, as_if_huge, tmp_path):
     def expected(capture_id, text, refers_to):
         payload = (text or "").encode()
         kind = "response" if refers_to is None else "revisit"
-        return capture_id, kind, refers_to, payload, len(payload), hashlib.sha256(payload).hexdigest()
+        digest = hashlib.sha256(payload).hexdigest()
+        return capture_id, kind, refers_to, payload, len(payload), digest
 
     columns = [
         "capture_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"
