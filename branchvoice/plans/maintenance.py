@@ -19,7 +19,7 @@ from branchvoice.schemas import (
     TOPIC_MODEL,
     WAREHOUSE_TABLES,
 )
-from branchvoice.sources.csv_files import read_csv
+from branchvoice.sources.csv_files import read_large_csv
 from branchvoice.sources.warehouse import Warehouse
 
 _SERIAL_TABLES = (RAW_REVIEWS, *STAR_TABLES)
@@ -68,7 +68,8 @@ def restore(warehouse: Warehouse, snapshot: str) -> DataFrame:
     """
     with warehouse.transaction():
         warehouse.truncate(*_LOAD_HISTORY)
-        return warehouse.replace(RAW_REVIEWS, read_csv(warehouse.spark, snapshot, SNAPSHOT_CSV))
+        rows = read_large_csv(warehouse.spark, snapshot, SNAPSHOT_CSV)
+        return warehouse.replace(RAW_REVIEWS, rows)
 
 
 def publish(warehouse: Warehouse, database: str) -> list[str]:

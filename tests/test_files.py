@@ -19,7 +19,7 @@ from branchvoice.schemas import (
     SNAPSHOT_CSV,
     STOP_WORDS,
 )
-from branchvoice.sources.csv_files import csv_path, read_csv, write_csv
+from branchvoice.sources.csv_files import csv_path, read_csv, read_large_csv, write_csv
 from branchvoice.sources.landing import read_collected_files, read_landing_folder
 from branchvoice.sources.tables import read_table
 from branchvoice.sources.warehouse import Warehouse
@@ -46,7 +46,8 @@ with_each_reader = pytest.mark.parametrize("read", [read_landing_folder, read_co
 def test_a_snapshot_gives_back_every_value_exactly(spark, tmp_path_factory, rows):
     folder, table = str(tmp_path_factory.mktemp("snapshot")), reviews(spark, *rows)
     write_csv(table, folder, SNAPSHOT_CSV)
-    assert rows_of(read_csv(spark, csv_path(folder, SNAPSHOT_CSV), SNAPSHOT_CSV)) == rows_of(table)
+    for read in (read_csv, read_large_csv):
+        assert rows_of(read(spark, csv_path(folder, SNAPSHOT_CSV), SNAPSHOT_CSV)) == rows_of(table)
     as_python_reads_them = [fields[8] for fields in csv_records(folder, SNAPSHOT_CSV)]
     assert sorted(as_python_reads_them) == sorted(row["review_text"] for row in rows)
 
@@ -113,6 +114,16 @@ def test_restoring_a_snapshot_undoes_later_loads(spark, warehouse):
     assert warehouse.greatest_id(RAW_REVIEWS) == 9
 
 
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [("language,word\nen,a\n", "does not have the columns"), ('word,language\n"a,en\n', "Line 2")],
+)
+def test_a_faulty_large_file_is_refused(spark, tmp_path, text, complaint):
+    (tmp_path / "words.txt").write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        read_large_csv(spark, str(tmp_path / "words.txt"), STOP_WORDS).collect()
+
+
 def test_inputs_may_be_json_lines_or_csv(spark, tmp_path):
     fetch = {"fetch_id": 1, "fetched_at": "2025-06-08T10:00:00", "reviews": [{"time": 5, "x": 1}]}
     (tmp_path / "place_details.json").write_text(json.dumps(fetch))
