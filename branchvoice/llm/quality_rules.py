@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchvoice.llm import documents, text_signals
-from branchvoice.llm.documents import IDENTITY, store
-from branchvoice.operators.joins import lookup_join, null_safe_join
+from branchvoice.llm.documents import store
+from branchvoice.operators.joins import lookup_join, possible_matches
 from branchvoice.session import materialize
 
 _TERMS_PER_ARRAY = 4096
@@ -71,6 +71,10 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     return F.least(F.exp(F.when(successes > 0, sums["total"]).otherwise(none)), F.lit(1.0))
 
 
+def _measured(docs: DataFrame, *carried: Column) -> DataFrame:
+    return text_signals.measure(docs, *carried).withColumn("base_failed", F.expr(BASE_RULES))
+
+
 @dataclass(frozen=True)
 class QualityFilter:
     """With the given `confidence`, the rules reject at most `risk` of good texts in every stratum.
@@ -93,8 +97,7 @@ class QualityFilter:
 
     def measure(self, docs: DataFrame) -> DataFrame:
         """Each row's identity, stratum and counts, and whether it failed the base rules."""
-        counted = text_signals.measure(docs, *documents.identity(), self._stratum())
-        return counted.withColumn("base_failed", F.expr(BASE_RULES))
+        return _measured(docs, *documents.identity(), self._stratum())
 
     def trials(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
         """For each stratum and level: what it rejects, its `p_value`, and if it is `certified`."""
@@ -138,21 +141,30 @@ class QualityFilter:
         empty result, and without labels only the base rules apply.
         """
         measured = store(self.measure(docs))
-        levels = materialize(self.choose_levels(self.trials(measured, labels)))
+        return self._verdicts(measured, self.trials(measured, labels))
+
+    def apply(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
+        """The rows that `judge` keeps, repeated ones too, with all columns of whatever name.
+
+        A first scan certifies the levels and a second one applies them, so no text is shuffled.
+        """
+        stratum = F.col("stratum")
+        rows = docs.select(
+            documents.doc_id(), documents.text(), self._stratum(), documents.whole_row()
+        )
+        labelled = possible_matches(rows, labels.select(documents.doc_id()), ["doc_id"])
+        trials = self.trials(_measured(labelled, *documents.identity(), stratum), labels)
+        judged = self._verdicts(_measured(rows, stratum, F.col("row")), trials)
+        return judged.where("kept").select("row.*")
+
+    def _verdicts(self, measured: DataFrame, trials: DataFrame) -> DataFrame:
         return (
-            lookup_join(measured, levels, ["stratum"])
+            lookup_join(measured, materialize(self.choose_levels(trials)), ["stratum"])
             .withColumn("level", F.coalesce("level", F.lit(0)))
             .withColumn("failed_rules", self._failed_rules())
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         )
 
-    def apply(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        """The rows that `judge` keeps, repeated ones too, with all columns of whatever name."""
-        keys = [*IDENTITY, "stratum"]
-        rejected = store(self.judge(docs, labels).where("NOT kept").select(*keys).distinct())
-        rows = docs.select(*documents.identity(), self._stratum(), documents.whole_row())
-        return null_safe_join(rows, rejected, keys, "left_anti").select("row.*")
-
     def _stratum(self) -> Column:
         return F.col(self.stratum).cast("string").alias("stratum")
 
