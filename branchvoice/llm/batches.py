@@ -42,3 +42,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the given ranges, one range after the other."""
     laid = offsets(lengths)
     return np.repeat(starts - laid[:-1], lengths) + np.arange(laid[-1])
+
+
+def join_lists(lists: pa.LargeListArray, counts: np.ndarray) -> pa.LargeListArray:
+    """Concatenate the first `counts[0]` lists into one, then the next `counts[1]`, and so on."""
+    return pa.LargeListArray.from_arrays(lists.offsets.to_numpy()[offsets(counts)], lists.values)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchvoice.llm import documents
-from branchvoice.llm.batches import Batches, offsets, text_slices
+from branchvoice.llm.batches import Batches, join_lists, text_slices
 from branchvoice.llm.bpe_model import BpeModel
 from branchvoice.llm.transducer import Transducer, compile_transducer
 from branchvoice.session import shared_folder
@@ -84,12 +84,11 @@ def encode_texts(texts: pa.Array, model: BpeModel, lexicon: Transducer) -> pa.Li
     known = lexicon.look_up(words.dictionary)
     unseen = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
     unseen_words = words.dictionary.take(unseen).to_numpy(zero_copy_only=False)
-    merged = pa.array([model.encode_word(word) for word in unseen_words], known.type)
+    merged = model.encode_words(unseen_words.tolist())
     places = np.arange(len(known))
     places[unseen] = len(known) + np.arange(len(unseen))
     by_word = pa.concat_arrays([known, merged]).take(places[words.indices.to_numpy()])
-    bounds = by_word.offsets.to_numpy()[offsets(split.value_lengths().to_numpy())]
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), by_word.values)
+    return join_lists(by_word, split.value_lengths().to_numpy()).cast(pa.list_(pa.int32()))
 
 
 def _checksums(ids: pa.ListArray) -> pa.Array:
@@ -159,7 +158,7 @@ class BpeCodec:
             .where("occurrences > 1")
         )
         frequent = _most_frequent(counts, lexicon_words)
-        lexicon = {word.encode(): exact.encode_word(word) for word in frequent}
+        lexicon = dict(zip(map(str.encode, frequent), exact.encode_words(frequent).to_pylist()))
         return cls(model_file, _ship(spark, compile_transducer(lexicon)))
 
     def encode(self, docs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A byte-level BPE model from a `tokenizers` JSON file: exact merging of a word, and decoding.
+"""A byte-level BPE model from a `tokenizers` JSON file: exact encoding of words, and decoding.
 
 Two families are understood: models that drop white space and mark the ends of words, and models
 that keep a word's leading space. For text beyond plain ASCII the file's own normaliser and splitter
@@ -7,15 +7,14 @@ run, so that their Unicode tables decide.
 
 import json
 import re
-from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from branchvoice.llm.batches import offsets
+from branchvoice.llm.batches import join_lists, offsets
+from branchvoice.llm.bpe_merges import MergeTable
 
 _WORD_SPLITTER = {
     "type": "Split",
@@ -30,8 +29,8 @@ _WORD_NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 _BEFORE_SPACE = re.compile(r"(?<=[!-~])(?= )")
-_CACHED_PIECES = 2**16
-_CACHED_LENGTH = 64
+# A special token is a piece of one character, past those that stand for bytes.
+_FIRST_SPECIAL = 512
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -70,20 +69,25 @@ class BpeModel:
         spec = json.loads(definition)
         self._drops_white_space = _drops_white_space(spec)
         self._joins_bytes = spec["decoder"] is not None
-        self._word_end = spec["model"]["end_of_word_suffix"] or ""
         self._ids = ids = spec["model"]["vocab"]
         pairs = [
             pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]
         ]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
-        self._merged = [ids[left + right] for left, right in pairs]
+        self._merges = MergeTable(
+            [(ids[left], ids[right]) for left, right in pairs],
+            [ids[left + right] for left, right in pairs],
+        )
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._special_pieces = {
+            token: chr(code) for code, token in enumerate(self._special, _FIRST_SPECIAL)
+        }
+        self._inner_symbols = self._symbols("")
+        self._last_symbols = self._symbols(spec["model"]["end_of_word_suffix"] or "")
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         without_vocabulary = spec | {"model": spec["model"] | {"vocab": {}, "merges": []}}
         front = Tokenizer.from_str(json.dumps(without_vocabulary | {"added_tokens": []}))
         self._normalizer, self._splitter = front.normalizer, front.pre_tokenizer
-        self._merge_cached = lru_cache(_CACHED_PIECES)(self._merge)
         self._spellings = self._spell_tokens()
 
     def split_words(self, texts: pa.Array) -> pa.Array:
@@ -92,48 +96,41 @@ class BpeModel:
             return pc.ascii_split_whitespace(texts)
         return pa.array(map(_BEFORE_SPACE.split, texts.to_pylist()), pa.list_(pa.string()))
 
-    def encode_word(self, word: str) -> list[int]:
-        ids = []
+    def encode_words(self, words: list[str]) -> pa.LargeListArray:
+        """Each word's ids. Words are cut into pieces, and the different pieces merged together."""
+        split = pa.array(map(self._pieces, words), pa.list_(pa.string()), size=len(words))
+        pieces = split.flatten().dictionary_encode()
+        lengths = pc.utf8_length(pieces.dictionary).to_numpy()
+        spelled = "".join(pieces.dictionary.to_numpy(zero_copy_only=False))
+        codes = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
+        symbols, lasts = self._inner_symbols[codes], offsets(lengths)[1:] - 1
+        symbols[lasts] = self._last_symbols[codes[lasts]]
+        by_piece = self._merges.merge(symbols, lengths).take(pieces.indices)
+        return join_lists(by_piece, split.value_lengths().to_numpy())
+
+    def _symbols(self, suffix: str) -> np.ndarray:
+        """The id with which each character of a piece starts out."""
+        symbols = np.array([0] * _FIRST_SPECIAL + list(self._special.values()), np.int32)
+        for code in _byte_alphabet():
+            symbols[code] = self._ids[chr(code) + suffix]
+        return symbols
+
+    def _pieces(self, word: str) -> list[str]:
+        if not self._around_special.search(word):
+            return self._plain_pieces(word)
+        pieces = []
         for part in self._around_special.split(word):
-            if part in self._special:
-                ids.append(self._special[part])
-                continue
-            for piece in self._pieces(part):
-                merge = self._merge if len(piece) > _CACHED_LENGTH else self._merge_cached
-                ids += merge(piece)
-        return ids
-
-    def _pieces(self, text: str) -> list[str]:
+            special = self._special_pieces.get(part)
+            pieces += [special] if special else self._plain_pieces(part)
+        return pieces
+
+    def _plain_pieces(self, text: str) -> list[str]:
         if self._drops_white_space:
             if text.isascii() and text.isprintable():
                 return _WORD_PATTERN_IN_ASCII.findall(text.lower())
             text = self._normalizer.normalize_str(text)
         return [piece for piece, _ in self._splitter.pre_tokenize_str(text)]
 
-    def _merge(self, piece: str) -> list[int]:
-        """Merge the leftmost pair of the best rank until none is left, in time n log n."""
-        symbols = [*map(self._ids.__getitem__, piece[:-1]), self._ids[piece[-1] + self._word_end]]
-        rank_of = self._ranks.get
-        ranks = enumerate(map(rank_of, pairwise(symbols)))
-        queue = [(rank, place) for place, rank in ranks if rank is not None]
-        heapify(queue)
-        # Symbols form a linked list, in which None stands at both ends and for a merged one.
-        symbols.append(None)
-        before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 1))
-        while queue:
-            rank, left = heappop(queue)
-            right = after[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
-                continue
-            symbols[left], symbols[right] = self._merged[rank], None
-            after[left] = right = after[right]
-            before[right] = left
-            if (rank := rank_of((symbols[left], symbols[right]))) is not None:
-                heappush(queue, (rank, left))
-            if (rank := rank_of((symbols[before[left]], symbols[left]))) is not None:
-                heappush(queue, (rank, before[left]))
-        return [symbol for symbol in symbols if symbol is not None]
-
     def _spell_tokens(self) -> pa.Array:
         alphabet = _byte_alphabet()
 

@@ -38,7 +38,8 @@ def mapped(tmp_path_factory, lexicon) -> Transducer:
 def encoders(request, tmp_path_factory):
     path = model_path(request.param)
     model = BpeModel(path.read_text(encoding="utf-8"))
-    lexicon = {word.encode(): model.encode_word(word) for word in ["the", "The,", " the", "😀", ""]}
+    words = ["the", "The,", " the", "😀", ""]
+    lexicon = dict(zip(map(str.encode, words), model.encode_words(words).to_pylist()))
     return model, mapped(tmp_path_factory, lexicon), Tokenizer.from_file(str(path))
 
 
@@ -68,6 +69,15 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(encoders, texts):
     assert model.decode(ids).to_pylist() == decoded
 
 
+def test_words_of_every_length_with_tied_pairs_are_merged_as_by_the_library(encoders):
+    model, _, library = encoders
+    stems = ["a", "ab", "aab", "!", "mississippi", "é"]
+    words = [(stem * 70)[:length] for stem in stems for length in range(70)]
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert model.encode_words(words).to_pylist() == expected
+    assert model.encode_words([]).to_pylist() == []
+
+
 @given(st.lists(st.integers(0, 300) | st.integers(0, 60_000), max_size=8))
 @settings(deadline=None)
 def test_any_ids_are_decoded_as_by_the_library(encoders, ids):
