@@ -1,15 +1,32 @@
 """Helpers for tasks that work through their partition as Arrow batches."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
 
 
+def map_batches(
+    frame: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for a task with large buffers, which go back to the system when it ends.
+
+    Python workers outlive their tasks, and would otherwise hold their peak through later stages.
+    """
+
+    def releasing(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(releasing, schema)
+
+
 def text_slices(batches: Batches, text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `text_bytes` of text. No text is divided."""
     for batch in batches:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchvoice.llm import documents
-from branchvoice.llm.batches import Batches, join_lists, text_slices
+from branchvoice.llm.batches import Batches, join_lists, map_batches, text_slices
 from branchvoice.llm.bpe_model import BpeModel
 from branchvoice.llm.transducer import Transducer, compile_transducer
 from branchvoice.session import shared_folder
@@ -33,7 +33,9 @@ LEXICON_WORDS = 200_000
 
 # With the number of words, this bounds what the lexicon brings to one machine.
 _LONGEST_LEXICON_WORD = 48
-_SLICE_BYTES = 2**23
+_COUNTED_BYTES = 2**23
+# Encoding and decoding a slice of text takes some twenty times its size in memory.
+_ENCODED_BYTES = 2**21
 _DECODED_ROWS = 1024
 
 
@@ -60,7 +62,7 @@ def _load_model(name: str) -> BpeModel:
 
 def _count_words(batches: Batches, model_file: str) -> Iterator[pa.RecordBatch]:
     model = _load_model(model_file)
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, _COUNTED_BYTES):
         words, counts = pc.value_counts(model.split_words(batch["text"]).flatten()).flatten()
         counted = pa.record_batch({"word": words.cast(pa.string()), "occurrences": counts})
         yield counted.filter(pc.less_equal(pc.binary_length(words), _LONGEST_LEXICON_WORD))
@@ -99,7 +101,7 @@ def _checksums(ids: pa.ListArray) -> pa.Array:
 
 def _encoded(batches: Batches, model: BpeModel, lexicon_file: str) -> Iterator[pa.RecordBatch]:
     lexicon = Transducer(SparkFiles.get(lexicon_file))
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, _ENCODED_BYTES):
         ids = encode_texts(batch["text"], model, lexicon)
         yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
 
@@ -148,11 +150,9 @@ class BpeCodec:
         definition = Path(os.environ.get("TOKENIZER_DIR", ""), model).read_bytes()
         exact = BpeModel(definition.decode())
         model_file = _ship(spark, definition)
+        count = partial(_count_words, model_file=model_file)
         counts = documents.store(
-            docs.select(documents.text())
-            .mapInArrow(
-                partial(_count_words, model_file=model_file), "word string, occurrences long"
-            )
+            map_batches(docs.select(documents.text()), count, "word string, occurrences long")
             .groupBy("word")
             .agg(F.sum("occurrences").alias("occurrences"))
             .where("occurrences > 1")
@@ -165,13 +165,13 @@ class BpeCodec:
         """doc_id and `token_ids`."""
         texts = docs.select(documents.doc_id(), documents.text())
         columns = "doc_id long, token_ids array<int>"
-        return texts.mapInArrow(partial(_encode, **asdict(self)), columns)
+        return map_batches(texts, partial(_encode, **asdict(self)), columns)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """doc_id and the `text` of `token_ids`, in which null and unknown ids are skipped."""
         ids = encoded.select(documents.doc_id(), "token_ids")
         decode = partial(_decode, model_file=self.model_file)
-        return ids.mapInArrow(decode, "doc_id long, text string")
+        return map_batches(ids, decode, "doc_id long, text string")
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Both in one pass: doc_id, token_ids, n_tokens, `ids_sha256` and the decoded `text`.
@@ -180,4 +180,4 @@ class BpeCodec:
         """
         texts = docs.select(documents.doc_id(), documents.text())
         columns = "doc_id long, token_ids array<int>, n_tokens long, ids_sha256 string, text string"
-        return texts.mapInArrow(partial(_round_trip, **asdict(self)), columns)
+        return map_batches(texts, partial(_round_trip, **asdict(self)), columns)

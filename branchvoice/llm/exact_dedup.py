@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchvoice.llm import documents, raw_files
-from branchvoice.llm.batches import Batches
+from branchvoice.llm.batches import Batches, map_batches
 from branchvoice.llm.documents import WHITE_SPACE, store
 from branchvoice.operators.joins import null_safe_join, salted_join
 from branchvoice.session import scratch_folder
@@ -56,8 +56,8 @@ def distinct_texts(docs: DataFrame, memory_bytes: int = MEMORY_BYTES) -> DataFra
     )
     folder = files.qualified(spark, scratch_folder(spark, "spill"))
     merge = partial(grace_merge, folder=folder, memory_bytes=memory_bytes)
-    combined = records.mapInArrow(merge, records.schema)
-    merged = combined.repartition("digest").mapInArrow(merge, records.schema)
+    combined = map_batches(records, merge, records.schema)
+    merged = map_batches(combined.repartition("digest"), merge, records.schema)
     return merged.select("row", "digest", "group_size")
 
 
