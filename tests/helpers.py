@@ -109,6 +109,19 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(spark, job) -> int:
+    """Run the job, and tell how much it has written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
