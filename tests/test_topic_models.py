@@ -85,6 +85,22 @@ def test_fit_is_the_same_to_the_bit_however_it_is_computed(spark):
             assert fitted(reviews) == expected
 
 
+def test_a_task_works_through_long_reviews_a_few_at_a_time(spark):
+    tokens = "IF(id % 4 = 0, array(), array_repeat('word' || id, 2000)) AS tokens"
+    corpus = Corpus(spark.range(0, 400, 1, 1).selectExpr("id", tokens), 3)
+    start = corpus.settle(corpus.vocabulary.withColumn("counts", F.lit([1.0, 2.0, 3.0])))
+
+    def note_size(batch):
+        sizes = np.full(batch.counts.shape[1], float(len(batch.terms)))
+        return lda.estimate(batch)._replace(fit=sizes)
+
+    model = corpus.recount(start, note_size)
+    assert max(rows_of(model.table, "fit")) < (200_000,)
+    assert model.total("occurrences") == 300 * 2_000
+    shares = dict(rows_of(corpus.infer(model, lda.estimate), "id", "shares"))
+    assert [shares[n] is None for n in range(400)] == [n % 4 == 0 for n in range(400)]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "data_dir"])
 def test_extracted_topics_are_informative_and_aptly_labelled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
