@@ -1,15 +1,29 @@
 """How much the jobs write and shuffle. The reviews here are made up for the tests."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from branchvoice.operators import quality
-from branchvoice.plans import load, maintenance
-from branchvoice.schemas import RAW_REVIEWS, SNAPSHOT_CSV, Table
-from branchvoice.session import PLAIN_SNAPSHOT_ROWS
+from branchvoice.plans import folders, load, maintenance, star_schema
+from branchvoice.schemas import FACT_REVIEWS, RAW_REVIEWS, SNAPSHOT_CSV, Table
+from branchvoice.session import BROADCAST_BYTES, PLAIN_SNAPSHOT_ROWS
 from branchvoice.sources.csv_files import csv_path
 from tests.helpers import assert_rows, local_path, reviews, rows_of, settings, shuffled_bytes
 
+ROWS = 2_000
+TEXT_BYTES = ROWS * 2_048
+# A tenth of the reviews' ids is too much for a broadcast.
+FEW_BROADCASTS = {BROADCAST_BYTES: 6_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+@pytest.fixture
+def long_reviews(spark, warehouse):
+    """A raw table of different texts that no codec shrinks much."""
+    text = "array_join(transform(sequence(1, 16), n -> sha2(id || '/' || n, 512)), '')"
+    rows = spark.range(ROWS).selectExpr("id", f"{text} AS review_text")
+    return warehouse.append(RAW_REVIEWS, reviews(spark).unionByName(rows, allowMissingColumns=True))
+
 
 def test_warehouse_tables_are_compressed_with_zstandard(spark, warehouse):
     warehouse.append(RAW_REVIEWS, reviews(spark, {"review_text": "good"}).coalesce(1))
@@ -40,3 +54,21 @@ def test_the_catalog_tells_texts_of_all_lengths_apart(spark):
     texts = spark.range(120).select(F.repeat(F.lit("x"), F.col("id") % 60).alias("text"))
     catalog = quality.column_catalog({Table("texts", ("text string",)): texts})
     assert rows_of(catalog, "row_count", "distinct_count") == [(120, 60)]
+
+
+def test_removing_many_rows_leaves_the_others_unshuffled(spark, warehouse, long_reviews):
+    ids = spark.range(0, ROWS, 10)
+    with settings(spark, FEW_BROADCASTS):
+        moved = shuffled_bytes(spark, lambda: folders.remove_rows(warehouse, RAW_REVIEWS, ids))
+    assert 0 < moved < TEXT_BYTES / 3
+    assert_rows(warehouse.read(RAW_REVIEWS), long_reviews.where("id % 10 > 0"))
+
+
+def test_growing_the_star_shuffles_only_the_edited_texts(spark, warehouse, long_reviews):
+    star_schema.rebuild(warehouse, long_reviews)
+    edited = long_reviews.withColumn("rating", F.expr("IF(id % 10 = 0, 5D, NULL)"))
+    with settings(spark, FEW_BROADCASTS):
+        moved = shuffled_bytes(spark, lambda: star_schema.grow(warehouse, edited))
+    assert 0 < moved < TEXT_BYTES / 2
+    facts = warehouse.read(FACT_REVIEWS).select("review_id", "review_text", "rating")
+    assert_rows(facts, edited.select("id", "review_text", "rating"))

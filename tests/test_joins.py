@@ -35,6 +35,24 @@ def test_lookup_join_matches_a_nested_loop(spark, how, limits):
         assert_rows(joined, joined_by_hand(how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [2**20, 200, 0])
+def test_sparse_join_matches_a_nested_loop(spark, how, limit):
+    rows = spark.createDataFrame(ROWS, "number long, key string")
+    table = spark.createDataFrame(TABLE, "key string, value long")
+    with settings(spark, AS_IF_HUGE | {BROADCAST_BYTES: limit}):
+        assert_rows(joins.sparse_join(rows, table, ["key"], how), joined_by_hand(how))
+
+
+@pytest.mark.parametrize("limit", [2**20, 2_000, 0])
+def test_sifting_misses_no_match_however_full_the_filter_is(spark, limit):
+    hashes = joins.key_hashes(spark.range(0, 3_000, 3), ["id"])
+    with settings(spark, {BROADCAST_BYTES: limit}):
+        likely, others = map(rows_of, joins.sift(spark.range(3_000), hashes, ["id"]))
+    assert sorted(likely + others) == [(n,) for n in range(3_000)]
+    assert all(n % 3 for (n,) in others)
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     table = spark.range(30_000).selectExpr("id AS key", "-id AS value")
