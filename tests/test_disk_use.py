@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchvoice.operators import quality
-from branchvoice.plans import folders, load, maintenance, star_schema
+from branchvoice.plans import enrich, folders, load, maintenance, star_schema
 from branchvoice.schemas import FACT_REVIEWS, RAW_REVIEWS, SNAPSHOT_CSV, Table
 from branchvoice.session import BROADCAST_BYTES, PLAIN_SNAPSHOT_ROWS
 from branchvoice.sources.csv_files import csv_path
@@ -72,3 +72,11 @@ def test_growing_the_star_shuffles_only_the_edited_texts(spark, warehouse, long_
     assert 0 < moved < TEXT_BYTES / 2
     facts = warehouse.read(FACT_REVIEWS).select("review_id", "review_text", "rating")
     assert_rows(facts, edited.select("id", "review_text", "rating"))
+
+
+def test_deduplication_leaves_reviews_without_a_copy_unshuffled(spark, warehouse, long_reviews):
+    copies = long_reviews.where("id % 20 = 0").withColumn("id", F.col("id") + ROWS)
+    warehouse.append(RAW_REVIEWS, copies.withColumn("language", F.lit("en")))
+    assert 0 < shuffled_bytes(spark, lambda: enrich.remove_duplicates(warehouse)) < TEXT_BYTES / 3
+    expected = long_reviews.withColumn("copies", F.expr("IF(id % 20 = 0, 2, 1)"))
+    assert_rows(warehouse.read(enrich.RAW_WITH_COPIES), expected)
