@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,37 @@ def test_a_task_works_through_long_reviews_a_few_at_a_time(spark):
     assert [shares[n] is None for n in range(400)] == [n % 4 == 0 for n in range(400)]
 
 
+@pytest.fixture
+def little_memory(spark, monkeypatch):
+    """Few tokens fit a broadcast, and a task fails if it splits over 2 MB of text at once."""
+
+    class Compute:
+        def __getattr__(self, name):
+            return getattr(pc, name)
+
+        def split_pattern(self, texts, pattern):
+            if texts.nbytes > 2 * 2**20:
+                raise MemoryError(f"{texts.nbytes} bytes were split at once.")
+            return pc.split_pattern(texts, pattern)
+
+    monkeypatch.setattr("branchvoice.operators.corpus.pc", Compute())
+    with settings(spark, {BROADCAST_BYTES: 1_000}):
+        yield
+
+
+def test_rare_tokens_are_sought_in_a_few_long_reviews_at_a_time(spark, little_memory):
+    last = "IF(id % 3 = 0, 'rare' || id, 'fee')"
+    tokens = f"IF(id % 4 = 0, array(), array_append(array_repeat('queue', 2000), {last})) AS tokens"
+    corpus = Corpus(spark.range(0, 400, 1, 1).selectExpr("id", tokens), 3)
+    start = corpus.settle(corpus.vocabulary.withColumn("counts", F.lit([1.0, 2.0, 3.0])))
+
+    def note_counts(batch):
+        return lda.estimate(batch)._replace(fit=batch.counts.sum(axis=0))
+
+    rare = corpus.recount(start, note_counts).table.where("token LIKE 'rare%'")
+    assert_rows(rare.select("token", "fit"), [(f"rare{n}", 6.0) for n in range(0, 400, 3) if n % 4])
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "data_dir"])
 def test_extracted_topics_are_informative_and_aptly_labelled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
