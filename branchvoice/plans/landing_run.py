@@ -5,9 +5,15 @@ from pyspark.sql import DataFrame
 from branchvoice.operators import sentiment
 from branchvoice.plans import enrich, load, star_schema
 from branchvoice.plans.steps import run_steps
-from branchvoice.schemas import CLEANED_REVIEWS, ENRICHED_REVIEWS
+from branchvoice.schemas import CLEANED_REVIEWS, ENRICHED_REVIEWS, FACT_REVIEWS
 from branchvoice.sources.warehouse import Warehouse
 
+# A review takes its number of copies along to its fact. Joining it back would shuffle every text.
+_COPIES = "copies bigint"
+_CLEANED = CLEANED_REVIEWS.widened(_COPIES)
+_ENRICHED = ENRICHED_REVIEWS.widened(_COPIES)
+FACTS_WITH_COPIES = FACT_REVIEWS.widened(_COPIES)
+
 
 def run_landing_to_star(
     warehouse: Warehouse, run_id: str, records: DataFrame, stop_words: DataFrame, lexicon: DataFrame
@@ -15,15 +21,15 @@ def run_landing_to_star(
     """Run the steps that this run hasn't finished yet, and return their names."""
 
     def label() -> None:
-        labelled = sentiment.fill_sentiment(warehouse.read(CLEANED_REVIEWS), stop_words, lexicon)
-        warehouse.replace(ENRICHED_REVIEWS, labelled.select(*ENRICHED_REVIEWS.columns))
+        labelled = sentiment.fill_sentiment(warehouse.read(_CLEANED), stop_words, lexicon)
+        warehouse.replace(ENRICHED_REVIEWS, labelled.select(*_ENRICHED.columns))
 
     steps = {
         "load": lambda: load.load_files(warehouse, records),
         "snapshot": lambda: load.write_snapshot(warehouse),
         "deduplicate": lambda: enrich.remove_duplicates(warehouse),
-        "clean": lambda: enrich.clean(warehouse, stop_words),
+        "clean": lambda: enrich.clean(warehouse, stop_words, _COPIES),
         "sentiment": label,
-        "star": lambda: star_schema.rebuild(warehouse, warehouse.read(ENRICHED_REVIEWS)),
+        "star": lambda: star_schema.rebuild(warehouse, warehouse.read(_ENRICHED), "copies"),
     }
     return run_steps(warehouse, run_id, steps)

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from branchvoice.operators import quality
+from branchvoice.operators import quality, star
 from branchvoice.plans import enrich, folders, load, maintenance, star_schema
 from branchvoice.schemas import FACT_REVIEWS, RAW_REVIEWS, SNAPSHOT_CSV, Table
 from branchvoice.session import BROADCAST_BYTES, PLAIN_SNAPSHOT_ROWS
@@ -74,6 +74,21 @@ def test_growing_the_star_shuffles_only_the_edited_texts(spark, warehouse, long_
     assert_rows(facts, edited.select("id", "review_text", "rating"))
 
 
+def test_reviews_with_frequent_names_get_their_ids_unshuffled(spark, warehouse, long_reviews):
+    location = "CASE id % 20 WHEN 0 THEN 'street ' || (10000 + id) WHEN 1 THEN NULL ELSE 'main' END"
+    placed = warehouse.replace(RAW_REVIEWS, long_reviews.withColumn("location", F.expr(location)))
+    members = star_schema.rebuild_dimensions(warehouse, placed)
+
+    def write_facts():
+        warehouse.replace(FACT_REVIEWS, star.build_facts(placed, members))
+
+    with settings(spark, FEW_BROADCASTS):
+        assert 0 < shuffled_bytes(spark, write_facts) < TEXT_BYTES / 5
+    location_id = "CASE id % 20 WHEN 0 THEN 2 + id DIV 20 WHEN 1 THEN NULL ELSE 1 END"
+    facts = warehouse.read(FACT_REVIEWS).select("review_id", "review_text", "location_id")
+    assert_rows(facts, placed.selectExpr("id", "review_text", location_id))
+
+
 def test_deduplication_leaves_reviews_without_a_copy_unshuffled(spark, warehouse, long_reviews):
     copies = long_reviews.where("id % 20 = 0").withColumn("id", F.col("id") + ROWS)
     warehouse.append(RAW_REVIEWS, copies.withColumn("language", F.lit("en")))
