@@ -133,6 +133,20 @@ def test_rare_tokens_are_sought_in_a_few_long_reviews_at_a_time(spark, little_me
     assert_rows(rare.select("token", "fit"), [(f"rare{n}", 6.0) for n in range(0, 400, 3) if n % 4])
 
 
+def test_weights_of_a_large_vocabulary_are_published_in_little_memory(
+    spark, warehouse, little_memory
+):
+    text = "repeat('fee', 10000) || ' rare' || id AS review_text"
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", text)
+    table = warehouse.read(RAW_REVIEWS).unionByName(rows, allowMissingColumns=True)
+    # A table of three files is read as it lies, so one task gets nearly all of the text.
+    for ids in ("id < 98", "id = 98", "id = 99"):
+        warehouse.append(RAW_REVIEWS, table.where(ids))
+    terms = topic_model.publish_term_weights(warehouse, warehouse.read(STOP_WORDS))
+    totals = terms.groupBy("topic_no").agg(F.count("*"), F.sum("occurrences"), F.sum("weight"))
+    assert_rows(totals, [(topic_no, 101, 200, 1.0) for topic_no in range(3)])
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "data_dir"])
 def test_extracted_topics_are_informative_and_aptly_labelled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
